@@ -411,7 +411,7 @@ def rename_trailing_periods(names: DataFrame, domains: DataFrame, navigation: Da
            .where(F.col("__ok") == 1))
 
     def label(k: Column) -> Column:
-        return F.coalesce(F.element_at("period_labels", (k + 1).cast("int")),
+        return F.coalesce(F.try_element_at("period_labels", (k + 1).cast("int")),
                           F.concat(F.lit("period "), k.cast("string")))
 
     renamed = run.select(*SHEET, "col_idx", "field",
