@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -47,3 +49,9 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     path = new_output_dir(df.sparkSession, name)
     df.write.mode("error").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Serialize the functions of ``module_name`` by value into Python tasks, so executors run them
+    without having this package installed."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
