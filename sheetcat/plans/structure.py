@@ -25,10 +25,24 @@ class Grid:
     shapes: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, tables_dir: str) -> "Grid":
+    def read(cls, spark: SparkSession, tables_dir: str, with_hints: bool = True) -> "Grid":
+        """The grid of a folder. Without hints, navigation relies on detection alone (no merged
+        ranges, no stored hints)."""
         cells = load(spark, tables_dir, "grid_cells")
-        return cls(cells, load(spark, tables_dir, "sheet_merges"), load(spark, tables_dir, "nav_hints"),
-                   st.sheet_shapes(cells))
+        merges = load(spark, tables_dir, "sheet_merges")
+        hints = load(spark, tables_dir, "nav_hints")
+        if not with_hints:
+            merges, hints = merges.limit(0), hints.limit(0)
+        return cls(cells, merges, hints, st.sheet_shapes(cells))
+
+    def profiles(self, sliced: DataFrame, navigation: DataFrame) -> DataFrame:
+        """Every column profile of every sheet, in one table."""
+        from sheetcat.operators.catalog import profile_table
+
+        types = pr.infer_column_types(sliced, self.shapes)
+        return profile_table(self.names(navigation), self.shapes, pr.column_stats(sliced, self.shapes), types,
+                             pr.detect_sentinels(sliced, types), pr.categorical_domains(sliced, self.shapes),
+                             pr.sample_values(sliced, self.shapes))
 
     def navigation(self) -> DataFrame:
         return st.navigate(self.cells, self.merges, self.hints, self.shapes)
