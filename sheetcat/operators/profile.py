@@ -24,7 +24,8 @@ DEFAULT_SENTINEL_ALIASES = {"-": "нет продаж"}
 
 
 def _value_key(kind: Column) -> Column:
-    """Identity of a cell value: numbers (and booleans) by value, everything else by exact text."""
+    """Identity of a cell value: numbers (and booleans) by value, everything else by exact text.
+    A number never equals a text."""
     is_num = kind.isin("number", "bool")
     return F.struct(is_num.alias("n"), F.when(is_num, F.col("num")).alias("v"),
                     F.when(~is_num, F.col("text")).alias("t"))
@@ -42,7 +43,8 @@ def column_stats(sliced: DataFrame, shapes: DataFrame) -> DataFrame:
     spreads over many tasks by value."""
     filled = sliced.where(F.col("kind").isNotNull())
     nonnull = filled.groupBy(*COLUMN).agg(F.count("*").alias("__nn"))
-    uniq = (filled.select(*COLUMN, _value_key(F.col("kind")).alias("k")).distinct()
+    uniq = (filled.select(*COLUMN, _value_key(F.col("kind")).alias("k"))
+            .where(F.col("k.v").isNotNull() | F.col("k.t").isNotNull()).distinct()
             .groupBy(*COLUMN).agg(F.count("*").alias("unique_count")))
     cols = sheet_columns(shapes).join(region_size(sliced), SHEET, "left")
     n = F.coalesce(F.col("n_data"), F.lit(0))
@@ -74,9 +76,10 @@ def infer_column_types(sliced: DataFrame, shapes: DataFrame, mixed_ratio: float
 
 
 def string_values(sliced: DataFrame) -> DataFrame:
-    """Distinct trimmed texts of 'string'-type cells per column (all-space text becomes '')."""
-    return (typed_cells(sliced).where(F.col("cell_type") == "string")
-            .select(*COLUMN, F.coalesce(utrim("text"), F.lit("")).alias("value")).distinct())
+    """Distinct trimmed texts of 'string'-type cells per column (all-space text becomes ''; a cell
+    without text has no value to list)."""
+    return (typed_cells(sliced).where((F.col("cell_type") == "string") & F.col("text").isNotNull())
+            .select(*COLUMN, utrim("text").alias("value")).distinct())
 
 
 def _first_sorted(values: DataFrame, keep: int) -> DataFrame:

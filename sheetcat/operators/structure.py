@@ -152,15 +152,22 @@ def latest_nav_hints(hints: DataFrame) -> DataFrame:
             .select("h.*"))
 
 
-def detect_period_layout(cells: DataFrame, headers: DataFrame, shapes: DataFrame | None = None) -> DataFrame:
+def detect_period_layout(cells: DataFrame, headers: DataFrame, shapes: DataFrame | None = None,
+                         max_rows: int | None = 10) -> DataFrame:
     """'horizontal_periods' or 'standard' from repeated header names, with period count and labels.
 
     Header names are trimmed, lower-cased header-row texts; blank and absent cells count as 'nan'.
     Two or more repeated names, or one repeated marker name, make a sheet horizontal. The period count
     is the commonest repeat count of real names (leftmost name on ties); with only blanks repeated it
-    is the number of labels from the row above the header."""
+    is the number of labels from the row above the header.
+
+    ``max_rows`` is the header search window of ``detect_header``: header rows lie inside it, so only
+    those first rows of each sheet are read and joined (the filter is pushed into the scan) instead of
+    shuffling the whole grid. Pass None for headers found some other way."""
     shapes = shapes if shapes is not None else sheet_shapes(cells)
     h = headers.select(*SHEET, "header_row")
+    if max_rows is not None:
+        cells = cells.where(F.col("row_idx") < max_rows)
     hc = (cells.join(h, SHEET)
           .where(F.col("row_idx") == F.col("header_row"))
           .select(*SHEET, "col_idx", F.lower(utrim("text")).alias("name"))
