@@ -368,3 +368,71 @@ cells AS (
 SELECT 'sku_periods' AS workbook, 'sku_periods' AS sheet, CAST(row_idx AS BIGINT) AS row_idx,
        CAST(col_idx AS INTEGER) AS col_idx, kind, text, num FROM cells
 """
+
+# Join-key discovery: column names shared between sheets of a workbook, their value overlap and edges.
+_CANDIDATES = _TYPES + f""",
+cstats AS (
+  SELECT workbook, sheet, col_idx, count(*) AS filled FROM sliced WHERE kind IS NOT NULL GROUP BY ALL
+),
+columns AS (
+  SELECT nm.workbook, nm.sheet, nm.col_idx, nm.field, s.sheet_idx, t.dominant_type,
+    CASE WHEN r.n = 0 THEN 1.0 ELSE round((r.n - coalesce(cs.filled, 0)) / r.n, 3) END AS null_rate,
+    lower(regexp_replace({_trim('nm.field')}, '{_WS}+', ' ', 'g')) AS name
+  FROM names nm JOIN shapes s USING (workbook, sheet) JOIN region r USING (workbook, sheet)
+  JOIN types t USING (workbook, sheet, col_idx) LEFT JOIN cstats cs USING (workbook, sheet, col_idx)
+),
+per_sheet AS (
+  SELECT workbook, name, sheet, min(sheet_idx) AS sheet_idx, min(null_rate) AS rate,
+    bool_or(dominant_type = 'string') AS has_string
+  FROM columns WHERE NOT starts_with(field, '_unnamed') AND null_rate <= 0.9
+  GROUP BY ALL
+),
+candidates AS (
+  SELECT workbook, name,
+    CASE WHEN count(*) FILTER (WHERE rate < 0.1) >= 3 THEN 'high'
+         WHEN count(*) FILTER (WHERE rate < 0.3) >= 2 THEN 'medium' END AS confidence,
+    list(sheet ORDER BY sheet_idx) AS sheets
+  FROM per_sheet GROUP BY ALL
+  HAVING count(*) >= 2 AND bool_or(has_string)
+     AND (count(*) FILTER (WHERE rate < 0.1) >= 3 OR count(*) FILTER (WHERE rate < 0.3) >= 2)
+)
+"""
+
+FIND_JOIN_CANDIDATES_SQL = _WITH + _CANDIDATES + "SELECT * FROM candidates"
+
+VALUE_OVERLAP_SQL = _WITH + _CANDIDATES + f""",
+vals AS (
+  SELECT DISTINCT c.workbook, c.name, c.sheet, {_trim('s.text')} AS value
+  FROM columns c JOIN candidates k USING (workbook, name)
+  JOIN sliced s ON s.workbook = c.workbook AND s.sheet = c.sheet AND s.col_idx = c.col_idx
+  WHERE s.text IS NOT NULL AND s.kind <> 'number' AND length({_trim('s.text')}) > 0
+),
+sheet_pos AS (
+  SELECT workbook, name, unnest(sheets) AS sheet, generate_subscripts(sheets, 1) AS pos FROM candidates
+),
+pairs AS (
+  SELECT a.workbook, a.name, a.sheet AS sheet_a, b.sheet AS sheet_b FROM sheet_pos a JOIN sheet_pos b
+    ON a.workbook = b.workbook AND a.name = b.name AND a.pos < b.pos
+)
+SELECT p.workbook, p.name, p.sheet_a, p.sheet_b,
+  CASE WHEN (SELECT count(*) FROM vals v WHERE v.workbook = p.workbook AND v.name = p.name AND v.sheet = p.sheet_a) = 0
+         OR (SELECT count(*) FROM vals v WHERE v.workbook = p.workbook AND v.name = p.name AND v.sheet = p.sheet_b) = 0
+       THEN 0.0
+       ELSE round(
+         (SELECT count(*) FROM (SELECT value FROM vals v WHERE v.workbook = p.workbook AND v.name = p.name
+                                  AND v.sheet = p.sheet_a
+                                INTERSECT
+                                SELECT value FROM vals v WHERE v.workbook = p.workbook AND v.name = p.name
+                                  AND v.sheet = p.sheet_b))
+         / (SELECT count(*) FROM (SELECT value FROM vals v WHERE v.workbook = p.workbook AND v.name = p.name
+                                    AND v.sheet = p.sheet_a
+                                  UNION
+                                  SELECT value FROM vals v WHERE v.workbook = p.workbook AND v.name = p.name
+                                    AND v.sheet = p.sheet_b)), 2) END AS jaccard
+FROM pairs p
+"""
+
+BUILD_RELATIONSHIPS_SQL = _WITH + _CANDIDATES + """
+SELECT workbook, sheets[1] AS source_table, unnest(sheets[2:]) AS target_table, [name] AS join_keys
+FROM candidates
+"""
