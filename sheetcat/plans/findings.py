@@ -88,3 +88,15 @@ def review_round(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
             .agg(F.count("*").alias("groups_pending")))
     return (rv.review_stats(groups, answers).join(left, "workbook", "left")
             .withColumn("groups_pending", F.coalesce("groups_pending", F.lit(0)).cast("long")))
+
+
+def review_answers_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the stored review answers into the answered-keys table and return the review groups
+    still pending. Calling it again with the same ``out_dir`` resumes from the checkpoint."""
+    from sheetcat.sources.tables import read_stream
+    from sheetcat.streaming import review_stream as rs
+
+    out = out_dir or new_output_dir(spark, "review_answers_stream")
+    rs.start_answered_keys(read_stream(spark, tables_dir, "review_answers"), out).awaitTermination()
+    groups = rv.group_review_queue(_routed(spark, tables_dir))
+    return rs.pending_from_answered(groups, rs.answered_keys(spark, out))

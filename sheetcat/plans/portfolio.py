@@ -126,3 +126,15 @@ def refresh_changed(spark: SparkSession, tables_dir: str, cutoff: dt.datetime =
     write_classified(new.join(F.broadcast(changed_periods), "period_idx", "left_semi")
                      .select(*CLASSIFIED_COLUMNS), table)
     return changes
+
+
+def quarterly_refresh_stream(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the raw feed into the classified table, upserting only the quarters each micro-batch
+    affects, and return the table once everything that has arrived is processed. Calling it again
+    with the same ``out_dir`` resumes from the checkpoint and processes only new feed files."""
+    from sheetcat.sources.tables import read_stream
+    from sheetcat.streaming import portfolio_stream as ps
+
+    out = out_dir or new_output_dir(spark, "quarterly_refresh_stream")
+    ps.start_refresh(read_stream(spark, tables_dir, "sku_periods"), out).awaitTermination()
+    return ps.read_classified(spark, out)

@@ -55,3 +55,20 @@ def ship_with_tasks(module_name: str) -> None:
     """Serialize the functions of ``module_name`` by value into Python tasks, so executors run them
     without having this package installed."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names (local, HDFS, object stores)."""
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p))
+
+
+def is_dir(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isDirectory())
