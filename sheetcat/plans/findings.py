@@ -100,3 +100,25 @@ def review_answers_stream(spark: SparkSession, tables_dir: str, out_dir: str | N
     rs.start_answered_keys(read_stream(spark, tables_dir, "review_answers"), out).awaitTermination()
     groups = rv.group_review_queue(_routed(spark, tables_dir))
     return rs.pending_from_answered(groups, rs.answered_keys(spark, out))
+
+
+def annotate_with_model(spark: SparkSession, tables_dir: str, call=None) -> DataFrame:
+    """Ask for a labelling reply for every (workbook, stage, provider, model) seen in the stored
+    replies. Requests whose hash has a stored successful reply are answered from the store; the rest
+    go to ``call`` (by default there is no model client, so they come back as error rows)."""
+    from sheetcat.operators import model_calls as mc
+
+    responses = load(spark, tables_dir, "model_responses")
+    system = F.concat(F.lit("You label spreadsheet findings for the "), F.col("stage"), F.lit(" stage."))
+    prompt = F.concat(F.lit("Label the findings of workbook "), F.col("workbook"), F.lit("."))
+    requests = (responses.select("workbook", "stage", "provider", "model").distinct()
+                .select(F.sha2(F.concat_ws("|", "workbook", "stage", "provider", "model"), 256).alias("request_id"),
+                        "provider", "model", system.alias("system"), prompt.alias("prompt")))
+    stored = (responses.dropDuplicates(["response_id"])
+              .where((F.col("status") == "ok") & F.col("content").isNotNull())
+              .withColumn("system", system).withColumn("prompt", prompt)
+              .withColumn("request_hash", mc.request_hash())
+              .groupBy("provider", "request_hash")
+              .agg(F.max_by(F.struct("content", "input_tokens", "output_tokens"), "created_at").alias("r"))
+              .select("provider", "request_hash", "r.*"))
+    return mc.annotate_with_model(requests, call or mc.no_client, stored, sleep=mc.no_wait)

@@ -138,3 +138,22 @@ def quarterly_refresh_stream(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir or new_output_dir(spark, "quarterly_refresh_stream")
     ps.start_refresh(read_stream(spark, tables_dir, "sku_periods"), out).awaitTermination()
     return ps.read_classified(spark, out)
+
+
+# Revenue and class mix per category and quarter: an example of the questions users ask.
+CATEGORY_MIX_SQL = """
+SELECT category, period_idx, count(*) AS items, sum(revenue) AS revenue,
+       count_if(abc_class = 'A') AS a_items, count_if(bcg_class = 'Star') AS stars
+FROM classified
+GROUP BY category, period_idx
+ORDER BY period_idx, revenue DESC NULLS LAST, category
+"""
+
+
+def query_tables(spark: SparkSession, tables_dir: str, sql: str = CATEGORY_MIX_SQL) -> DataFrame:
+    """Ad hoc SQL over the cleaned portfolio tables ('facts' and 'classified') with the result cap."""
+    from sheetcat.operators.adhoc import query_tables as run
+
+    facts = _facts(spark, tables_dir)
+    classified = pf.portfolio_classification(facts, keep=materialize)
+    return run(spark, {"facts": facts, "classified": classified}, sql)
