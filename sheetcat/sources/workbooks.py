@@ -191,15 +191,17 @@ def quarantine_of(decoded: DataFrame) -> DataFrame:
 
 
 def manifest(blobs: DataFrame, decoded: DataFrame) -> DataFrame:
-    """One row per file: content hash (computed in the JVM), size, readability and ordered sheet names."""
-    sheets = (decoded.where(F.col("rec") == "sheet")
+    """One row per file: content hash (computed in the JVM), size, readability and ordered sheet names.
+    A file uploaded twice in identical rows is listed once."""
+    sheets = (decoded.where(F.col("rec") == "sheet").select("blob_id", "sheet_pos", "sheet").distinct()
               .groupBy("blob_id")
               .agg(F.transform(F.array_sort(F.collect_list(F.struct("sheet_pos", "sheet"))), lambda s: s["sheet"])
                    .alias("names")))
     bad = quarantine_of(decoded).select("blob_id", F.lit(True).alias("__bad"))
     readable = F.col("__bad").isNull()
+    # A repeated upload row is dropped after hashing, so only small columns are compared, never the bytes.
     return (blobs.select("blob_id", "path", F.sha2("content", 256).alias("sha256"),
-                         F.length("content").cast("long").alias("size_bytes"), "received_at")
+                         F.length("content").cast("long").alias("size_bytes"), "received_at").distinct()
             .join(sheets, "blob_id", "left").join(bad, "blob_id", "left")
             .select("blob_id", "path", "sha256", "size_bytes", readable.alias("readable"),
                     F.when(readable, F.size(F.coalesce("names", F.array().cast("array<string>"))))
