@@ -87,10 +87,17 @@ def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_related(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Join the two sheets of the first catalogued edge (composite keys first) on their key fields."""
+    """Join the two sheets of the best catalogued edge on their key fields: curated composite keys
+    first, then the discovered edge whose key values overlap most between its two sheets."""
     ex = _extraction(spark, tables_dir)
-    edge = ex.relationships().orderBy(F.col("origin"), F.size("join_keys").desc(), "workbook",
-                                      "source_table", "target_table").first()
+    overlap = (rel.value_overlap(ex.candidates(), ex.columns(), ex.sliced)
+               .select("workbook", F.array("name").alias("join_keys"), F.col("sheet_a").alias("source_table"),
+                       F.col("sheet_b").alias("target_table"), "jaccard"))
+    edge = (ex.relationships()
+            .join(overlap, ["workbook", "join_keys", "source_table", "target_table"], "left")
+            .orderBy(F.col("origin"), F.size("join_keys").desc(), F.col("jaccard").desc_nulls_last(),
+                     "workbook", "source_table", "target_table")
+            .first())
     if edge is None:
         return spark.createDataFrame([], "workbook string")
     cols = ex.columns()
