@@ -36,20 +36,33 @@ def region_size(sliced: DataFrame) -> DataFrame:
     return sliced.groupBy(*SHEET).agg((F.max("data_row") + 1).alias("n_data"))
 
 
-def column_stats(sliced: DataFrame, shapes: DataFrame) -> DataFrame:
+def region_size_of(navigation: DataFrame, shapes: DataFrame) -> DataFrame:
+    """The same row counts from the per-sheet tables alone: every grid row keeps its column-0 cell,
+    so a region holds the rows from its offset to the sheet's last row (all rows when the header
+    lies beyond the sheet)."""
+    j = navigation.select(*SHEET, "header_row", "data_start_row").join(shapes.select(*SHEET, "n_rows"), SHEET)
+    offset = F.when(F.col("header_row") >= F.col("n_rows"), F.lit(0)).otherwise(F.col("data_start_row"))
+    return j.select(*SHEET, F.greatest(F.col("n_rows") - offset, F.lit(0)).alias("n_data"))
+
+
+def column_stats(sliced: DataFrame, shapes: DataFrame, navigation: DataFrame | None = None) -> DataFrame:
     """null_rate (3 places) and exact unique_count per column 0..W-1 of every data region.
 
-    Distinct values are counted by a two-level aggregation (value, then column), so a huge column
-    spreads over many tasks by value."""
-    filled = sliced.where(F.col("kind").isNotNull())
-    nonnull = filled.groupBy(*COLUMN).agg(F.count("*").alias("__nn"))
-    uniq = (filled.select(*COLUMN, _value_key(F.col("kind")).alias("k"))
-            .where(F.col("k.v").isNotNull() | F.col("k.t").isNotNull()).distinct()
-            .groupBy(*COLUMN).agg(F.count("*").alias("unique_count")))
-    cols = sheet_columns(shapes).join(region_size(sliced), SHEET, "left")
+    One pass over the region: cells are counted per (column, value), partially aggregated before the
+    shuffle, so a huge column spreads over many tasks by value; the per-column totals then give both
+    the filled count and the distinct count. With ``navigation`` the region's row count comes from the
+    sheet shape and data offset instead of another pass over the cells."""
+    key = _value_key(F.col("kind"))
+    per_value = (sliced.where(F.col("kind").isNotNull())
+                 .groupBy(*COLUMN, key.alias("k")).agg(F.count("*").alias("__c")))
+    per_col = (per_value.groupBy(*COLUMN)
+               .agg(F.sum("__c").alias("__nn"),
+                    F.count_if(F.col("k.v").isNotNull() | F.col("k.t").isNotNull()).alias("unique_count")))
+    sizes = region_size(sliced) if navigation is None else region_size_of(navigation, shapes)
+    cols = sheet_columns(shapes).join(sizes, SHEET, "left")
     n = F.coalesce(F.col("n_data"), F.lit(0))
     rate = F.when(n == 0, F.lit(1.0)).otherwise(F.round((n - F.coalesce("__nn", F.lit(0))) / n, 3))
-    return (cols.join(nonnull, COLUMN, "left").join(uniq, COLUMN, "left")
+    return (cols.join(per_col, COLUMN, "left")
             .select(*SHEET, F.col("col_idx").cast("int"), rate.cast("double").alias("null_rate"),
                     F.coalesce("unique_count", F.lit(0)).cast("long").alias("unique_count")))
 

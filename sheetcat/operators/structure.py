@@ -229,12 +229,26 @@ def resolve_navigation(extended: DataFrame, layout: DataFrame, hints: DataFrame,
         F.when(trusted, "hint").otherwise("detected").alias("source"))
 
 
-def navigate(cells: DataFrame, merges: DataFrame, hints: DataFrame, shapes: DataFrame | None = None) -> DataFrame:
-    """Detection, merged headers, layout and hints combined into one navigation row per sheet."""
+HEADER_WINDOW = 10
+
+
+def header_window(cells: DataFrame, max_rows: int = HEADER_WINDOW) -> DataFrame:
+    """The first ``max_rows`` rows of every sheet: all that header and layout detection read. Every
+    sheet keeps its row 0 (column 0 of each row is stored), so every sheet is still present."""
+    return cells.where(F.col("row_idx") < max_rows)
+
+
+def navigate(cells: DataFrame, merges: DataFrame, hints: DataFrame, shapes: DataFrame | None = None,
+             window: DataFrame | None = None) -> DataFrame:
+    """Detection, merged headers, layout and hints combined into one navigation row per sheet.
+
+    ``window`` may hold ``header_window(cells)`` already stored, so the grid is read once for it
+    instead of once per detection step."""
     shapes = shapes if shapes is not None else sheet_shapes(cells)
-    headers = detect_header(cells)
+    early = window if window is not None else header_window(cells)
+    headers = detect_header(early, HEADER_WINDOW)
     return resolve_navigation(extend_merged_header(headers, merges),
-                              detect_period_layout(cells, headers, shapes), hints)
+                              detect_period_layout(early, headers, shapes, HEADER_WINDOW), hints)
 
 
 # ---------------------------------------------------------------- data region

@@ -45,7 +45,10 @@ class Grid:
                              pr.sample_values(sliced, self.shapes))
 
     def navigation(self) -> DataFrame:
-        return st.navigate(self.cells, self.merges, self.hints, self.shapes)
+        """Navigation per sheet. The header window (first rows of every sheet) is stored once, so
+        header and layout detection read that small table instead of scanning the grid again."""
+        window = materialize(st.header_window(self.cells), "header_window")
+        return st.navigate(self.cells, self.merges, self.hints, self.shapes, window)
 
     def sliced(self, navigation: DataFrame | None = None) -> DataFrame:
         nav = navigation if navigation is not None else self.navigation()
@@ -117,9 +120,18 @@ def preview_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.preview_sheets(g.cells, g.shapes)
 
 
-def column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _stored_sheets(spark: SparkSession, tables_dir: str) -> tuple[Grid, DataFrame]:
+    """The grid with its per-sheet tables (shape, navigation) stored once. They are one row per
+    sheet, so writing them is cheap, and every later branch of the job reads them instead of
+    re-deriving them from the cells."""
     g = Grid.read(spark, tables_dir)
-    return pr.column_stats(g.sliced(), g.shapes)
+    g.shapes = materialize(g.shapes, "shapes")
+    return g, materialize(g.navigation(), "navigation")
+
+
+def column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    g, nav = _stored_sheets(spark, tables_dir)
+    return pr.column_stats(g.sliced(nav), g.shapes, nav)
 
 
 def infer_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
