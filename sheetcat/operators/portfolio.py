@@ -56,7 +56,7 @@ def with_quarter(rows: DataFrame, labels: DataFrame) -> DataFrame:
 
     The label list is bounded by calendar and spelling variants; it is inlined as a literal map when
     small (no join at all) and joined otherwise."""
-    found = labels.collect()
+    found = labels.limit(MAX_INLINE_LABELS + 1).collect()
     if len(found) > MAX_INLINE_LABELS:
         return rows.join(F.broadcast(labels), "period_label")
     out = rows
