@@ -33,6 +33,9 @@ BCG_CLASSES = {
 }
 
 
+# Default moment that splits the feed into an already-processed part and newly arrived rows.
+DEFAULT_REFRESH_CUTOFF = "2025-10-01 00:00:00"
+
 FEED_COLUMNS = ["rec_id", "source", "category", "model_line", "channel", "period_label",
                 "units", "revenue", "margin", "mark", "loaded_at"]
 
@@ -268,7 +271,7 @@ def row_documents(classified: DataFrame) -> DataFrame:
     text = F.format_string("Category %s, model line %s, quarter %d: %s units, revenue %s",
                            F.col("category"), F.col("model_line"), F.col("period_idx"),
                            F.coalesce(F.col("units").cast("string"), F.lit("n/a")),
-                           F.format_number(F.col("revenue"), 2))
+                           F.col("revenue").cast("decimal(18,2)").cast("string"))
     return (classified.where(F.col("status").isNull())
             .withColumn("text", text)
             .select(*ITEM_PERIOD, "text", F.sha2("text", 256).alias("content_hash"),

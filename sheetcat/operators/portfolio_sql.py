@@ -5,6 +5,8 @@ compare the Spark plan with an independent engine. Text trimming spells out the
 because DuckDB's ``\\s`` does not include it.
 """
 
+from sheetcat.operators.portfolio import DEFAULT_REFRESH_CUTOFF
+
 # Shared cleaning of the feed: repeats once, keys trimmed, quarter labels parsed, period index ranked.
 _FEED = r"""
 feed0 AS (
@@ -216,3 +218,25 @@ SELECT period_label, grain, year, number,
              WHEN 'month' THEN make_date(year, number, 1) END AS period_start
 FROM q
 """
+
+
+def refresh_changed_sql(cutoff: str) -> str:
+    """Item-quarters whose revenue, status, ABC or BCG class differ (null equals null) between the
+    classification of rows loaded up to ``cutoff`` (an ISO timestamp) and that of all rows."""
+    old = PORTFOLIO_CLASSIFICATION_SQL.replace(
+        "FROM sku_periods", f"FROM (SELECT * FROM sku_periods WHERE loaded_at <= TIMESTAMP '{cutoff}')")
+    return f"""
+WITH old AS ({old}),
+new AS ({PORTFOLIO_CLASSIFICATION_SQL})
+SELECT coalesce(n.category, o.category) AS category, coalesce(n.model_line, o.model_line) AS model_line,
+  coalesce(n.period_idx, o.period_idx) AS period_idx,
+  CASE WHEN o.category IS NULL THEN 'added' WHEN n.category IS NULL THEN 'removed' ELSE 'changed' END AS change
+FROM old o FULL OUTER JOIN new n
+  ON o.category = n.category AND o.model_line = n.model_line AND o.period_idx = n.period_idx
+WHERE o.category IS NULL OR n.category IS NULL
+   OR o.revenue IS DISTINCT FROM n.revenue OR o.status IS DISTINCT FROM n.status
+   OR o.abc_class IS DISTINCT FROM n.abc_class OR o.bcg_class IS DISTINCT FROM n.bcg_class
+"""
+
+
+REFRESH_CHANGED_SQL = refresh_changed_sql(DEFAULT_REFRESH_CUTOFF)

@@ -12,8 +12,7 @@ from sheetcat.operators import portfolio as pf
 from sheetcat.session import materialize, new_output_dir
 from sheetcat.sources.tables import load
 
-# Default moment that splits the feed into an already-processed part and newly arrived rows.
-DEFAULT_REFRESH_CUTOFF = dt.datetime(2025, 10, 1)
+DEFAULT_REFRESH_CUTOFF = dt.datetime.fromisoformat(pf.DEFAULT_REFRESH_CUTOFF)
 
 
 def _facts(spark: SparkSession, tables_dir: str) -> DataFrame:

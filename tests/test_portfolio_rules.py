@@ -124,3 +124,30 @@ def test_period_labels_grains(spark):
     assert got["II пол 2024"] == ("half_year", 2024, 2, dt.date(2024, 7, 1))
     assert got["03.2025"] == ("month", 2025, 3, dt.date(2025, 3, 1))
     assert got["Q1"] == ("unknown", None, None, None)
+
+
+def test_approx_median_rank_is_within_one_percent(spark):
+    import random
+
+    rnd = random.Random(5)
+    rows = [("c", f"m{i:05d}", "w", "I кв 2025", 1.0, round(rnd.lognormvariate(3, 1.5), 2) + 0.01, None)
+            for i in range(4001)]
+    shares = pf.revenue_share(pf.portfolio_facts(feed(spark, rows)))
+    got = pf.approx_median_share(shares).collect()[0]
+    values = sorted(r["share"] for r in shares.collect())
+    assert got["n_items"] == len(values)
+    rank = sum(v <= got["approx_median"] for v in values)
+    assert abs(rank - len(values) / 2) <= 0.01 * len(values)
+
+
+def test_row_documents_name_the_item_and_revenue(spark):
+    import hashlib
+
+    sku = feed(spark, [("c", "ML-1", "w", "I кв 2025", 3.0, 1234.5, None),
+                       ("c", "ML-2", "w", "I кв 2025", None, None, "нет продаж")])
+    facts = pf.portfolio_facts(sku)
+    classified = pf.portfolio_classification(facts).join(facts.select(*pf.ITEM_PERIOD, "units"), pf.ITEM_PERIOD)
+    docs = pf.row_documents(classified).collect()
+    assert len(docs) == 1
+    assert "ML-1" in docs[0]["text"] and "1234.50" in docs[0]["text"]
+    assert docs[0]["content_hash"] == hashlib.sha256(docs[0]["text"].encode()).hexdigest()

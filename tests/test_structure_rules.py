@@ -135,3 +135,12 @@ def test_drop_empty_renumbers_rows_and_columns(spark):
     got = sorted((r["new_row"], r["new_col"], r["data_row"], r["col_idx"])
                  for r in st.drop_empty(st.slice_data_region(cells, nav, shapes)).collect())
     assert got == [(0, 0, 1, 0), (0, 1, 1, 2)]
+
+
+def test_approx_cardinality_is_exact_when_small_and_close_when_large(spark):
+    rows = [("wb", "s", 0, r, 0, "text", f"v{r % 80}", None) for r in range(4000)]
+    rows += [("wb", "s", 0, r, 1, "number", None, float(r)) for r in range(20000)]
+    rows += [("wb", "s", 0, r, 2, "text", "1", None) for r in range(10)] + [("wb", "s", 0, 0, 3, "number", None, 1.0)]
+    got = {r["col_idx"]: r["approx_unique"] for r in pr.approx_column_cardinality(spark.createDataFrame(rows, CELLS)).collect()}
+    assert got[0] == 80 and got[2] == 1 and got[3] == 1
+    assert abs(got[1] - 20000) <= 0.05 * 20000
