@@ -158,3 +158,34 @@ SELECT workbook, sheet, run_id, 'block_invalid', CAST(pos AS INTEGER) FROM blk
 WHERE b IS NULL OR b.name IS NULL OR length(regexp_replace(b.name, '^{ws}+|{ws}+$', '', 'g')) = 0
    OR b.col_start < 0 OR b.col_start > b.col_end
 """.replace("{ws}", _WS)
+
+# Replies: the first fenced block whose trimmed body starts with '{', else first '{' to last '}'; a
+# reply that is not a JSON object is quarantined; the three queues are flattened in order.
+PARSE_MODEL_RESPONSES_SQL = r"""
+WITH r AS (SELECT DISTINCT * FROM model_responses),
+usable AS (
+  SELECT *, coalesce(
+      regexp_replace(list_filter(regexp_extract_all(content, '```(?:json)?([\s\S]*?)```', 1),
+                                 lambda b: starts_with(regexp_replace(b, '^{ws}+|{ws}+$', '', 'g'), '{'))[1],
+                     '^{ws}+|{ws}+$', '', 'g'),
+      nullif(regexp_extract(content, '(?s)(\{.*\})', 1), '')) AS j
+  FROM r
+  WHERE status = 'ok' AND content IS NOT NULL AND length(regexp_replace(content, '^{ws}+|{ws}+$', '', 'g')) > 0
+),
+objects AS (SELECT * FROM usable WHERE j IS NOT NULL AND json_valid(j) AND json_type(j) = 'OBJECT'),
+items AS (
+  SELECT response_id, workbook, provider, model,
+    list_concat(coalesce(json_extract(j, '$.resolved[*]'), []), coalesce(json_extract(j, '$.confirm_queue[*]'), []),
+                coalesce(json_extract(j, '$.escalate_queue[*]'), [])) AS its
+  FROM objects
+),
+flat AS (
+  SELECT response_id, workbook, provider, model, unnest(its) AS it, generate_subscripts(its, 1) - 1 AS seq FROM items
+)
+SELECT response_id, CAST(seq AS INTEGER) AS seq, workbook, provider, model,
+  json_extract_string(it, '$.finding_type') AS finding_type, json_extract_string(it, '$.sheet') AS sheet,
+  json_extract_string(it, '$.field') AS field, json_extract_string(it, '$.hypothesis') AS hypothesis,
+  TRY_CAST(json_extract(it, '$.confidence') AS DOUBLE) AS confidence,
+  CAST(json_extract(it, '$.evidence') AS VARCHAR[]) AS evidence
+FROM flat
+""".replace("{ws}", _WS)
