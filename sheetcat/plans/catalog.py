@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,18 +24,28 @@ CURATED_KEY_SETS = (("категория", "линия модели"), ("кат
 
 
 class Extraction:
-    """Navigation, sliced cells and profiles of a grid, each stored once for the whole job."""
+    """Navigation, sliced cells and profiles of a grid, each stored once for the whole job and only
+    when a job first needs it: key discovery needs names, null rates and types, not the full
+    profiles with sentinels, categories and samples."""
 
     def __init__(self, grid: Grid):
         self.grid = grid
         self.navigation = materialize(grid.navigation(), "navigation")
         self.sliced = materialize(grid.sliced(self.navigation), "sliced")
-        self.profiles = materialize(grid.profiles(self.sliced, self.navigation), "profiles")
+
+    @cached_property
+    def profiles(self) -> DataFrame:
+        return materialize(self.grid.profiles(self.sliced, self.navigation), "profiles")
+
+    @cached_property
+    def _columns(self) -> DataFrame:
+        g = self.grid
+        return materialize(rel.column_table(g.names(self.navigation), pr.column_stats(self.sliced, g.shapes),
+                                            pr.infer_column_types(self.sliced, g.shapes), g.shapes), "columns")
 
     def columns(self) -> DataFrame:
-        p = self.profiles
-        return p.select("workbook", "sheet", "col_idx", "field", "base_name", "sheet_idx", "null_rate",
-                        "dominant_type", rel.normalized_name(F.col("field")).alias("name"))
+        return self._columns.select("workbook", "sheet", "col_idx", "field", "base_name", "sheet_idx", "null_rate",
+                                    "dominant_type", "name")
 
     def candidates(self) -> DataFrame:
         return rel.find_join_candidates(self.columns())
