@@ -161,51 +161,52 @@ def detect_period_layout(cells: DataFrame, headers: DataFrame, shapes: DataFrame
     is the commonest repeat count of real names (leftmost name on ties); with only blanks repeated it
     is the number of labels from the row above the header.
 
-    ``max_rows`` is the header search window of ``detect_header``: header rows lie inside it, so only
-    those first rows of each sheet are read and joined (the filter is pushed into the scan) instead of
-    shuffling the whole grid. Pass None for headers found some other way."""
+    The header row and the row above it are gathered per sheet in one aggregation (a row holds at most
+    a sheet's width of cells) and the rules run on those arrays, so the whole rule set costs one
+    shuffle. ``max_rows`` is the header search window of ``detect_header``: header rows lie inside it,
+    so only those first rows of each sheet are read. Pass None for headers found some other way."""
     shapes = shapes if shapes is not None else sheet_shapes(cells)
     h = headers.select(*SHEET, "header_row")
     if max_rows is not None:
         cells = cells.where(F.col("row_idx") < max_rows)
-    hc = (cells.join(h, SHEET)
-          .where(F.col("row_idx") == F.col("header_row"))
-          .select(*SHEET, "col_idx", F.lower(utrim("text")).alias("name"))
-          .where(F.col("name").isNotNull() & (F.col("name") != "") & (F.col("name") != "nan")))
-    names = hc.groupBy(*SHEET, "name").agg(F.count("*").alias("cnt"), F.min("col_idx").alias("first_col"))
-    filled = hc.groupBy(*SHEET).agg(F.count("*").alias("__filled"))
-    rep = names.where(F.col("cnt") >= 2)
-    rep_stats = (rep.groupBy(*SHEET)
-                 .agg(F.count("*").alias("__n_rep"),
-                      F.count_if(F.col("name").isin(*HORIZONTAL_MARKER_NAMES)).alias("__n_marker")))
-    commonest = (rep.groupBy(*SHEET, "cnt")
-                 .agg(F.count("*").alias("freq"), F.min("first_col").alias("leftmost"))
-                 .groupBy(*SHEET)
-                 .agg(F.max_by("cnt", F.struct(F.col("freq"), (-F.col("leftmost")))).alias("__common")))
-    above = (cells.join(h, SHEET)
-             .where(F.col("row_idx") == F.col("header_row") - 1)
-             .select(*SHEET, "col_idx", utrim("text").alias("label"))
-             .where(F.col("label").isNotNull() & (F.col("label") != "") & ~F.col("label").startswith("Unnamed"))
-             .groupBy(*SHEET, "label").agg(F.min("col_idx").alias("pos"))
-             .groupBy(*SHEET)
-             .agg(F.transform(F.array_sort(F.collect_list(F.struct("pos", "label"))), lambda s: s["label"])
-                  .alias("__labels")))
-    j = (shapes.select(*SHEET, "n_cols").join(h, SHEET)
-         .join(filled, SHEET, "left").join(rep_stats, SHEET, "left")
-         .join(commonest, SHEET, "left").join(above, SHEET, "left"))
-    n_rep = F.coalesce("__n_rep", F.lit(0))
-    nan_count = F.col("n_cols") - F.coalesce("__filled", F.lit(0))
-    nan_rep = nan_count >= 2
+    rows = (cells.join(h, SHEET)
+            .where((F.col("row_idx") == F.col("header_row")) | (F.col("row_idx") == F.col("header_row") - 1)))
+    is_head = F.col("row_idx") == F.col("header_row")
+    name = F.lower(utrim("text"))
+    label = utrim("text")
+    per_sheet = (rows.groupBy(*SHEET)
+                 .agg(F.collect_list(F.when(is_head & F.col("text").isNotNull() & (name != "") & (name != "nan"),
+                                            F.struct(F.col("col_idx").alias("c"), name.alias("n")))).alias("__hn"),
+                      F.collect_list(F.when(~is_head & F.col("text").isNotNull() & (label != "")
+                                            & ~label.startswith("Unnamed"),
+                                            F.struct(F.col("col_idx").alias("c"), label.alias("l")))).alias("__al")))
+    j = shapes.select(*SHEET, "n_cols").join(per_sheet, SHEET, "left")
+    named = F.transform(F.array_sort(F.coalesce("__hn", F.array())), lambda x: x["n"])
+    distinct = F.array_distinct(named)
+    stats = F.transform(distinct, lambda d: F.struct(
+        d.alias("n"), F.size(F.filter(named, lambda x: x == d)).alias("cnt"),
+        F.array_position(named, d).alias("first")))
+    rep = F.filter(stats, lambda r: r["cnt"] >= 2)
+    labels = F.array_distinct(F.transform(F.array_sort(F.coalesce("__al", F.array())), lambda x: x["l"]))
+    j = j.select(*SHEET, "n_cols", rep.alias("__rep"), F.size(named).alias("__filled"), labels.alias("__labels"))
+    counts = F.array_distinct(F.transform("__rep", lambda r: r["cnt"]))
+    common = F.array_max(F.transform(counts, lambda c: F.struct(
+        F.size(F.filter("__rep", lambda r: r["cnt"] == c)).alias("freq"),
+        (-F.array_min(F.transform(F.filter("__rep", lambda r: r["cnt"] == c), lambda r: r["first"]))).alias("left"),
+        c.alias("cnt"))))["cnt"]
+    n_rep = F.size("__rep")
+    n_marker = F.size(F.filter("__rep", lambda r: r["n"].isin(*HORIZONTAL_MARKER_NAMES)))
+    nan_rep = (F.col("n_cols") - F.col("__filled")) >= 2
     total_rep = n_rep + F.when(nan_rep, 1).otherwise(0)
-    labels = F.coalesce("__labels", F.array().cast("array<string>"))
+    labels_col = F.col("__labels")
     only_nan = nan_rep & (n_rep == 0)
-    horizontal = ((total_rep >= 2) | ((total_rep == 1) & (nan_rep | (F.coalesce("__n_marker", F.lit(0)) == 1))))
-    horizontal = horizontal & ~(only_nan & (F.size(labels) < 2))
-    n_periods = F.when(only_nan, F.size(labels)).otherwise(F.col("__common"))
+    horizontal = ((total_rep >= 2) | ((total_rep == 1) & (nan_rep | (n_marker == 1))))
+    horizontal = horizontal & ~(only_nan & (F.size(labels_col) < 2))
+    n_periods = F.when(only_nan, F.size(labels_col)).otherwise(common)
     return j.select(*SHEET,
                     F.when(horizontal, "horizontal_periods").otherwise("standard").alias("layout"),
                     F.when(horizontal, n_periods).cast("int").alias("n_periods"),
-                    F.when(horizontal, labels).alias("period_labels"))
+                    F.when(horizontal, labels_col).alias("period_labels"))
 
 
 def resolve_navigation(extended: DataFrame, layout: DataFrame, hints: DataFrame,
