@@ -31,7 +31,11 @@ class Extraction:
     def __init__(self, grid: Grid):
         self.grid = grid
         self.navigation = materialize(grid.navigation(), "navigation")
-        self.sliced = materialize(grid.sliced(self.navigation), "sliced")
+
+    @cached_property
+    def sliced(self) -> DataFrame:
+        """The data regions, stored for jobs that read them many times (profiles, values, tables)."""
+        return materialize(self.grid.sliced(self.navigation), "sliced")
 
     @cached_property
     def profiles(self) -> DataFrame:
@@ -39,9 +43,14 @@ class Extraction:
 
     @cached_property
     def _columns(self) -> DataFrame:
+        """Names, null rates and types per column. Read twice here, so the data regions are sliced on
+        the fly rather than stored, unless a stored copy already exists."""
         g = self.grid
-        return materialize(rel.column_table(g.names(self.navigation), pr.column_stats(self.sliced, g.shapes),
-                                            pr.infer_column_types(self.sliced, g.shapes), g.shapes), "columns")
+        region = self.__dict__.get("sliced")
+        if region is None:
+            region = g.sliced(self.navigation)
+        return materialize(rel.column_table(g.names(self.navigation), pr.column_stats(region, g.shapes, self.navigation),
+                                            pr.infer_column_types(region, g.shapes), g.shapes), "columns")
 
     def columns(self) -> DataFrame:
         return self._columns.select("workbook", "sheet", "col_idx", "field", "base_name", "sheet_idx", "null_rate",
