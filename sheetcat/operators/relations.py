@@ -181,3 +181,35 @@ def join_related(left: DataFrame, right: DataFrame, left_keys: Sequence[str], ri
     rsel = [F.col(f"`{rk}`").alias(lk) for lk, rk in zip(left_keys, right_keys)]
     rest = [F.col(f"`{c}`").alias(f"r_{c}") for c in right.columns if c not in right_keys]
     return left.join(right.select(*rsel, *rest), list(left_keys), how)
+
+
+def edge_key_overlap(edges: DataFrame, columns: DataFrame, sliced: DataFrame) -> DataFrame:
+    """For every edge, the number of distinct key tuples found in both of its sheets (composite keys
+    compare whole tuples; a row missing any key value has no tuple). All edges are scored in one job:
+    the key cells of each sheet are tagged with the edges that use them, tuples are built per data
+    row, and the two sides meet in an equi-join on (edge, tuple)."""
+    e = edges.select("workbook", "source_table", "target_table", "join_keys",
+                     F.xxhash64("workbook", "source_table", "target_table",
+                                F.concat_ws("\u0001", "join_keys")).alias("__edge"))
+    sides = (e.select("__edge", "workbook", F.col("source_table").alias("sheet"), F.lit(0).alias("side"), "join_keys")
+             .unionByName(e.select("__edge", "workbook", F.col("target_table").alias("sheet"), F.lit(1).alias("side"),
+                                   "join_keys")))
+    key_cols = (sides.select("__edge", "workbook", "sheet", "side", F.size("join_keys").alias("__n"),
+                             F.posexplode("join_keys").alias("pos", "name"))
+                .join(columns.groupBy("workbook", "sheet", "name").agg(F.min("col_idx").alias("col_idx")),
+                      ["workbook", "sheet", "name"]))
+    value = F.coalesce(utrim("text"), F.col("num").cast("string"))
+    cells = (sliced.where(F.col("kind").isNotNull()).select("workbook", "sheet", "col_idx", "data_row", value.alias("v"))
+             .where(F.col("v").isNotNull() & (F.col("v") != ""))
+             .join(key_cols, ["workbook", "sheet", "col_idx"]))
+    tuples = (cells.groupBy("__edge", "side", "data_row", "__n")
+              .agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("__t"))
+              .where(F.size("__t") == F.col("__n"))
+              .select("__edge", "side", F.concat_ws("\u0001", F.transform("__t", lambda x: x["v"])).alias("__k"))
+              .distinct())
+    shared = (tuples.where(F.col("side") == 0).drop("side")
+              .join(tuples.where(F.col("side") == 1).drop("side"), ["__edge", "__k"])
+              .groupBy("__edge").agg(F.count("*").alias("shared")))
+    return (e.join(shared, "__edge", "left")
+            .select("workbook", "source_table", "target_table", "join_keys",
+                    F.coalesce("shared", F.lit(0)).cast("long").alias("shared")))

@@ -107,15 +107,13 @@ def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_related(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Join the two sheets of the best catalogued edge on their key fields: curated composite keys
-    first, then the discovered edge whose key values overlap most between its two sheets."""
+    """Join the two sheets of the best catalogued edge on their key fields: the edge whose two sheets
+    share the most key tuples, curated composite keys first among equals."""
     ex = _extraction(spark, tables_dir)
-    overlap = (rel.value_overlap(ex.candidates(), ex.columns(), ex.sliced)
-               .select("workbook", F.array("name").alias("join_keys"), F.col("sheet_a").alias("source_table"),
-                       F.col("sheet_b").alias("target_table"), "jaccard"))
-    edge = (ex.relationships()
-            .join(overlap, ["workbook", "join_keys", "source_table", "target_table"], "left")
-            .orderBy(F.col("origin"), F.size("join_keys").desc(), F.col("jaccard").desc_nulls_last(),
+    scored = rel.edge_key_overlap(ex.relationships(), ex.columns(), ex.sliced)
+    edge = (scored.join(ex.relationships().select("workbook", "source_table", "target_table", "join_keys", "origin"),
+                        ["workbook", "source_table", "target_table", "join_keys"])
+            .orderBy(F.col("shared").desc(), F.col("origin"), F.size("join_keys").desc(),
                      "workbook", "source_table", "target_table")
             .first())
     if edge is None:
