@@ -102,3 +102,29 @@ def test_review_answers_latest_wins_and_items_override_groups(spark):
     stats = rv.review_stats(groups, answers).collect()[0]
     assert (stats["groups_answered"], stats["confirmed"], stats["rejected"], stats["deferred"],
             stats["free_text"]) == (1, 4, 1, 1, 1)
+
+
+PROFILES = "workbook string, sheet string, field string, mixed boolean, sentinels array<string>"
+ROUTED = ("response_id bigint, seq int, workbook string, run_id string, provider string, model string, "
+          "finding_type string, sheet string, field string, hypothesis string, confidence double, queue string")
+
+
+def test_sentinel_verdicts_spread_to_uncovered_mixed_columns(spark):
+    profiles = spark.createDataFrame([
+        ("wb", "S", "covered", True, ["нет продаж"]),
+        ("wb", "S", "same_sheet", True, ["-"]),
+        ("wb", "T", "other_sheet", True, ["н/д"]),
+        ("wb", "S", "not_mixed", False, ["x"]),
+        ("wb", "S", "no_markers", True, []),
+        ("wb2", "U", "nothing_to_copy", True, ["-"]),
+    ], PROFILES)
+    routed = spark.createDataFrame([
+        (1, 0, "wb", "r", "p", "m", "mixed_sentinel", "S", "covered", "no_sales_status", 0.9, "resolved"),
+        (1, 1, "wb", "r", "p", "m", "mixed_sentinel", "S", "art", "filter_artifact", 0.99, "resolved"),
+        (0, 5, "wb", "r", "p", "m", "mixed_sentinel", "S", "queued", "data_error", 0.6, "confirm"),
+        (2, 0, "wb2", "r", "p", "m", "mixed_sentinel", "U", "art", "filter_artifact", 0.99, "resolved"),
+    ], ROUTED)
+    got = {(r["sheet"], r["field"]): (r["hypothesis"], r["queue"], r["auto_expanded"], r["evidence"])
+           for r in fd.propagate_sentinel_findings(profiles, routed).collect()}
+    assert got == {("S", "same_sheet"): ("no_sales_status", "resolved", True, ["-"]),
+                   ("T", "other_sheet"): ("no_sales_status", "resolved", True, ["н/д"])}
