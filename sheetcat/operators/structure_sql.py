@@ -37,8 +37,8 @@ _COL_NUMBER = """(CASE length({l}) WHEN 1 THEN ascii({l}) - 64
 
 _A1 = r"^([A-Z]+)([0-9]+)(:([A-Z]+)([0-9]+))?$"
 
-# Sheets, header detection, merged headers, hints, layout, navigation and the sliced data region.
-_BASE = f"""
+# The grid once per cell, sheet shapes and every column index of every sheet.
+_GRID = """
 cells AS (SELECT DISTINCT * FROM grid_cells),
 shapes AS (
   SELECT workbook, sheet, min(sheet_idx) AS sheet_idx, max(row_idx) + 1 AS n_rows,
@@ -47,7 +47,11 @@ shapes AS (
 ),
 sheet_cols AS (
   SELECT workbook, sheet, CAST(unnest(range(n_cols)) AS INTEGER) AS col_idx FROM shapes
-),
+)
+"""
+
+# Sheets, header detection, merged headers, hints, layout, navigation and the sliced data region.
+_BASE = _GRID + f""",
 hscore AS (
   SELECT workbook, sheet, row_idx, count(*) AS score FROM cells
   WHERE row_idx < 10 AND kind IN ('text', 'error') AND length({_trim('text')}) > 0 AND NOT {_is_num(_trim('text'))}
@@ -436,3 +440,32 @@ BUILD_RELATIONSHIPS_SQL = _WITH + _CANDIDATES + """
 SELECT workbook, sheets[1] AS source_table, unnest(sheets[2:]) AS target_table, [name] AS join_keys
 FROM candidates
 """
+
+# Previews of the first 15 and last 3 rows over the first 42 columns. Numbers are written as Spark
+# writes a double as text, which agrees with DuckDB's text for the magnitudes found in sheets.
+PREVIEW_SHEETS_SQL = "WITH " + _GRID + f""",
+shown AS (
+  SELECT c.workbook, c.sheet, c.row_idx, c.col_idx, s.n_rows, s.n_cols,
+    {_trim("coalesce(c.text, CAST(c.num AS VARCHAR))")} AS v
+  FROM cells c JOIN shapes s USING (workbook, sheet) WHERE c.col_idx < 42
+),
+base AS (SELECT *, CASE WHEN v IN ('nan', 'None') THEN '' ELSE coalesce(v, '') END AS sv FROM shown),
+parts AS (
+  SELECT *, 'head' AS part FROM base WHERE row_idx < 15
+  UNION ALL SELECT *, 'tail' AS part FROM base WHERE row_idx >= n_rows - 3
+),
+prow AS (
+  SELECT workbook, sheet, part, row_idx, n_rows, n_cols,
+    coalesce(list({{'c': col_idx, 'v': sv}} ORDER BY col_idx) FILTER (WHERE sv <> ''), []) AS cs
+  FROM parts GROUP BY ALL
+)
+SELECT workbook, sheet, part, row_idx, CAST(len(cs) AS INTEGER) AS filled,
+  CASE WHEN len(cs) = 0 THEN '(empty)'
+       WHEN len(cs) <= 15 THEN array_to_string(list_transform(range(0, list_max(list_transform(cs, lambda x: x.c)) + 1),
+              lambda i: coalesce(list_filter(cs, lambda x: x.c = i)[1].v, '')), ' | ')
+       ELSE array_to_string(list_transform(cs[1:30], lambda x: CAST(x.c AS VARCHAR) || ':' || x.v), '  ')
+            || CASE WHEN len(cs) > 30 THEN '  …+' || CAST(len(cs) - 30 AS VARCHAR) || ' more' ELSE '' END
+  END AS preview,
+  CAST(n_rows AS BIGINT) AS total_rows, CAST(n_cols AS INTEGER) AS total_cols
+FROM prow
+"""
