@@ -144,3 +144,21 @@ def test_approx_cardinality_is_exact_when_small_and_close_when_large(spark):
     got = {r["col_idx"]: r["approx_unique"] for r in pr.approx_column_cardinality(spark.createDataFrame(rows, CELLS)).collect()}
     assert got[0] == 80 and got[2] == 1 and got[3] == 1
     assert abs(got[1] - 20000) <= 0.05 * 20000
+
+
+def test_trailing_period_columns_take_the_class_name(spark):
+    rows = [["Item", "Группа", None, None, "x"],
+            ["a", "Звезда", "Звезда", "Звезда", 1],
+            ["b", "Собака", "Собака", "Пёс", 2],
+            ["c", "Звезда", "Собака", "Звезда", 3]]
+    cells = grid(spark, rows)
+    hint = [("wb", "s", "r1", None, 0, 1, "horizontal_periods", 3, ["Q1", "Q2", "Q3"],
+             [("Q1", 4, 4), ("Q2", 4, 4), ("Q3", 4, 4)], 0.9, None)]
+    hints = spark.createDataFrame(hint, HINTS)
+    shapes = st.sheet_shapes(cells)
+    nav = st.navigate(cells, no_merges(spark), hints, shapes)
+    names = st.name_columns(cells, nav, st.map_period_blocks(hints, nav, shapes), shapes)
+    domains = pr.categorical_domains(st.slice_data_region(cells, nav, shapes), shapes)
+    got = {r["col_idx"]: r["new_field"] for r in st.rename_trailing_periods(names, domains, nav, hints).collect()}
+    # Column 3 holds a different value set, so the run stops before it.
+    assert got == {1: "Группа (Q1)", 2: "Группа (Q2)"}
