@@ -128,3 +128,15 @@ def test_sentinel_verdicts_spread_to_uncovered_mixed_columns(spark):
            for r in fd.propagate_sentinel_findings(profiles, routed).collect()}
     assert got == {("S", "same_sheet"): ("no_sales_status", "resolved", True, ["-"]),
                    ("T", "other_sheet"): ("no_sales_status", "resolved", True, ["н/д"])}
+
+
+def test_rule_labels_for_sentinel_columns(spark):
+    cols = spark.createDataFrame([
+        ("wb", "S", "sales", ["нет продаж", " - "]),
+        ("wb", "S", "revenue", ["Итого", "нет продаж"]),
+        ("wb", "S", "margin", ["??"]),
+    ], "workbook string, sheet string, field string, sentinels array<string>")
+    header_values = spark.createDataFrame([("wb", "S", "итого"), ("wb", "T", "??")],
+                                          "workbook string, sheet string, value string")
+    got = {r["field"]: r["hypothesis"] for r in fd.classify_findings(cols, header_values).collect()}
+    assert got == {"sales": "no_sales_status", "revenue": "filter_artifact", "margin": "unknown"}
