@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from sheetcat.llm.fingerprints import compare_with_edit
 from sheetcat.llm.language import fit_languages, identify_languages
 from sheetcat.llm.lines import remove_lines, widespread_lines
 from sheetcat.llm.mixture import plan_mixture
+from sheetcat.llm.pieces import encode_texts
 from sheetcat.llm.rows import read_table
 from sheetcat.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -57,3 +60,13 @@ def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited form of it, with their likeness."""
     return compare_with_edit(read_table(spark, sf_dir, "documents"))
+
+
+def model_path() -> str:
+    """The SentencePiece model of the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Token ids of every document, and whether they decode to the same text."""
+    return encode_texts(read_table(spark, sf_dir, "documents"), model_path())
