@@ -11,6 +11,7 @@ from sheetcat.llm.fingerprints import compare_with_edit
 from sheetcat.llm.language import fit_languages, identify_languages
 from sheetcat.llm.lines import remove_lines, widespread_lines
 from sheetcat.llm.mixture import plan_mixture
+from sheetcat.llm.pages import extract_text
 from sheetcat.llm.pieces import encode_texts
 from sheetcat.llm.rows import read_table
 from sheetcat.llm.toxicity import fit_toxicity, score_toxicity
@@ -70,3 +71,9 @@ def model_path() -> str:
 def piece_encoding(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to the same text."""
     return encode_texts(read_table(spark, sf_dir, "documents"), model_path())
+
+
+def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of every page."""
+    found = extract_text(read_table(spark, sf_dir, "pages"), keep=(F.col("url"),))
+    return found.withColumn("n_chars", F.length("text").cast("long"))
