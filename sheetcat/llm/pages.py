@@ -142,7 +142,7 @@ def covered_by_repeats(words: np.ndarray, page: np.ndarray, min_words: int, min_
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
-                 keep: tuple[Column, ...] = (), min_words: int = 6, min_pages: int = 3, max_share: float = 0.6,
+                 keep: tuple[Column, ...] = (), min_words: int = 6, min_pages: int = 3, max_share: float = 0.8,
                  shard_pages: int = 2000) -> DataFrame:
     """One row per row of ``pages``: page_id, the columns of ``keep``, and ``text``, the kept blocks joined by a space.
 
@@ -151,41 +151,38 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     recurs in every shard. Null pages and pages without main text give an empty text.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
-    rows = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("page_id"), *keep,
+    rows = pages.select(F.monotonically_increasing_id().alias("page"), F.col(id_col).alias("page_id"), *keep,
                         host.alias("host"), F.col(html_col).alias("html"))
-    schema = rows.drop("html").schema.add("kinds", "binary").add("blocks", "string")
+    names = ["page_id", *[c for c in rows.columns[2:-2]]]
+    schema = rows.drop("html").schema.add("kinds", "binary").add("blocks", "string").add("has_open", "boolean")
 
     def parse(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [[b for b in blocks(p) if b[0] != AWAY_BLOCK] for p in frame["html"]]
-            yield frame.drop(columns="html").assign(kinds=[bytes(k for k, _ in f) for f in found],
-                                                    blocks=["\n".join(t for _, t in f) for f in found])
+            yield frame.drop(columns="html").assign(
+                kinds=[bytes(k for k, _ in f) for f in found], blocks=["\n".join(t for _, t in f) for f in found],
+                has_open=[any(k == OPEN_BLOCK for k, _ in f) for f in found])
 
     parsed = materialize(rows.mapInPandas(parse, schema), "page_blocks")
-    is_open = F.instr(F.hex("kinds"), "02") > 0
-    sizes = parsed.where(is_open).groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards"))
-    open_rows = (parsed.where(is_open).select("row", "host", "kinds", "blocks").join(sizes, "host")
-                 .withColumn("shard", F.pmod(F.xxhash64("row"), "shards")).drop("shards"))
+    settled, is_open = parsed.where("not has_open"), parsed.where("has_open")
+    sizes = is_open.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards"))
+    sharded = is_open.join(sizes, "host").withColumn("shard", F.pmod(F.xxhash64("page"), "shards")).drop("shards")
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_groups(frames, ["host", "shard"]):
             for _, group in frame.groupby(["host", "shard"], sort=False):
-                texts = [(row, i, t.split()) for row, kinds, text in zip(group["row"], group["kinds"], group["blocks"])
-                         for i, (k, t) in enumerate(zip(kinds, text.split("\n"))) if k == OPEN_BLOCK]
+                pages_blocks = [t.split("\n") for t in group["blocks"]]
+                texts = [(n, i, t.split()) for n, (kinds, page) in enumerate(zip(group["kinds"], pages_blocks))
+                         for i, (k, t) in enumerate(zip(kinds, page)) if k == OPEN_BLOCK]
                 words = pd.factorize(np.array([w for _, _, t in texts for w in t], object))[0]
                 sizes = np.array([len(t) for _, _, t in texts])
-                page = np.repeat([row for row, _, _ in texts], sizes)
-                hit = covered_by_repeats(words, page, min_words, min_pages)
+                hit = covered_by_repeats(words, np.repeat([n for n, _, _ in texts], sizes), min_words, min_pages)
                 share = np.add.reduceat(hit, np.r_[0, np.cumsum(sizes)[:-1]]) / sizes
-                gone: dict[int, list[int]] = {}
-                for (row, i, _), s in zip(texts, share):
+                for (n, i, _), s in zip(texts, share):
                     if s > max_share:
-                        gone.setdefault(row, []).append(i)
-                yield pd.DataFrame({"row": list(gone), "gone": list(gone.values())})
-
-    spread = open_rows.repartition("host", "shard").sortWithinPartitions("host", "shard")
-    gone = spread.mapInPandas(judge, "row long, gone array<int>")
-    text = F.array_join(F.filter(F.split("blocks", "\n"), lambda t, i: ~F.array_contains("gone", i)), " ")
-    return (parsed.join(gone, "row", "left")
-            .withColumn("text", F.when(F.col("gone").isNull(), F.translate("blocks", "\n", " ")).otherwise(text))
-            .drop("row", "host", "kinds", "blocks", "gone"))
+                        pages_blocks[n][i] = ""
+                yield group[names].assign(text=[" ".join(filter(None, p)) for p in pages_blocks])
+
+    done = settled.select(*names, F.translate("blocks", "\n", " ").alias("text"))
+    spread = sharded.repartition("host", "shard").sortWithinPartitions("host", "shard")
+    return done.unionByName(spread.mapInPandas(judge, done.schema))

@@ -192,7 +192,7 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast({"model": model_bytes(spark, model_path)})
     rows = docs.select(F.col(id_col).alias("doc_id"), *keep, F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    schema = (rows.drop("text").schema.add("token_ids", ArrayType(IntegerType())).add("n_tokens", "int").add("exact", "boolean"))
+    schema = (rows.drop("text").schema.add("token_ids", ArrayType(IntegerType())).add("n_tokens", "integer").add("exact", "boolean"))
 
     def encode(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "true")

@@ -14,6 +14,7 @@ from sheetcat.llm.mixture import plan_mixture
 from sheetcat.llm.pages import extract_text
 from sheetcat.llm.pieces import encode_texts
 from sheetcat.llm.rows import read_table
+from sheetcat.llm.shingles import similar_groups
 from sheetcat.llm.toxicity import fit_toxicity, score_toxicity
 
 
@@ -77,3 +78,8 @@ def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page."""
     found = extract_text(read_table(spark, sf_dir, "pages"), keep=(F.col("url"),))
     return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def shingle_join(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Groups of documents whose sets of four-word shingles are at least 85 percent alike."""
+    return similar_groups(read_table(spark, sf_dir, "documents"), words=4, similarity=0.85)
