@@ -17,7 +17,7 @@ from fractions import Fraction
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetcat.llm.rows import connected_components
@@ -28,6 +28,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 CELL_BITS = 22
 _SLICES = 64
+HEAD = 96
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -133,31 +134,53 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, similarity: Fraction)
     return np.unique(np.concatenate(out))
 
 
-def verify(docs: DataFrame, pairs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough. Sets travel as 32-bit hashes."""
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-
-    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            yield pd.DataFrame({"id": frame["doc_id"], "set": [
-                (shingle_set(t, words) >> np.uint64(32)).astype(np.uint32).tobytes() for t in frame["text"]]})
-
-    known = materialize(docs.join(involved, "doc_id", "left_semi").mapInPandas(sets, "id long, set binary"), "shingle_sets")
-    known = known.dropDuplicates(["id"])
-    joined = (pairs.join(known.withColumnsRenamed({"id": "a", "set": "set_a"}), "a")
-              .join(known.withColumnsRenamed({"id": "b", "set": "set_b"}), "b"))
+def _compare(similarity: Fraction, keep: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Keeps the pairs whose sets, or whose smallest hashes, are at least so similar."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             alike = []
-            for a, b in zip(frame["set_a"], frame["set_b"]):
-                x, y = np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                shared = int((both[1:] == both[:-1]).sum())
-                alike.append(shared * similarity.denominator >= similarity.numerator * (len(x) + len(y) - shared))
+            for a, b in zip(frame["of_a"], frame["of_b"]):
+                both = np.concatenate([np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)])
+                both.sort(kind="stable")
+                same = both[1:] == both[:-1]
+                if keep == "head" and len(both) >= 2 * HEAD:
+                    # The smallest hashes of the union are a fair sample of it.
+                    size = int(np.searchsorted(np.cumsum(np.r_[True, ~same]), HEAD, "right"))
+                    same = same[:size - 1]
+                    union, shared = HEAD, int(same.sum())
+                else:
+                    shared = int(same.sum())
+                    union = len(both) - shared
+                alike.append(shared * similarity.denominator >= similarity.numerator * union)
             yield frame.loc[alike, ["a", "b"]]
 
-    return joined.mapInPandas(compare, "a long, b long")
+    return compare
+
+
+def verify(docs: DataFrame, pairs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
+    """The pairs (a, b) whose whole shingle sets are similar enough. Sets travel as 32-bit hashes.
+
+    The ``HEAD`` smallest hashes go first: pairs that look less similar by 0.3 than asked for are dropped; a
+    similar pair does so with a chance below 1e-10.
+    """
+    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+
+    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [(shingle_set(t, words) >> np.uint64(32)).astype(np.uint32) for t in frame["text"]]
+            yield pd.DataFrame({"id": frame["doc_id"], "head": [f[:HEAD].tobytes() for f in found],
+                                "whole": [f.tobytes() for f in found]})
+
+    known = (docs.join(involved, "doc_id", "left_semi").mapInPandas(sets, "id long, head binary, whole binary"))
+    known = materialize(known, "shingle_sets")
+    for part, least in (("head", similarity - Fraction(3, 10)), ("whole", similarity)):
+        one = known.select("id", part).dropDuplicates(["id"])
+        pairs = (pairs.join(one.withColumnsRenamed({"id": "a", part: "of_a"}), "a")
+                 .join(one.withColumnsRenamed({"id": "b", part: "of_b"}), "b")
+                 .mapInPandas(_compare(least, part), "a long, b long"))
+        pairs = materialize(pairs, "alike_pairs")
+    return pairs
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -179,33 +202,42 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = np.unpackbits(shared.value).astype(bool)
         for frame in frames:
-            found = [signatures(shingle_set(t, words), bits, ratio) for t in frame["text"]]
+            sets = [shingle_set(t, words) for t in frame["text"]]
+            sizes_of, found = [len(x) for x in sets], [signatures(x, bits, ratio) for x in sets]
+            times = [len(f) for f in found]
             yield pd.DataFrame({"entry": np.concatenate(found).view(np.int64),
-                                "id": np.repeat(frame["doc_id"].to_numpy(np.int64), [len(f) for f in found])})
+                                "id": np.repeat(frame["doc_id"].to_numpy(np.int64), times),
+                                "n": np.repeat(np.array(sizes_of, np.int32), times)})
 
-    entries = rows.where("doc_id is not null and text is not null").mapInPandas(index, "entry long, id long")
+    entries = rows.where("doc_id is not null and text is not null").mapInPandas(index, "entry long, id long, n int")
     together = Window.partitionBy("entry")
-    crowded = (entries.withColumn("first", F.min("id").over(together)).withColumn("last", F.max("id").over(together))
-               .where("first < last").select("entry", "id", "first"))
+
+    def near(n: str, m: str) -> Column:
+        """Whether sets of these sizes can be similar enough."""
+        return F.least(n, m) * ratio.denominator >= F.greatest(n, m) * ratio.numerator
+
+    crowded = (entries.withColumn("first", F.min(F.struct("id", "n")).over(together))
+               .withColumn("last", F.max("id").over(together)).where("first.id < last")
+               .select("entry", "id", "n", F.col("first.id").alias("first"), F.col("first.n").alias("first_n")))
     crowded = materialize(crowded, "shingle_index")
     copies = (sizes.where("n_shingles > 0 and doc_id is not null")
               .withColumn("first", F.min("doc_id").over(Window.partitionBy("whole", "n_shingles")))
               .where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
     copies = materialize(copies, "equal_sets")
-    stars = materialize(crowded.where("id > first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    stars = materialize(crowded.where(near("n", "first_n") & (F.col("id") > F.col("first"))).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
                         .join(copies, ["a", "b"], "left_anti"), "shingle_pairs")
     links = materialize(copies.unionByName(verify(rows, stars, words, ratio)), "shingle_links")
     groups = connected_components(links)
 
     # One document of several with equal sets stands for all in the second comparison.
-    placed = (crowded.select("entry", "id").join(copies.select(F.col("b").alias("id")), "id", "left_anti")
-              .join(groups, "id", "left").select("entry", "id", F.coalesce("component_id", "id").alias("component")))
+    placed = (crowded.select("entry", "id", "n").join(copies.select(F.col("b").alias("id")), "id", "left_anti")
+              .join(groups, "id", "left").select("entry", "id", "n", F.coalesce("component_id", "id").alias("component")))
     mixed = (placed.withColumn("low", F.min("component").over(together)).withColumn("high", F.max("component").over(together))
-             .where("low < high").select("entry", "id", "component"))
+             .where("low < high").select("entry", "id", "n", "component"))
     mixed = materialize(mixed, "mixed_entries")
-    left = mixed.withColumnsRenamed({"id": "a", "component": "of_a"})
-    right = mixed.withColumnsRenamed({"id": "b", "component": "of_b"})
-    across = (left.join(right, "entry").where("a < b and of_a != of_b").select("a", "b").distinct()
+    left = mixed.withColumnsRenamed({"id": "a", "component": "of_a", "n": "n_a"})
+    right = mixed.withColumnsRenamed({"id": "b", "component": "of_b", "n": "n_b"})
+    across = (left.join(right, "entry").where("a < b and of_a != of_b").where(near("n_a", "n_b")).select("a", "b").distinct()
               .join(stars, ["a", "b"], "left_anti"))
     more = verify(rows, materialize(across, "shingle_pairs"), words, ratio)
     groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "doc_id")
