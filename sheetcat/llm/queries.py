@@ -13,6 +13,7 @@ from sheetcat.llm.lines import remove_lines, widespread_lines
 from sheetcat.llm.mixture import plan_mixture
 from sheetcat.llm.pages import extract_text
 from sheetcat.llm.pieces import encode_texts
+from sheetcat.llm.repeats import remove_repeats
 from sheetcat.llm.rows import read_table
 from sheetcat.llm.shingles import similar_groups
 from sheetcat.llm.toxicity import fit_toxicity, score_toxicity
@@ -83,3 +84,9 @@ def page_text(spark: SparkSession, sf_dir: str) -> DataFrame:
 def shingle_join(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose sets of four-word shingles are at least 85 percent alike."""
     return similar_groups(read_table(spark, sf_dir, "documents"), words=4, similarity=0.85)
+
+
+def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What stays of every document without strings of 100 bytes that occurred earlier."""
+    found = remove_repeats(read_table(spark, sf_dir, "documents"))
+    return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
