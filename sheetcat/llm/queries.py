@@ -17,6 +17,7 @@ from sheetcat.llm.repeats import remove_repeats
 from sheetcat.llm.rows import read_table
 from sheetcat.llm.shingles import similar_groups
 from sheetcat.llm.toxicity import fit_toxicity, score_toxicity
+from sheetcat.llm.vectors import near_vectors
 
 
 def _remainder(id_col: str, by: int) -> Column:
@@ -90,3 +91,8 @@ def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What stays of every document without strings of 100 bytes that occurred earlier."""
     found = remove_repeats(read_table(spark, sf_dir, "documents"))
     return found.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+
+
+def vector_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many near copies every embedding has, and the group that it belongs to."""
+    return near_vectors(read_table(spark, sf_dir, "embeddings"))

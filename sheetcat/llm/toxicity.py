@@ -170,18 +170,19 @@ def hash_of(term: str) -> int:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text",
-                   keep: tuple[Column, ...] = ()) -> DataFrame:
-    """One row per row of ``docs``: the id, the columns of ``keep``, ``score`` and ``predicted``.
+                   keep: tuple[Column, ...] = (), keep_text: bool = False) -> DataFrame:
+    """One row per row of ``docs``: the id, the columns of ``keep``, the text if wanted, ``score`` and ``predicted``.
 
     Null and empty texts are scored like texts without any sign of toxicity.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
     rows = docs.select(F.col(id_col).alias("doc_id"), *keep, F.col(text_col).alias("text"))
-    schema = rows.drop("text").schema.add("score", "double")
+    away = [] if keep_text else ["text"]
+    schema = rows.drop(*away).schema.add("score", "double")
 
     def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         fitted = ToxicityModel(**shared.value)
         for frame in frames:
-            yield frame.drop(columns="text").assign(score=[fitted.score(t) for t in frame["text"]])
+            yield frame.drop(columns=away).assign(score=[fitted.score(t) for t in frame["text"]])
 
     return rows.mapInPandas(score, schema).withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
