@@ -100,7 +100,7 @@ def survey(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
     bits = np.zeros((_SLICES, (1 << CELL_BITS) // _SLICES), bool)
     for row in parts.collect():
         cells = np.frombuffer(row["cells"], np.int64)
-        bits[row["slice"]] = cells > cells.mean() + 6 * np.sqrt(cells.mean()) + 40
+        bits[row["slice"]] = cells > cells.mean() + 4 * np.sqrt(cells.mean()) + 8
     return both.where("slice is null").select("doc_id", "n_shingles", "whole"), bits.ravel()
 
 
