@@ -136,8 +136,8 @@ def catalog_documents(catalog: DataFrame, relationships: DataFrame) -> DataFrame
                                .otherwise(F.lit(""))).alias("text")))
     tables = (c.groupBy("workbook", "sheet")
               .agg(F.count("*").alias("n"),
-                   F.array_join(F.slice(F.transform(F.array_sort(F.collect_list(F.struct("col_idx", "field"))),
-                                                    lambda x: x["field"]), 1, 20), ", ").alias("names"))
+                   F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("col_idx", "field"))),
+                                            lambda x: x["field"]), ", ").alias("names"))
               .select("workbook", "sheet", F.lit("table").alias("doc_type"), F.lit(None).cast("string").alias("field"),
                       F.concat(F.lit("table_"), F.col("workbook"), F.lit("::"), F.col("sheet")).alias("doc_id"),
                       F.format_string("Table %s (%s): %d fields: %s", F.col("sheet"), F.col("workbook"), F.col("n"),

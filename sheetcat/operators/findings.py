@@ -228,7 +228,7 @@ def classify_findings(sentinel_cols: DataFrame, header_values: DataFrame,
     return (per.join(leaked, ["workbook", "sheet", "field"], "left")
             .select("workbook", F.lit("mixed_sentinel").alias("finding_type"), "sheet", "field",
                     hyp.alias("hypothesis"), conf.alias("confidence"),
-                    F.slice(F.array_sort("evidence"), 1, 4).alias("evidence")))
+                    F.array_sort("evidence").alias("evidence")))
 
 
 def collect_findings(sentinel_cols: DataFrame, empty_cols: DataFrame, candidates: DataFrame,
@@ -236,7 +236,7 @@ def collect_findings(sentinel_cols: DataFrame, empty_cols: DataFrame, candidates
                      max_sentinel_cols: int = 10, max_empty_cols: int = 5, max_fields: int = 20) -> DataFrame:
     """One list of the six finding types per workbook, with caps, ready to be labelled.
 
-    - mixed_sentinel: the first ``max_sentinel_cols`` sentinel columns (3 sentinels, 5 categories);
+    - mixed_sentinel: the first ``max_sentinel_cols`` sentinel columns (all sentinels, 5 categories);
     - empty_column_intent: the first ``max_empty_cols`` empty columns;
     - join_candidate: every candidate key; layout_interpretation: every horizontal sheet;
     - anomaly_row_intent: every total or median row;
@@ -248,7 +248,7 @@ def collect_findings(sentinel_cols: DataFrame, empty_cols: DataFrame, candidates
 
     s = first_n(sentinel_cols, max_sentinel_cols, ["sheet_idx", "col_idx"]).select(
         "workbook", F.lit("mixed_sentinel").alias("finding_type"), "sheet", "field",
-        F.concat(F.slice("sentinels", 1, 3), F.slice(F.coalesce("categorical_values", F.array().cast("array<string>")), 1, 5))
+        F.concat("sentinels", F.slice(F.coalesce("categorical_values", F.array().cast("array<string>")), 1, 5))
         .alias("evidence"))
     e = first_n(empty_cols, max_empty_cols, ["sheet_idx", "col_idx"]).select(
         "workbook", F.lit("empty_column_intent").alias("finding_type"), "sheet", "field",

@@ -28,6 +28,7 @@ BACKOFF = (2.0, 4.0)
 
 RESULT_SCHEMA = T.StructType([
     T.StructField("provider", T.StringType()),
+    T.StructField("model", T.StringType()),
     T.StructField("request_hash", T.StringType()),
     T.StructField("status", T.StringType()),
     T.StructField("content", T.StringType()),
@@ -72,7 +73,7 @@ def _caller(call: ModelCall, attempts: int, backoff: Sequence[float], sleep: Cal
                         if n < attempts:
                             sleep(backoff[min(n - 1, len(backoff) - 1)])
                 reply = reply or {}
-                out.append({"provider": r.provider, "request_hash": r.request_hash, "status": status,
+                out.append({"provider": r.provider, "model": r.model, "request_hash": r.request_hash, "status": status,
                             "content": reply.get("content"), "input_tokens": reply.get("input_tokens"),
                             "output_tokens": reply.get("output_tokens"), "attempts": n, "error": err})
             yield pd.DataFrame(out, columns=RESULT_SCHEMA.fieldNames())
@@ -82,25 +83,25 @@ def _caller(call: ModelCall, attempts: int, backoff: Sequence[float], sleep: Cal
 def annotate_with_model(requests: DataFrame, call: ModelCall, stored: DataFrame | None = None,
                         attempts: int = ATTEMPTS, backoff: Sequence[float] = BACKOFF,
                         sleep: Callable[[float], None] = time.sleep, parallelism: int | None = None) -> DataFrame:
-    """Replies for every request: from ``stored`` (provider, request_hash, content, input_tokens,
+    """Replies for every request: from ``stored`` (provider, model, request_hash, content, input_tokens,
     output_tokens) when present, else from ``call``. ``parallelism`` bounds concurrent calls by the
     number of tasks that make them."""
     keyed = requests.withColumn("request_hash", request_hash())
-    todo = keyed.dropDuplicates(["provider", "request_hash"])
+    todo = keyed.dropDuplicates(["provider", "model", "request_hash"])
     cached = None
     if stored is not None:
-        cached = (stored.select("provider", "request_hash", "content", "input_tokens", "output_tokens")
-                  .dropDuplicates(["provider", "request_hash"])
+        cached = (stored.select("provider", "model", "request_hash", "content", "input_tokens", "output_tokens")
+                  .dropDuplicates(["provider", "model", "request_hash"])
                   .select("*", F.lit("ok").alias("status"), F.lit(0).alias("attempts"),
                           F.lit(None).cast("string").alias("error"), F.lit(True).alias("from_store")))
-        todo = todo.join(cached.select("provider", "request_hash"), ["provider", "request_hash"], "left_anti")
+        todo = todo.join(cached.select("provider", "model", "request_hash"), ["provider", "model", "request_hash"], "left_anti")
     todo = todo.select("provider", "model", "system", "prompt", "request_hash")
     if parallelism:
-        todo = todo.repartition(parallelism, "provider", "request_hash")
+        todo = todo.repartition(parallelism, "provider", "model", "request_hash")
     called = (todo.mapInPandas(_caller(call, attempts, backoff, sleep), RESULT_SCHEMA)
               .withColumn("from_store", F.lit(False)))
     replies = called if cached is None else called.unionByName(cached)
     return (keyed.select("request_id", "provider", "model", "request_hash")
-            .join(replies, ["provider", "request_hash"], "left")
+            .join(replies, ["provider", "model", "request_hash"], "left")
             .select("request_id", "provider", "model", "request_hash", "status", "content",
                     "input_tokens", "output_tokens", "attempts", "error", "from_store"))

@@ -121,12 +121,13 @@ def revenue_share(facts: DataFrame) -> DataFrame:
 def period_growth(facts: DataFrame, shares: DataFrame | None = None) -> DataFrame:
     """Growth of revenue and units, and change of share, against the same item's previous quarter.
 
-    'Previous' is period_idx - 1. An absent or no-sales previous row counts as 0. The previous row is
+    'Previous' is period_idx - 1. An absent or no-sales previous row counts as 0,
+    and so does a null measure of another. The previous row is
     found by an equi-join on the item and the shifted index, which spreads by item, not by quarter."""
     shares = shares if shares is not None else revenue_share(facts)
     cur = (selling(facts).where(F.col("period_idx") >= 1)
            .join(shares.select(*ITEM_PERIOD, "share"), ITEM_PERIOD, "left"))
-    prev = (selling(facts)
+    prev = (facts.where(F.col("status").isNull())
             .join(shares.select(*ITEM_PERIOD, "share"), ITEM_PERIOD, "left")
             .select(*ITEM, (F.col("period_idx") + 1).alias("period_idx"),
                     F.col("revenue").alias("__prev_revenue"), F.col("units").alias("__prev_units"),

@@ -70,7 +70,8 @@ growth AS (
     cs.share - coalesce(ps.share, 0) AS share_change
   FROM sel c
   LEFT JOIN share cs ON cs.category = c.category AND cs.model_line = c.model_line AND cs.period_idx = c.period_idx
-  LEFT JOIN sel p ON p.category = c.category AND p.model_line = c.model_line AND p.period_idx = c.period_idx - 1
+  LEFT JOIN facts p ON p.category = c.category AND p.model_line = c.model_line AND p.period_idx = c.period_idx - 1
+    AND p.status IS NULL
   LEFT JOIN share ps ON ps.category = c.category AND ps.model_line = c.model_line AND ps.period_idx = c.period_idx - 1
   WHERE c.period_idx >= 1
 )

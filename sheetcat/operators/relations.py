@@ -87,8 +87,8 @@ def value_overlap(candidates: DataFrame, columns: DataFrame, sliced: DataFrame)
 def build_relationships(candidates: DataFrame) -> DataFrame:
     """A star per candidate: an edge from its first sheet to each other sheet, keyed by the name."""
     return (candidates.select("workbook", F.col("sheets")[0].alias("source_table"),
-                              F.explode(F.slice("sheets", 2, 1 << 20)).alias("target_table"),
-                              F.array("name").alias("join_keys")))
+                              F.posexplode("sheets").alias("pos", "target_table"), F.array("name").alias("join_keys"))
+            .where("pos > 0").drop("pos"))
 
 
 def merge_relationships(curated: DataFrame, discovered: DataFrame) -> DataFrame:
@@ -133,17 +133,19 @@ def numeric_fields(types: DataFrame, sentinels: DataFrame, sliced: DataFrame) ->
 
 
 def _unique_names(fields: list[str]) -> list[str]:
-    """Column names made unique ignoring case (Spark resolves names case-insensitively)."""
-    seen: dict[str, int] = {}
+    """Column names made unique ignoring case (Spark resolves names case-insensitively).
+
+    A number is added to a repeated name; neither it nor its status column takes a name in use."""
+    used = {"workbook", "sheet", "data_row"} | {f.lower() for f in fields}
+    seen: set[str] = {"workbook", "sheet", "data_row"}
     out = []
     for f in fields:
-        k = f.lower()
-        if k in seen:
-            seen[k] += 1
-            f = f"{f}_{seen[k]}"
-        else:
-            seen[k] = 1
-        out.append(f)
+        name, i = f, 1
+        while name.lower() in seen or (i > 1 and name.lower() in used):
+            i += 1
+            name = f"{f}_{i}"
+        seen |= {name.lower(), f"{name}__status".lower()}
+        out.append(name)
     return out
 
 
@@ -160,24 +162,35 @@ def materialize_table(sliced: DataFrame, names: DataFrame, numeric: DataFrame, w
     cand = numeric_candidate(utrim("text"))
     num = F.when(F.col("kind").isin("number", "bool"), F.col("num")).when(
         (F.col("kind") == "text") & cand.rlike(NUMERIC_PATTERN), cand.try_cast("double"))
-    text = F.when(num.isNull(), F.coalesce(utrim("text"), F.col("num").cast("string")))
+    whole = (F.col("num") == F.floor("num")) & (F.abs("num") < 1e15)
+    text = F.coalesce(utrim("text"), F.when(whole, F.col("num").cast("long").cast("string")).otherwise(F.col("num").cast("string")))
     aggs = []
     for r, name in zip(fields, out_names):
         this = F.col("col_idx") == r["col_idx"]
         if r["is_numeric"]:
             aggs.append(F.max(F.when(this, num)).alias(name))
-            aggs.append(F.max(F.when(this, text)).alias(f"{name}__status"))
+            aggs.append(F.max(F.when(this & num.isNull(), text)).alias(f"{name}__status"))
         else:
             aggs.append(F.max(F.when(this, text)).alias(name))
     table = cells.groupBy("data_row").agg(*aggs) if aggs else cells.select("data_row").distinct()
     return table.select(F.lit(workbook).alias("workbook"), F.lit(sheet).alias("sheet"), "*")
 
 
+def _key_text(table: DataFrame, name: str) -> Column:
+    """A key column as text; whole numbers without a fraction, so that 1002.0 meets '1002'."""
+    key = F.col(f"`{name}`")
+    return F.regexp_replace(key.cast("string"), r"\.0$", "") if dict(table.dtypes)[name] != "string" else key
+
+
 def join_related(left: DataFrame, right: DataFrame, left_keys: Sequence[str], right_keys: Sequence[str],
                  how: str = "inner") -> DataFrame:
     """Join two materialized tables on catalogued keys (composite keys included). Right-side key
-    columns are renamed to the left names; other right columns get an ``r_`` prefix. The join
+    columns are renamed to the left names, and keys of different types meet as text; other right columns get an ``r_`` prefix. The join
     strategy is left to the optimizer (broadcast when one side is small, else sort-merge)."""
+    types, others = dict(left.dtypes), dict(right.dtypes)
+    for lk, rk in zip(left_keys, right_keys):
+        if types[lk] != others[rk]:
+            left, right = (t.withColumn(k, _key_text(t, k)) for t, k in ((left, lk), (right, rk)))
     rsel = [F.col(f"`{rk}`").alias(lk) for lk, rk in zip(left_keys, right_keys)]
     rest = [F.col(f"`{c}`").alias(f"r_{c}") for c in right.columns if c not in right_keys]
     return left.join(right.select(*rsel, *rest), list(left_keys), how)

@@ -160,9 +160,7 @@ def classify_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     ex = _extraction(spark, tables_dir, with_hints=False)
     p = ex.profiles
     header_values = (p.select("workbook", "sheet", F.lower(F.trim("base_name")).alias("value"))
-                     .unionByName(p.select("workbook", "sheet", F.explode("categorical_values").alias("v"))
-                                  .where(~F.col("workbook").isNull())
-                                  .join(p.where(~F.col("mixed")).select("workbook", "sheet").distinct(), ["workbook", "sheet"])
+                     .unionByName(p.where(~F.col("mixed")).select("workbook", "sheet", F.explode("categorical_values").alias("v"))
                                   .select("workbook", "sheet", F.lower(F.trim("v")).alias("value")))
                      .distinct())
     return fd.classify_findings(_sentinel_columns(ex), header_values)

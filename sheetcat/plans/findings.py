@@ -118,7 +118,7 @@ def annotate_with_model(spark: SparkSession, tables_dir: str, call=None) -> Data
               .where((F.col("status") == "ok") & F.col("content").isNotNull())
               .withColumn("system", system).withColumn("prompt", prompt)
               .withColumn("request_hash", mc.request_hash())
-              .groupBy("provider", "request_hash")
+              .groupBy("provider", "model", "request_hash")
               .agg(F.max_by(F.struct("content", "input_tokens", "output_tokens"), "created_at").alias("r"))
-              .select("provider", "request_hash", "r.*"))
+              .select("provider", "model", "request_hash", "r.*"))
     return mc.annotate_with_model(requests, call or mc.no_client, stored, sleep=mc.no_wait)

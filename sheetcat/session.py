@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import sys
-import tempfile
 import uuid
 
 from pyspark import cloudpickle
@@ -14,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
-    It is read from ``spark.checkpoint.dir``. Only a local session without that setting gets a fresh
-    private folder, because a machine-local folder is invisible to other executors on a cluster.
+    It is read from ``spark.checkpoint.dir``. Without that setting it is a folder of the warehouse, which
+    all executors share as well.
     """
     conf_dir = spark.conf.get("spark.checkpoint.dir", None)
     if conf_dir:
@@ -24,11 +23,7 @@ def shared_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    local = tempfile.mkdtemp(prefix="sheetcat-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_sheetcat"
 
 
 def new_output_dir(spark: SparkSession, name: str) -> str:

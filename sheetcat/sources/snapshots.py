@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 
 def write_snapshot(df: DataFrame, path: str, run_col: str = "run_id", fmt: str = "parquet") -> None:
@@ -15,8 +16,11 @@ def write_snapshot(df: DataFrame, path: str, run_col: str = "run_id", fmt: str =
      .partitionBy(run_col).format(fmt).save(path))
 
 
-def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    return spark.read.format(fmt).load(path)
+def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet", run_col: str = "run_id") -> DataFrame:
+    """All runs. Run ids are read as the text they were written as, '0009' included."""
+    found = spark.read.format(fmt).load(path).schema
+    schema = StructType([StructField(f.name, StringType()) if f.name == run_col else f for f in found])
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def latest_snapshot(df: DataFrame, keys: Sequence[str], run_col: str = "run_id") -> DataFrame:

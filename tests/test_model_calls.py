@@ -8,7 +8,7 @@ import hashlib
 from sheetcat.operators import model_calls as mc
 
 REQUESTS = "request_id string, provider string, model string, system string, prompt string"
-STORED = "provider string, request_hash string, content string, input_tokens int, output_tokens int"
+STORED = "provider string, model string, request_hash string, content string, input_tokens int, output_tokens int"
 
 
 def flaky(provider, model, system, prompt):
@@ -30,7 +30,7 @@ def test_retries_failures_and_stored_replies(spark):
             ("r3", "p", "m", "sys", "a flaky one"), ("r4", "down", "m", "sys", "x"),
             ("r5", "p", "m", "sys", "already answered")]
     stored_hash = hashlib.sha256("sys\n\nalready answered".encode()).hexdigest()
-    stored = spark.createDataFrame([("p", stored_hash, "STORED", 2, 1)], STORED)
+    stored = spark.createDataFrame([("p", "m", stored_hash, "STORED", 2, 1)], STORED)
     waits = []
     got = {r["request_id"]: r for r in mc.annotate_with_model(
         spark.createDataFrame(rows, REQUESTS), flaky, stored, sleep=mc.no_wait).collect()}
