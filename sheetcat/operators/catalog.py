@@ -147,8 +147,8 @@ def catalog_documents(catalog: DataFrame, relationships: DataFrame) -> DataFrame
 
 def run_summary(navigation: DataFrame, profiles: DataFrame, hints: DataFrame, routed: DataFrame,
                 winners: DataFrame) -> DataFrame:
-    """Per workbook: sheets, columns, horizontal sheets, hints below the trust level, findings per
-    queue, and the winning provider of the latest run."""
+    """Per workbook: sheets, columns, horizontal sheets, hints below the trust level, the given
+    findings per queue, and the winning provider of the latest run."""
     nav = (navigation.groupBy("workbook")
            .agg(F.count("*").alias("sheets"),
                 F.count_if(F.col("layout") == "horizontal_periods").alias("horizontal_sheets")))

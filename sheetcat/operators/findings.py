@@ -166,6 +166,12 @@ def pick_winner(routed: DataFrame) -> DataFrame:
                     F.col("w.score").cast("double").alias("score"), "n_providers"))
 
 
+def latest_winners(winners: DataFrame) -> DataFrame:
+    """The winner of every workbook's latest run."""
+    return (winners.groupBy("workbook").agg(F.max_by(F.struct(*[c for c in winners.columns if c != "workbook"]), "run_id").alias("w"))
+            .select("workbook", "w.*"))
+
+
 def winning_findings(routed: DataFrame, winners: DataFrame) -> DataFrame:
     """Only the findings of each workbook run's winning provider."""
     w = winners.select("workbook", "run_id", F.col("winner").alias("provider"))

@@ -9,13 +9,13 @@ one task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetcat.functions.periods import normalize_label, parse_period, quarter_of
-from sheetcat.functions.scale import exact_median, running_sum_desc
+from sheetcat.functions.scale import exact_median, ordinal_rank, running_sum_desc
 from sheetcat.functions.text import utrim
 
 ITEM = ["category", "model_line"]
@@ -39,9 +39,6 @@ DEFAULT_REFRESH_CUTOFF = "2025-10-01 00:00:00"
 FEED_COLUMNS = ["rec_id", "source", "category", "model_line", "channel", "period_label",
                 "units", "revenue", "margin", "mark", "loaded_at"]
 
-# Above this many distinct raw labels the label lookup is joined instead of inlined as a literal map.
-MAX_INLINE_LABELS = 5000
-
 
 def quarter_labels(sku: DataFrame) -> DataFrame:
     """Distinct raw period labels that read as quarters, with year, quarter and period_idx (0-based
@@ -55,19 +52,8 @@ def quarter_labels(sku: DataFrame) -> DataFrame:
 
 
 def with_quarter(rows: DataFrame, labels: DataFrame) -> DataFrame:
-    """Attach period_year, period_quarter and period_idx by raw label; rows without a quarter go.
-
-    The label list is bounded by calendar and spelling variants; it is inlined as a literal map when
-    small (no join at all) and joined otherwise."""
-    found = labels.limit(MAX_INLINE_LABELS + 1).collect()
-    if len(found) > MAX_INLINE_LABELS:
-        return rows.join(F.broadcast(labels), "period_label")
-    out = rows
-    for col in ("period_year", "period_quarter", "period_idx"):
-        pairs = [x for r in found for x in (F.lit(r["period_label"]), F.lit(r[col]))]
-        lookup = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
-        out = out.withColumn(col, lookup[F.col("period_label")].cast("int"))
-    return out.where(F.col("period_idx").isNotNull())
+    """Attach period_year, period_quarter and period_idx by raw label; rows without a quarter go."""
+    return rows.join(labels, "period_label")
 
 
 def clean_feed(sku: DataFrame, columns: Sequence[str] = FEED_COLUMNS) -> DataFrame:
@@ -108,12 +94,12 @@ def selling(facts: DataFrame) -> DataFrame:
 def revenue_share(facts: DataFrame) -> DataFrame:
     """Each selling item's part of its quarter's revenue over all categories; null for a zero total.
 
-    Quarter totals are an aggregate with one row per quarter, joined back by broadcast."""
+    Quarter totals are an aggregate with one row per quarter, joined back."""
     rows = selling(facts)
     totals = (rows.groupBy("period_idx")
               .agg(F.sum("revenue").cast("decimal(20,2)").alias("period_total")))
     share = F.try_divide(F.col("revenue").cast("double"), F.col("period_total").cast("double"))
-    return (rows.join(F.broadcast(totals), "period_idx")
+    return (rows.join(totals, "period_idx")
             .select(*ITEM_PERIOD, "revenue", "period_total",
                     F.when(F.col("period_total") != 0, share).alias("share")))
 
@@ -192,7 +178,7 @@ def bcg_classify(shares: DataFrame, growth: DataFrame, medians: DataFrame) -> Da
     first = F.col("period_idx") == 0
     return (shares.where(F.col("share").isNotNull()).select(*ITEM_PERIOD, "share")
             .join(growth.select(*ITEM_PERIOD, "share_change"), ITEM_PERIOD, "left")
-            .join(F.broadcast(medians.select("period_idx", "median_share")), "period_idx", "left")
+            .join(medians.select("period_idx", "median_share"), "period_idx", "left")
             .select(*ITEM_PERIOD, "share", "share_change",
                     F.when(~first, name).alias("bcg_class"),
                     F.when(~first, code).cast("int").alias("bcg_code")))
@@ -241,6 +227,64 @@ def period_trends(sku: DataFrame) -> DataFrame:
                       "units", "revenue", "margin")
 
 
+def half_year_trends(sku: DataFrame) -> DataFrame:
+    """Units, revenue and margin per half-year, by category and for all categories together (null category),
+    with each category's part of the revenue and growth against the half-year before. Quarters and months count
+    for the half-year that contains them; rows with a marker and unreadable labels are left out."""
+    rows = (sku.select("rec_id", "category", "period_label", "units", "revenue", "margin", "mark").distinct()
+            .where(~F.coalesce(F.length(utrim("mark")) > 0, F.lit(False)))
+            .select(F.lower(utrim("category")).alias("category"), "units", "revenue", "margin",
+                    parse_period("period_label")["period_start"].alias("start"))
+            .where("start is not null")
+            .withColumn("year", F.year("start")).withColumn("half", F.when(F.month("start") <= 6, 1).otherwise(2)))
+    sums = (rows.groupingSets([["year", "half", "category"], ["year", "half"]], "year", "half", "category")
+            .agg(F.sum("units").alias("units"), F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+                 F.sum("margin").cast("decimal(20,2)").alias("margin"), F.grouping("category").alias("is_total"))
+            .withColumn("place", F.col("year") * 2 + F.col("half")))
+    before = Window.partitionBy("is_total", "category").orderBy("place").rangeBetween(-1, -1)
+    revenue, total = F.col("revenue").cast("double"), F.max(F.when(F.col("is_total") == 1, F.col("revenue")))
+
+    def growth(measure: str) -> Column:
+        now, last = F.col(measure).cast("double"), F.max(measure).over(before).cast("double")
+        return F.when(last != 0, now / last - 1).alias(f"{measure}_growth")
+
+    total = total.over(Window.partitionBy("place")).cast("double")
+    return sums.select("category", "year", "half", "units", "revenue", "margin",
+                       F.when(total != 0, revenue / total).alias("revenue_share"), growth("revenue"), growth("units"))
+
+
+def sheet_portfolios(long_rows: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Classify the long rows of ``unpivot_periods``, every sheet as a portfolio of its own.
+
+    Sheets get ranges of quarter numbers that never touch, so the rules for one feed serve for all sheets at once:
+    totals, medians and previous quarters stay within a sheet. Null items and categories are values like any other.
+    ``keep`` stores a table that several steps read."""
+    year, quarter = quarter_of(normalize_label("period"))
+    sheet, span = ["workbook", "sheet"], 1 << 16
+    rows = long_rows.withColumn("place", year * 4 + quarter).where("place is not null")
+    quarters = rows.select(*sheet, "place").distinct().withColumn(
+        "rank", (F.row_number().over(Window.partitionBy(*sheet).orderBy("place")) - 1).cast("int"))
+    sheets = ordinal_rank(quarters.select(*sheet).distinct().withColumn("name", F.struct(*sheet)), "name", "number")
+    quarters = keep(quarters.join(sheets.select(*sheet, "number"), sheet)
+                    .withColumn("period_idx", F.col("number") * span + F.col("rank") + 1).drop("number"))
+
+    def value(name: str) -> Column:
+        return F.coalesce(F.concat(F.lit("="), name), F.lit(""))
+
+    money = F.col("revenue").cast("decimal(18,2)")
+    facts = keep(rows.join(quarters, [*sheet, "place"])
+                 .groupBy(value("category").alias("category"), value("item").alias("model_line"), "period_idx")
+                 .agg(F.sum("units").alias("units"), F.sum(money).cast("decimal(18,2)").alias("revenue"),
+                      F.count("status").alias("marked"))
+                 .withColumn("status", F.when(F.col("revenue").isNull() & (F.col("marked") > 0), "no_sales")))
+    first = F.col("rank") == 0
+    return (portfolio_classification(facts, keep=keep).join(quarters, "period_idx")
+            .select(*sheet, *[F.when(F.col(c) != "", F.substr(F.col(c), F.lit(2))).alias(n)
+                              for c, n in (("category", "category"), ("model_line", "item"))],
+                    F.col("rank").alias("period_idx"), "revenue", "status", "share", "abc_class",
+                    F.when(~first, F.col("bcg_class")).alias("bcg_class"), F.when(~first, F.col("bcg_code")).alias("bcg_code")))
+
+
 def exclude_sentinels(sku: DataFrame, sentinels: Sequence[str] = DEFAULT_SENTINELS) -> DataFrame:
     """Raw feed rows whose marker, trimmed, is null or not a sentinel. Null markers always survive
     (a plain ``!=`` would drop them)."""

@@ -119,7 +119,11 @@ def detect_sentinels(sliced: DataFrame, types: DataFrame, max_distinct: int = 5,
             .select(*COLUMN, F.coalesce("sentinels", F.array().cast("array<string>")).alias("sentinels")))
 
 
-def categorical_domains(sliced: DataFrame, shapes: DataFrame, max_distinct: int = 50, keep: int = 20) -> DataFrame:
+# A column with more distinct values than this is free text, not a category.
+MAX_CATEGORIES = 50
+
+
+def categorical_domains(sliced: DataFrame, shapes: DataFrame, max_distinct: int = MAX_CATEGORIES, keep: int = 20) -> DataFrame:
     """Whether a column is categorical (1..max_distinct distinct trimmed string values, whatever its
     dominant type) and its first ``keep`` values in code-point order. Values are counted before any
     are collected."""

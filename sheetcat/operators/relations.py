@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sheetcat.functions.text import numeric_candidate, squeeze_spaces, utrim
 from sheetcat.functions.text import NUMERIC_PATTERN
-from sheetcat.operators.structure import SHEET
+from sheetcat.operators.structure import SHEET, shown_value
 
 MAX_NULL_RATE = 0.9
 
@@ -162,8 +162,7 @@ def materialize_table(sliced: DataFrame, names: DataFrame, numeric: DataFrame, w
     cand = numeric_candidate(utrim("text"))
     num = F.when(F.col("kind").isin("number", "bool"), F.col("num")).when(
         (F.col("kind") == "text") & cand.rlike(NUMERIC_PATTERN), cand.try_cast("double"))
-    whole = (F.col("num") == F.floor("num")) & (F.abs("num") < 1e15)
-    text = F.coalesce(utrim("text"), F.when(whole, F.col("num").cast("long").cast("string")).otherwise(F.col("num").cast("string")))
+    text = shown_value()
     aggs = []
     for r, name in zip(fields, out_names):
         this = F.col("col_idx") == r["col_idx"]
@@ -197,7 +196,8 @@ def join_related(left: DataFrame, right: DataFrame, left_keys: Sequence[str], ri
 
 
 def edge_key_overlap(edges: DataFrame, columns: DataFrame, sliced: DataFrame) -> DataFrame:
-    """For every edge, the number of distinct key tuples found in both of its sheets (composite keys
+    """For every edge, the number of distinct key tuples found in both of its sheets, and the part of rows with a
+    tuple of their own on the side where it is larger (composite keys
     compare whole tuples; a row missing any key value has no tuple). All edges are scored in one job:
     the key cells of each sheet are tagged with the edges that use them, tuples are built per data
     row, and the two sides meet in an equi-join on (edge, tuple)."""
@@ -218,11 +218,13 @@ def edge_key_overlap(edges: DataFrame, columns: DataFrame, sliced: DataFrame) ->
     tuples = (cells.groupBy("__edge", "side", "data_row", "__n")
               .agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("__t"))
               .where(F.size("__t") == F.col("__n"))
-              .select("__edge", "side", F.concat_ws("\u0001", F.transform("__t", lambda x: x["v"])).alias("__k"))
-              .distinct())
-    shared = (tuples.where(F.col("side") == 0).drop("side")
-              .join(tuples.where(F.col("side") == 1).drop("side"), ["__edge", "__k"])
+              .groupBy("__edge", "side", F.concat_ws("\u0001", F.transform("__t", lambda x: x["v"])).alias("__k"))
+              .agg(F.count("*").alias("rows")))
+    unique = (tuples.groupBy("__edge", "side").agg((F.count("*") / F.sum("rows")).alias("u"))
+              .groupBy("__edge").agg(F.max("u").alias("uniqueness")))
+    shared = (tuples.where(F.col("side") == 0).drop("side", "rows")
+              .join(tuples.where(F.col("side") == 1).drop("side", "rows"), ["__edge", "__k"])
               .groupBy("__edge").agg(F.count("*").alias("shared")))
-    return (e.join(shared, "__edge", "left")
+    return (e.join(shared, "__edge", "left").join(unique, "__edge", "left")
             .select("workbook", "source_table", "target_table", "join_keys",
-                    F.coalesce("shared", F.lit(0)).cast("long").alias("shared")))
+                    F.coalesce("shared", F.lit(0)).cast("long").alias("shared"), F.coalesce("uniqueness", F.lit(0.0)).alias("uniqueness")))

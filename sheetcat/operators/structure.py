@@ -42,6 +42,13 @@ def cell_type(kind: Column, text: Column, percent: bool = False) -> Column:
             .otherwise("string"))
 
 
+def shown_value() -> Column:
+    """A cell as text: trimmed, null if blank; whole numbers without a fraction."""
+    whole = (F.col("num") == F.floor("num")) & (F.abs("num") < 1e15)
+    text = F.coalesce(utrim("text"), F.when(whole, F.col("num").cast("long").cast("string")).otherwise(F.col("num").cast("string")))
+    return F.when(text != "", text)
+
+
 def parse_numeric_cells(cells: DataFrame, percent: bool = False) -> DataFrame:
     """Every cell with its reader type and numeric value: numbers keep their value, text such as
     '1 234,5' becomes 1234.5 (comma is the decimal mark, spaces are dropped); '1,234.5' stays text."""
@@ -74,6 +81,30 @@ def _header_text_cell() -> Column:
             & ~numeric_candidate(t).rlike(NUMERIC_PATTERN))
 
 
+def header_agreement(cells: DataFrame) -> DataFrame:
+    """The header row that each of three scorers picks per sheet, and whether they agree.
+
+    ``text_row`` counts texts as ``detect_header`` does. ``preview_row`` counts shown values that are no number,
+    percent signs aside, in the part of a sheet that a preview shows. ``weighted_row`` adds the number of distinct
+    values to twice that of values that are no plain number, so that a row of repeated texts scores less.
+    The earliest row wins ties. Only the first 15 rows of a sheet are read."""
+    shown = F.when(F.col("kind") == "number", F.col("num").cast("string")).otherwise(utrim("text"))
+    is_number = F.col("kind") == "number"
+    filled = F.col("kind").isNotNull() & (shown != "")
+    early = cells.where(F.col("row_idx") < 15)
+    preview = (filled & ~is_number & (F.col("col_idx") < 42)
+               & ~numeric_candidate(F.replace(shown, F.lit("%"), F.lit(""))).rlike(NUMERIC_PATTERN))
+    top = filled & (F.col("row_idx") < 10)
+    rows = early.groupBy(*SHEET, "row_idx").agg(
+        F.count_if(_header_text_cell() & (F.col("row_idx") < 10)).alias("text"), F.count_if(preview).alias("preview"),
+        (F.count_distinct(F.when(top, F.struct(is_number, shown)))
+         + 2 * F.count_if(top & ~is_number & ~shown.rlike(NUMERIC_PATTERN))).alias("weighted"))
+    picked = rows.groupBy(*SHEET).agg(*[
+        F.coalesce(-F.max(F.when(F.col(s) > 0, F.struct(F.col(s), (-F.col("row_idx")).alias("up"))))["up"],
+                   F.lit(0)).cast("long").alias(f"{s}_row") for s in ("text", "preview", "weighted")])
+    return picked.withColumn("agree", (F.col("text_row") == F.col("preview_row")) & (F.col("text_row") == F.col("weighted_row")))
+
+
 def detect_header(cells: DataFrame, max_rows: int = 10) -> DataFrame:
     """Header row per sheet: among rows 0..max_rows-1, the one with most non-numeric text cells;
     the earliest wins ties and absent rows score 0. The row filter is pushed to the scan."""
@@ -115,7 +146,10 @@ def a1_bounds(ref: Column) -> Column:
 
 
 def parse_merges(merges: DataFrame, keys: Sequence[str] = SHEET) -> DataFrame:
-    """Merged ranges as 0-based inclusive bounds; a range listed twice appears once."""
+    """Merged ranges as 0-based inclusive bounds; a range listed twice appears once. Ranges that already
+    have bounds are taken as they are."""
+    if "ref" not in merges.columns:
+        return merges.select(*keys, "min_row", "max_row", "min_col", "max_col").distinct()
     b = a1_bounds(F.col("ref"))
     return (merges.select(*keys, b.alias("b")).where(F.col("b").isNotNull())
             .select(*keys, "b.min_row", "b.max_row", "b.min_col", "b.max_col").distinct())
@@ -144,6 +178,11 @@ HINT_COLUMNS = ["workbook", "sheet", "run_id", "created_at", "header_row", "data
                 "n_periods", "period_labels", "blocks", "confidence", "notes"]
 
 
+HINT_SCHEMA = ("workbook string, sheet string, run_id string, created_at timestamp, header_row int, data_start_row int, "
+               "layout string, n_periods int, period_labels array<string>, "
+               "blocks array<struct<name: string, col_start: int, col_end: int>>, confidence double, notes string")
+
+
 def latest_nav_hints(hints: DataFrame) -> DataFrame:
     """The newest hint per (workbook, sheet): greatest created_at, then greatest run_id."""
     cols = [c for c in HINT_COLUMNS if c in hints.columns]
@@ -312,6 +351,48 @@ def name_columns(cells: DataFrame, navigation: DataFrame, periods: DataFrame, sh
                           field.alias("field"), (F.col("__cnt") > 1).alias("is_duplicate"))
 
 
+# ---------------------------------------------------------------- long rows from sideways periods
+
+# How the header of a metric column starts, by metric: sales, income, margin, share.
+PERIOD_METRICS = {"units": "продажи", "revenue": "доход", "margin": "маржа", "share": "доля"}
+ITEM_NAMES = ("модель", "линия модели")
+CATEGORY_NAMES = ("категория",)
+
+
+def unpivot_periods(sliced: DataFrame, names: DataFrame, totals: DataFrame) -> DataFrame:
+    """Sheets that repeat metrics sideways per period as long rows: one per data row with an item, and period.
+
+    Metric columns lie in a period block; item and category columns lie outside all blocks. The leftmost column
+    counts where several qualify. A sheet without an item column has its categories as items' stand-ins. Texts
+    in metric cells that are no number become ``status``. Total rows are left out."""
+    base = F.lower("base_name")
+    outside = F.when(base.isin(*ITEM_NAMES), "item").when(base.isin(*CATEGORY_NAMES), "category")
+    inside = F.coalesce(*[F.when(base.startswith(word), m) for m, word in PERIOD_METRICS.items()])
+    columns = (names.withColumn("role", F.when(F.col("period").isNull(), outside).otherwise(inside))
+               .where(F.col("role").isNotNull())
+               .groupBy(*SHEET, "period", "role").agg(F.min("col_idx").alias("col_idx")))
+    sheets = columns.groupBy(*SHEET).agg(F.collect_set("period").alias("periods"),
+                                         F.bool_or(F.col("role") == "item").alias("has_item"))
+    number = numeric_candidate("text").try_cast("double")
+    kind = cell_type(F.col("kind"), F.col("text"))
+    cells = (sliced.where(F.col("kind").isNotNull()).join(columns, [*SHEET, "col_idx"])
+             .withColumn("value", F.when(kind == "numeric", F.col("num")).when(kind == "numeric_string", number))
+             .withColumn("shown", shown_value()))
+
+    def of(role: str, what: str) -> Column:
+        return F.max(F.when(F.col("role") == role, F.col(what))).alias(role)
+
+    keys = (cells.where(F.col("period").isNull()).groupBy(*SHEET, "data_row").agg(of("item", "shown"), of("category", "shown"))
+            .join(totals.select(*SHEET, "data_row"), [*SHEET, "data_row"], "left_anti").join(sheets, SHEET)
+            .where(F.when(F.col("has_item"), F.col("item")).otherwise(F.col("category")).isNotNull())
+            .select(*SHEET, "data_row", "category", "item", F.explode("periods").alias("period")))
+    left = F.when(F.col("value").isNull() & F.col("shown").isNotNull(), F.struct("col_idx", "shown"))
+    facts = (cells.where(F.col("period").isNotNull()).groupBy(*SHEET, "data_row", "period")
+             .agg(*[of(m, "value") for m in PERIOD_METRICS], F.min(left)["shown"].alias("status")))
+    return keys.join(facts, [*SHEET, "data_row", "period"], "left").select(
+        *SHEET, "data_row", "period", "category", "item", *PERIOD_METRICS, "status")
+
+
 # ---------------------------------------------------------------- anomaly rows
 
 def flag_total_rows(sliced: DataFrame, keywords: Sequence[str] = TOTAL_KEYWORDS) -> DataFrame:
@@ -403,9 +484,9 @@ def rename_trailing_periods(names: DataFrame, domains: DataFrame, navigation: Da
 
     Needs a trusted horizontal hint with n >= 2 blocks. A named categorical column with 2+ values,
     directly followed by 1..n-1 unnamed columns with the identical value set, becomes
-    'name (label 0)' and the followers take the next period labels; the run stops at the first
-    mismatch. Returns only renamed columns with their old and new field."""
-    hl = latest_nav_hints(hints).select(*SHEET, "period_labels", F.size("blocks").alias("__nb"))
+    'name (first block)' and the followers are named after the next blocks; the run stops at the first
+    mismatch. ``domains`` must list all values of a categorical column. Returns only renamed columns with their old and new field."""
+    hl = latest_nav_hints(hints).select(*SHEET, F.col("blocks.name").alias("period_labels"), F.size("blocks").alias("__nb"))
     nav = (navigation.where((F.col("source") == "hint") & (F.col("layout") == "horizontal_periods"))
            .select(*SHEET).join(hl, SHEET).where(F.col("__nb") >= 2))
     c = (names.join(nav, SHEET)

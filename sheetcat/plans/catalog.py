@@ -107,13 +107,13 @@ def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_related(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Join the two sheets of the best catalogued edge on their key fields: the edge whose two sheets
-    share the most key tuples, curated composite keys first among equals."""
+    """Join the two sheets of the best catalogued edge on their key fields. Of the edges whose sheets share keys,
+    curated ones go first, then those whose key is closest to unique on one side, then those that share most."""
     ex = _extraction(spark, tables_dir)
     scored = rel.edge_key_overlap(ex.relationships(), ex.columns(), ex.sliced)
     edge = (scored.join(ex.relationships().select("workbook", "source_table", "target_table", "join_keys", "origin"),
                         ["workbook", "source_table", "target_table", "join_keys"])
-            .orderBy(F.col("shared").desc(), F.col("origin"), F.size("join_keys").desc(),
+            .orderBy((F.col("shared") > 0).desc(), "origin", F.col("uniqueness").desc(), F.col("shared").desc(),
                      "workbook", "source_table", "target_table")
             .first())
     if edge is None:
@@ -173,6 +173,10 @@ def collect_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
     layouts = ex.navigation.join(
         st.detect_period_layout(ex.grid.cells, st.detect_header(ex.grid.cells), ex.grid.shapes)
         .select("workbook", "sheet", "period_labels"), ["workbook", "sheet"], "left")
+    named = ex.grid.periods(ex.navigation).groupBy("workbook", "sheet").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("col_idx", "period"))), lambda x: x["period"]).alias("block_names"))
+    layouts = layouts.join(named, ["workbook", "sheet"], "left").withColumn(
+        "period_labels", F.coalesce(F.array_distinct("block_names"), "period_labels")).drop("block_names")
     return fd.collect_findings(_sentinel_columns(ex), empty, ex.candidates(), layouts,
                                st.flag_total_rows(ex.sliced), p.select("workbook", "sheet", "col_idx", "field"))
 
@@ -188,9 +192,9 @@ def propagate_sentinel_findings(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def _final_findings(spark: SparkSession, tables_dir: str, ex: Extraction) -> DataFrame:
-    """Winning provider's findings plus propagated sentinel copies, with stored review answers applied."""
+    """Findings of the latest run's winner plus propagated sentinel copies, with stored review answers applied."""
     routed = _routed(spark, tables_dir)
-    winners = fd.pick_winner(routed)
+    winners = fd.latest_winners(fd.pick_winner(routed))
     chosen = fd.winning_findings(routed, winners).withColumn("auto_expanded", F.lit(False))
     copies = fd.propagate_sentinel_findings(ex.profiles, chosen)
     allf = chosen.unionByName(copies, allowMissingColumns=True)
@@ -205,7 +209,8 @@ def assemble_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     ex = _extraction(spark, tables_dir)
     routed = _routed(spark, tables_dir)
-    return cat.run_summary(ex.navigation, ex.profiles, ex.grid.hints, routed, fd.pick_winner(routed))
+    winners = fd.latest_winners(fd.pick_winner(routed))
+    return cat.run_summary(ex.navigation, ex.profiles, ex.grid.hints, fd.winning_findings(routed, winners), winners)
 
 
 def structure_extraction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -55,6 +55,14 @@ def parse_model_responses(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.parquet(os.path.join(out, "findings"))
 
 
+def validate_findings(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Check the findings of all stored replies; write the violations beside the findings and return them."""
+    out = out_dir or new_output_dir(spark, "validate_findings")
+    found = parse_model_responses(spark, tables_dir, out)
+    ct.validate_findings(found).write.mode("overwrite").parquet(os.path.join(out, "violations"))
+    return spark.read.parquet(os.path.join(out, "violations"))
+
+
 SNAPSHOT_COLUMNS = ["workbook", "run_id", "provider", "response_id", "seq", "finding_type", "sheet", "field",
                     "hypothesis", "confidence"]
 

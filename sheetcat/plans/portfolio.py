@@ -69,6 +69,10 @@ def period_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.period_trends(load(spark, tables_dir, "sku_periods"))
 
 
+def half_year_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return pf.half_year_trends(load(spark, tables_dir, "sku_periods"))
+
+
 def exclude_sentinels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pf.exclude_sentinels(load(spark, tables_dir, "sku_periods"))
 

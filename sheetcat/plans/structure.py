@@ -9,10 +9,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sheetcat.operators import portfolio as pf
 from sheetcat.operators import profile as pr
+from sheetcat.operators import relations as rel
 from sheetcat.operators import structure as st
-from sheetcat.session import materialize
+from sheetcat.session import materialize, new_output_dir
+from sheetcat.sources import workbooks as wb
 from sheetcat.sources.tables import load
 
 
@@ -101,6 +105,50 @@ def name_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return g.names(materialize(g.navigation()))
 
 
+def header_agreement(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return st.header_agreement(load(spark, tables_dir, "grid_cells"))
+
+
+def unpivot_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Long rows, one per item and period, from all sheets that repeat metrics sideways."""
+    g, nav = _stored_sheets(spark, tables_dir)
+    sliced = g.sliced(nav)
+    return st.unpivot_periods(sliced, materialize(g.names(nav), "names"), st.flag_total_rows(sliced))
+
+
+def workbook_portfolio(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every item and quarter of every sideways sheet with its share and classes; the table is written."""
+    out = out_dir or new_output_dir(spark, "workbook_portfolio")
+    pf.sheet_portfolios(materialize(unpivot_periods(spark, tables_dir), "long_rows"), materialize).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def profile_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Column profiles of every sheet of every uploaded file, with the sheets that share a key column.
+
+    Profiles and unreadable files (with a reason) are written side by side."""
+    out = out_dir or new_output_dir(spark, "profile_uploads")
+    decoded = wb.decode_blobs(load(spark, tables_dir, "workbook_packs").withColumnRenamed("pack_id", "blob_id"))
+    wb.quarantine_of(decoded).withColumnRenamed("blob_id", "pack_id").write.parquet(f"{out}/quarantine")
+    cells = materialize(wb.as_grid(decoded), "uploaded_grid")
+    merges = wb.merges_of(decoded).withColumn("workbook", F.col("blob_id").cast("string"))
+    g = Grid(cells, merges, spark.createDataFrame([], st.HINT_SCHEMA), materialize(st.sheet_shapes(cells), "shapes"))
+    nav = materialize(g.navigation(), "navigation")
+    sliced = materialize(g.sliced(nav), "sliced")
+    types = materialize(pr.infer_column_types(sliced, g.shapes), "types")
+    stats = pr.column_stats(sliced, g.shapes, nav)
+    columns = materialize(rel.column_table(g.names(nav), stats, types, g.shapes), "columns")
+    keys = rel.find_join_candidates(columns).select("workbook", "name", "sheets")
+    key = ["workbook", "sheet", "col_idx"]
+    (columns.join(types.select(*key, "mixed"), key).join(stats.select(*key, "unique_count"), key)
+     .join(pr.detect_sentinels(sliced, types), key).join(keys, ["workbook", "name"], "left")
+     .select(F.col("workbook").cast("long").alias("pack_id"), "sheet", "sheet_idx", "col_idx", "field", "dominant_type",
+             "mixed", "null_rate", "unique_count", "sentinels",
+             F.coalesce(F.array_remove("sheets", F.col("sheet")), F.array().cast("array<string>")).alias("join_sheets"))
+     .write.parquet(f"{out}/profiles"))
+    return spark.read.parquet(f"{out}/profiles")
+
+
 def flag_total_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return st.flag_total_rows(Grid.read(spark, tables_dir).sliced())
 
@@ -163,7 +211,7 @@ def rename_trailing_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     g = Grid.read(spark, tables_dir)
     nav = materialize(g.navigation())
     sliced = g.sliced(nav)
-    return st.rename_trailing_periods(g.names(nav), pr.categorical_domains(sliced, g.shapes), nav, g.hints)
+    return st.rename_trailing_periods(g.names(nav), pr.categorical_domains(sliced, g.shapes, keep=pr.MAX_CATEGORIES), nav, g.hints)
 
 
 def table_to_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -93,15 +93,20 @@ def _shared_strings(z: zipfile.ZipFile) -> list[str]:
 def _decode_sheet(z: zipfile.ZipFile, part: str, shared: list[str]):
     """Cells (row, col, kind, text, num) and merges (min_row, max_row, min_col, max_col) of one part."""
     cells, merges = [], []
+    row, col = -1, -1
     with z.open(part) as fh:
-        for _, el in ET.iterparse(fh, events=("end",)):
+        for event, el in ET.iterparse(fh, events=("start", "end")):
             tag = el.tag
-            if tag == f"{_MAIN}c":
+            if event == "start":
+                if tag == f"{_MAIN}row":
+                    row, col = int(el.get("r", row + 2)) - 1, -1
+            elif tag == f"{_MAIN}c":
+                # A cell without a reference sits right of the one before it, a row without one below the last.
                 ref = el.get("r")
+                row, col = _ref_to_pos(ref) if ref else (row, col + 1)
                 t = el.get("t", "n")
                 v = el.find(f"{_MAIN}v")
                 vtext = v.text if v is not None else None
-                row, col = _ref_to_pos(ref)
                 if t == "inlineStr":
                     is_el = el.find(f"{_MAIN}is")
                     if is_el is not None:
@@ -115,6 +120,8 @@ def _decode_sheet(z: zipfile.ZipFile, part: str, shared: list[str]):
                     cells.append((row, col, "bool", "TRUE" if flag else "FALSE", 1.0 if flag else 0.0))
                 elif t == "e" and vtext is not None:
                     cells.append((row, col, "error", vtext, None))
+                elif t == "d" and vtext is not None and vtext.strip() != "":
+                    cells.append((row, col, "date", vtext.strip(), None))
                 elif vtext is not None and vtext.strip() != "":
                     cells.append((row, col, "number", None, float(vtext)))
                 el.clear()
@@ -210,20 +217,17 @@ def manifest(blobs: DataFrame, decoded: DataFrame) -> DataFrame:
                     "received_at"))
 
 
-def as_grid(cells: DataFrame, manifest_df: DataFrame) -> DataFrame:
-    """Decoded cells in the grid layout the structure operators read: the file path as workbook, the
-    sheet's position as sheet_idx, and a blank column-0 placeholder for every row up to the last, so
-    blank rows stay visible."""
-    names = manifest_df.select("blob_id", F.col("path").alias("workbook"),
-                               F.posexplode("sheet_names").alias("sheet_idx", "sheet"))
-    c = cells.join(names, ["blob_id", "sheet"])
-    last = c.groupBy("blob_id", "sheet").agg(F.max("row_idx").alias("__last"))
-    rows = last.select("blob_id", "sheet", F.explode(F.sequence(F.lit(0).cast("long"), F.col("__last"))).alias("row_idx"))
-    blanks = (rows.join(c.where(F.col("col_idx") == 0).select("blob_id", "sheet", "row_idx"),
-                        ["blob_id", "sheet", "row_idx"], "left_anti")
-              .join(names, ["blob_id", "sheet"])
-              .select("blob_id", "sheet", "row_idx", F.lit(0).alias("col_idx"), F.lit(None).cast("string").alias("kind"),
-                      F.lit(None).cast("string").alias("text"), F.lit(None).cast("double").alias("num"),
-                      "workbook", "sheet_idx"))
-    return (c.unionByName(blanks)
-            .select("workbook", "sheet", F.col("sheet_idx").cast("int"), "row_idx", "col_idx", "kind", "text", "num"))
+def as_grid(decoded: DataFrame) -> DataFrame:
+    """Decoded cells in the grid layout that the structure operators read: the file's id as workbook, the
+    sheet's position as sheet_idx, and a blank column-0 placeholder for every row up to the last filled
+    one, so blank rows stay visible. Cells with an empty text count as absent."""
+    sheet = ["blob_id", "sheet", "sheet_pos"]
+    cells = (decoded.where((F.col("rec") == "cell") & ((F.col("kind") != "text") | (F.col("text") != "")))
+             .select(*sheet, "row_idx", "col_idx", "kind", "text", "num").distinct())
+    last = cells.groupBy(*sheet).agg(F.max("row_idx").alias("last"))
+    blanks = (last.select(*sheet, F.explode(F.sequence(F.lit(0).cast("long"), "last")).alias("row_idx"))
+              .join(cells.where("col_idx = 0").select(*sheet, "row_idx"), [*sheet, "row_idx"], "left_anti")
+              .withColumn("col_idx", F.lit(0)))
+    return (cells.unionByName(blanks, allowMissingColumns=True)
+            .select(F.col("blob_id").cast("string").alias("workbook"), "sheet", F.col("sheet_pos").alias("sheet_idx"),
+                    "row_idx", "col_idx", "kind", "text", "num"))

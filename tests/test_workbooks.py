@@ -81,3 +81,18 @@ def test_round_trip_and_quarantine(spark):
     assert man[1]["readable"] and man[1]["sheet_names"] == ["Лист1", "Пусто"] and man[1]["sheet_count"] == 2
     assert man[1]["sha256"] == hashlib.sha256(good).hexdigest()
     assert not man[2]["readable"] and man[2]["sheet_names"] is None
+
+
+def test_dates_and_cells_without_reference(spark):
+    sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
+             '<row r="2"><c t="str"><v>Дата</v></c><c/><c t="b"><v>1</v></c></row>'
+             '<row><c r="B3" t="d"><v>2025-01-31</v></c><c><v>4</v></c></row></sheetData></worksheet>')
+    packed = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(build_xlsx({"Лист1": ({}, [])}))) as old, zipfile.ZipFile(packed, "w") as new:
+        for name in old.namelist():
+            new.writestr(name, sheet if "worksheets/" in name else old.read(name))
+    decoded = wb.decode_blobs(spark.createDataFrame([(5, "a.xlsx", T0, bytearray(packed.getvalue()))], BLOBS))
+    cells = {(r["row_idx"], r["col_idx"]): (r["kind"], r["text"] or r["num"]) for r in wb.cells_of(decoded).collect()}
+    assert cells == {(1, 0): ("text", "Дата"), (1, 2): ("bool", "TRUE"), (2, 1): ("date", "2025-01-31"), (2, 2): ("number", 4.0)}
+    rows = wb.as_grid(decoded).where("col_idx = 0").orderBy("row_idx").collect()
+    assert [(r["workbook"], r["row_idx"], r["kind"]) for r in rows] == [("5", 0, None), ("5", 1, "text"), ("5", 2, None)]
