@@ -196,8 +196,9 @@ def join_related(left: DataFrame, right: DataFrame, left_keys: Sequence[str], ri
 
 
 def edge_key_overlap(edges: DataFrame, columns: DataFrame, sliced: DataFrame) -> DataFrame:
-    """For every edge, the number of distinct key tuples found in both of its sheets, and the part of rows with a
-    tuple of their own on the side where it is larger (composite keys
+    """For every edge, the number of distinct key tuples found in both of its sheets, and how well
+    they fit as a key: the part of tuples shared, of the side with fewer, times distinct tuples per row, of the side
+    closer to unique (composite keys
     compare whole tuples; a row missing any key value has no tuple). All edges are scored in one job:
     the key cells of each sheet are tagged with the edges that use them, tuples are built per data
     row, and the two sides meet in an equi-join on (edge, tuple)."""
@@ -220,11 +221,11 @@ def edge_key_overlap(edges: DataFrame, columns: DataFrame, sliced: DataFrame) ->
               .where(F.size("__t") == F.col("__n"))
               .groupBy("__edge", "side", F.concat_ws("\u0001", F.transform("__t", lambda x: x["v"])).alias("__k"))
               .agg(F.count("*").alias("rows")))
-    unique = (tuples.groupBy("__edge", "side").agg((F.count("*") / F.sum("rows")).alias("u"))
-              .groupBy("__edge").agg(F.max("u").alias("uniqueness")))
+    unique = (tuples.groupBy("__edge", "side").agg((F.count("*") / F.sum("rows")).alias("u"), F.count("*").alias("n"))
+              .groupBy("__edge").agg(F.max("u").alias("u"), F.min("n").alias("n")))
     shared = (tuples.where(F.col("side") == 0).drop("side", "rows")
               .join(tuples.where(F.col("side") == 1).drop("side", "rows"), ["__edge", "__k"])
               .groupBy("__edge").agg(F.count("*").alias("shared")))
     return (e.join(shared, "__edge", "left").join(unique, "__edge", "left")
             .select("workbook", "source_table", "target_table", "join_keys",
-                    F.coalesce("shared", F.lit(0)).cast("long").alias("shared"), F.coalesce("uniqueness", F.lit(0.0)).alias("uniqueness")))
+                    F.coalesce("shared", F.lit(0)).cast("long").alias("shared"), F.coalesce(F.col("u") * F.col("shared") / F.col("n"), F.lit(0.0)).alias("fit")))

@@ -108,12 +108,12 @@ def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_related(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Join the two sheets of the best catalogued edge on their key fields. Of the edges whose sheets share keys,
-    curated ones go first, then those whose key is closest to unique on one side, then those that share most."""
+    curated ones go first, then those whose key is nearly unique on one side and found on both."""
     ex = _extraction(spark, tables_dir)
     scored = rel.edge_key_overlap(ex.relationships(), ex.columns(), ex.sliced)
     edge = (scored.join(ex.relationships().select("workbook", "source_table", "target_table", "join_keys", "origin"),
                         ["workbook", "source_table", "target_table", "join_keys"])
-            .orderBy((F.col("shared") > 0).desc(), "origin", F.col("uniqueness").desc(), F.col("shared").desc(),
+            .orderBy((F.col("shared") > 0).desc(), "origin", F.col("fit").desc(), F.col("shared").desc(),
                      "workbook", "source_table", "target_table")
             .first())
     if edge is None:
