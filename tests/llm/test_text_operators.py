@@ -111,6 +111,18 @@ def test_lines_on_many_sites_go(spark):
     assert remove_lines(docs.limit(0), lines).count() == 0
 
 
+def test_shared_lines_go_however_little_remains(spark):
+    shared = ["Free to use under the terms of the licence of this site", "Read more stories like this one in our archive"]
+    copied = "a whole article\n\nthat many sites copied"
+    rows = [(i, "\n".join([shared[0], f"own {i}", shared[1]]), "en", f"s{i}") for i in range(8)]
+    rows += [(50, "\n".join(shared), "en", "s1")]
+    rows += [(100 + i, copied + " " * i, "en", f"s{i}") for i in range(8)]
+    docs = table(spark, rows)
+    found = {r["doc_id"]: (r["text"], r["n_lines_removed"]) for r in remove_lines(docs, widespread_lines(docs, min_sites=6)).collect()}
+    assert found == ({i: (f"own {i}", 2) for i in range(8)} | {50: ("", 2)}
+                     | {100 + i: (copied + " " * i, 0) for i in range(8)})
+
+
 def test_similar_groups_equal_brute_force(spark, rows):
     found = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in
              similar_groups(table(spark, rows), words=4, similarity=0.85).collect() if r["doc_id"] is not None}
