@@ -1,7 +1,8 @@
 """Main text of web pages, without markup and boilerplate.
 
 A page becomes a stream of text blocks. Named containers settle most blocks: what stands in ``article`` or
-``main`` is content; menus, headers, footers, sidebars, forms, adverts, notices and comments are not. Every other
+``main`` is content; menus, headers, footers, sidebars, forms, adverts, notices and comments are not. An article
+inside a form or a container that is only named like a sidebar or menu is content again. Every other
 block is judged by its host: the word streams of the host's pages are joined, a suffix array over them finds
 long runs of words that occur on several pages, and blocks that such runs cover are boilerplate. Repeats
 never cut text inside an article, where a common sentence is still content.
@@ -12,6 +13,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,22 +26,70 @@ from sheetcat.session import materialize
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|math|head|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
-_NAMES = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
-_HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+_ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+_UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 #: Elements that end a block of text.
 BLOCKS = frozenset("address article aside blockquote body br caption center dd details dialog div dl dt fieldset figcaption "
                    "figure footer form h1 h2 h3 h4 h5 h6 header hr html li main menu nav ol option p pre section summary "
                    "table tbody td tfoot th thead tr ul".split())
-#: Elements that hold no main text, and the words of class, id and role names that say so.
-AWAY = frozenset("aside button dialog footer form menu nav".split())
-AWAY_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|gdpr|login|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|"
-    r"respond|search|share|sharing|sidebar|signup|skip|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+#: Elements that hold no main text.
+AWAY = frozenset("aside button dialog footer menu nav".split())
+#: Words of class, id and role names for texts of others than the page's author; an article among them is one of theirs.
+OTHERS_WORDS = frozenset(
+    "ad ads advert adverts advertisement advertisements advertising comment comments disqus promo promos promoted promotion "
+    "promotions related replies respond sponsor sponsored sponsors".split())
+#: Words for parts of the page's frame. Layouts around an article are named by them as well.
+FRAME_WORDS = frozenset(
+    "banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer gdpr login masthead menu modal nav "
+    "navbar navigation newsletter notice popup search share sharing sidebar signup skip social subscribe toolbar widget".split())
+#: Words of place and shape, which may stand beside those above in one name: ``right-sidebar``, but not ``with-sidebar``.
+SHAPE_WORDS = frozenset(
+    "area article articles bar block blog bottom box button buttons container fixed form global google header inner item items "
+    "label left link links list lists main message mobile overlay page panel post posts primary privacy right secondary section "
+    "site slot sticky tabs title to top unit user widgets wrap wrapper".split())
 CONTENT = frozenset(("article", "main"))
-CONTENT_NAMES = re.compile(r"(?:^|\s)(?:articleBody|article-body|post-content|entry-content|article-content|main)(?:$|\s)", re.I)
+CONTENT_NAMES = frozenset("articlebody article-body post-content entry-content article-content main".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTENT_BLOCK, AWAY_BLOCK, OPEN_BLOCK = 1, 0, 2
+#: Like ``AWAY_BLOCK``, but an article or main element inside is content.
+_WRAPPER = 3
+
+
+@lru_cache(100_000)
+def _named(name: str) -> int:
+    """What one class, id, role or itemprop name says of its element's text."""
+    name = name.lower()
+    if name in CONTENT_NAMES:
+        return CONTENT_BLOCK
+    words = {w for w in re.split(r"[_-]+", name) if w and not w[0].isdigit()}
+    if words <= OTHERS_WORDS | FRAME_WORDS | SHAPE_WORDS:
+        if words & OTHERS_WORDS:
+            return AWAY_BLOCK
+        if words & FRAME_WORDS:
+            return _WRAPPER
+    return OPEN_BLOCK
+
+
+def _kind_inside(kind: int, name: str, attributes: str) -> int:
+    """The kind of the text in an element that opens where the text is of ``kind``."""
+    if kind == AWAY_BLOCK or name in ("html", "body"):
+        return kind
+    said, main = set(), name in CONTENT
+    for key, *values in _ATTRIBUTE.findall(attributes) if attributes else ():
+        key, value = key.lower(), "".join(values)
+        if key == "hidden" or (key == "aria-hidden" and value.strip().lower() == "true") or (
+                key == "style" and _UNSEEN.search(value)):
+            return AWAY_BLOCK
+        if key in ("class", "id", "role", "itemprop"):
+            said.update(map(_named, value.split()))
+            main = main or (key == "role" and value.strip().lower() == "main")
+    if AWAY_BLOCK in said or name in AWAY or (name == "header" and kind != CONTENT_BLOCK):
+        return AWAY_BLOCK
+    if main:
+        return CONTENT_BLOCK
+    if kind == _WRAPPER or _WRAPPER in said or name == "form":
+        return _WRAPPER
+    return CONTENT_BLOCK if CONTENT_BLOCK in said else kind
 
 
 def blocks(page: str | None) -> list[tuple[int, str]]:
@@ -53,7 +103,7 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
         text = " ".join(html.unescape("".join(held)).split())
         held.clear()
         if text:
-            out.append((kind, text))
+            out.append((AWAY_BLOCK if kind == _WRAPPER else kind, text))
 
     page = page or ""
     for m in _TOKEN.finditer(page):
@@ -76,21 +126,13 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
                     del stack[i:]
                     break
             continue
-        names = " ".join(x or y or z for x, y, z in _NAMES.findall(m[4])) if m[4] else ""
-        new = kind
-        if kind != AWAY_BLOCK:
-            inside = kind == CONTENT_BLOCK
-            if name in AWAY or (name == "header" and not inside) or (names and AWAY_NAMES.search(names)) or (
-                    m[4] and _HIDDEN.search(m[4])):
-                new = AWAY_BLOCK
-            elif name in CONTENT or (names and CONTENT_NAMES.search(names)):
-                new = CONTENT_BLOCK
+        new = _kind_inside(kind, name, m[4])
         if new != kind:
             close()
         if name != "p" and name != "li":
             stack.append((name, kind))
             kind = new
-        elif new == AWAY_BLOCK != kind:
+        elif new != kind and new != CONTENT_BLOCK:
             stack.append((name, kind))
             kind = new
     if at < len(page):

@@ -18,6 +18,23 @@ def test_named_containers_settle_blocks():
     assert blocks(None) == blocks("") == []
 
 
+def test_layout_names_and_visible_text_do_not_drop_articles():
+    def text(page):
+        return " ".join(t for kind, t in blocks(page) if kind)
+
+    story = "<article><p>The story</p></article>"
+    for around in ("<body class='right-sidebar'>{}</body>", "<div class='content-with-sidebar'>{}</div>",
+                   "<div class='right-sidebar'>menu {}</div>", "<main><div id='sidebar'>{}</div></main>", "<form id='page'>{}</form>",
+                   "<div class='overflow-hidden'>{}</div>", "<div aria-hidden='false'>{}</div>", "<div data-x='display:none'>{}</div>"):
+        assert text(around.format(story)) == "The story", around
+    assert text("<body class='right-sidebar'><p>Plain</p></body>") == text("<div class='with-sidebar'>Plain</div>") == "Plain"
+    assert text("<p>See <a href='/hidden-gems'>these gems</a></p>") == "See these gems"
+    for around in ("<div hidden>{}</div>", "<div aria-hidden='true'>{}</div>", "<div style='color:red; display: none'>{}</div>",
+                   "<ol class='comment-list'>{}</ol>", "<div class='related-posts'>{}</div>", "<aside>{}</aside>"):
+        assert text(around.format(story)) == "", around
+    assert text("<div class='right-sidebar'>Latest news</div><ul class='main-menu'><li>Home</ul>") == ""
+
+
 def test_repeats_across_pages_mark_open_blocks(spark):
     greeting, closing = "Welcome to this lovely place on the net", "Every word here belongs to its own writer"
     bodies = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(9)]
