@@ -159,28 +159,73 @@ def suffix_order(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         k *= 2
 
 
-def covered_by_repeats(words: np.ndarray, page: np.ndarray, min_words: int, min_pages: int) -> np.ndarray:
-    """Which words lie in a run of ``min_words`` that ``min_pages`` distinct pages hold.
+def word_runs(words: np.ndarray, page: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(starts, group, spread) of all runs of ``min_words`` words that lie within one page.
 
-    ``page`` names the page of each word; runs that cross into another page do not count.
+    ``page`` names the page of each word. Equal runs have the same group; ``spread`` counts the distinct pages of
+    each group.
     """
+    none = np.zeros(0, np.int64)
     n = len(words)
-    covered = np.zeros(n + 1, np.int64)
     if n < min_words:
-        return covered[:n] > 0
+        return none, none, none
     order, _ = suffix_order(words)
     fits = order[order + min_words <= n]
     fits = fits[page[fits] == page[fits + min_words - 1]]
-    same = np.ones(max(len(fits) - 1, 0), bool)
+    if not len(fits):
+        return none, none, none
+    same = np.ones(len(fits) - 1, bool)
     for i in range(min_words):
         same &= words[fits[1:] + i] == words[fits[:-1] + i]
-    group = np.r_[0, np.cumsum(~same)] if len(fits) else np.zeros(0, np.int64)
-    pairs = np.unique(np.stack([group, page[fits]]), axis=1)[0] if len(fits) else group
-    spread = np.bincount(pairs, minlength=1)
-    starts = fits[spread[group] >= min_pages] if len(fits) else fits
-    np.add.at(covered, starts, 1)
-    np.add.at(covered, np.minimum(starts + min_words, n), -1)
-    return np.cumsum(covered)[:n] > 0
+    group = np.r_[0, np.cumsum(~same)]
+    return fits, group, np.bincount(np.unique(np.stack([group, page[fits]]), axis=1)[0])
+
+
+def covered(n: int, starts: np.ndarray, min_words: int) -> np.ndarray:
+    """Which of ``n`` words lie in a run that begins at one of ``starts``."""
+    change = np.zeros(n + 1, np.int64)
+    np.add.at(change, starts, 1)
+    np.add.at(change, starts + min_words, -1)
+    return np.cumsum(change)[:n] > 0
+
+
+def covered_by_repeats(words: np.ndarray, page: np.ndarray, min_words: int, min_pages: int) -> np.ndarray:
+    """Which words lie in a run of ``min_words`` that ``min_pages`` distinct pages hold."""
+    starts, group, spread = word_runs(words, page, min_words)
+    return covered(len(words), starts[spread[group] >= min_pages], min_words)
+
+
+def run_hashes(hashes: np.ndarray, starts: np.ndarray, min_words: int) -> np.ndarray:
+    """A 64-bit hash of the run at each of ``starts``, from the hashes of all words; equal in every task."""
+    out = np.zeros(len(starts), np.uint64)
+    for i in range(min_words):
+        out = (out ^ hashes[starts + i]) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out.view(np.int64)
+
+
+class _OpenWords:
+    """The words of all open blocks of some pages, one after the other."""
+
+    def __init__(self, pages: pd.DataFrame) -> None:
+        self.blocks = [t.split("\n") for t in pages["blocks"]]
+        texts = [(n, i, t.split()) for n, (kinds, page) in enumerate(zip(pages["kinds"], self.blocks))
+                 for i, (k, t) in enumerate(zip(kinds, page)) if k == OPEN_BLOCK]
+        self.places = [(n, i) for n, i, _ in texts]
+        self.sizes = np.array([len(t) for _, _, t in texts])
+        self.words, self.known = pd.factorize(np.array([w for _, _, t in texts for w in t], object))
+        self.page = np.repeat([n for n, _, _ in texts], self.sizes)
+
+    def hashes(self) -> np.ndarray:
+        return pd.util.hash_array(self.known, categorize=False)[self.words]
+
+    def without(self, hit: np.ndarray, max_share: float) -> list[str]:
+        """The text of every page without open blocks of which more than ``max_share`` is hit."""
+        share = np.add.reduceat(hit, np.r_[0, np.cumsum(self.sizes)[:-1]], dtype=np.int64) / self.sizes
+        for (n, i), s in zip(self.places, share):
+            if s > max_share:
+                self.blocks[n][i] = ""
+        return [" ".join(filter(None, p)) for p in self.blocks]
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",
@@ -188,9 +233,10 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
                  shard_pages: int = 2000) -> DataFrame:
     """One row per row of ``pages``: page_id, the columns of ``keep``, and ``text``, the kept blocks joined by a space.
 
-    An open block goes if repeats cover more than ``max_share`` of its words. Pages of a host are compared in
-    shards of about ``shard_pages``, so a host with most of all pages spreads over many tasks; its template
-    recurs in every shard. Null pages and pages without main text give an empty text.
+    An open block goes if runs of ``min_words`` words that ``min_pages`` pages of its host hold cover more than
+    ``max_share`` of its words. A host with more than ``shard_pages`` such pages spreads over many tasks: each counts
+    the runs of its shard, the counts are added up over the host, and the shards then use the sums. Null pages and pages
+    without main text give an empty text.
     """
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url_col), r"^[a-zA-Z][\w+.-]*://(?:[^/@]*@)?([^/:?#]+)", 1)), F.lit(""))
     rows = pages.select(F.monotonically_increasing_id().alias("page"), F.col(id_col).alias("page_id"), *keep,
@@ -208,23 +254,38 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url"
     parsed = materialize(rows.mapInPandas(parse, schema), "page_blocks")
     settled, is_open = parsed.where("not has_open"), parsed.where("has_open")
     sizes = is_open.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards"))
-    sharded = is_open.join(sizes, "host").withColumn("shard", F.pmod(F.xxhash64("page"), "shards")).drop("shards")
+    sharded = is_open.join(sizes, "host").withColumn("shard", F.pmod(F.xxhash64("page"), "shards"))
+    shard = ["host", "shard"]
+
+    def by_shard(some: DataFrame) -> DataFrame:
+        return some.repartition(*shard).sortWithinPartitions(*shard)
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in whole_groups(frames, ["host", "shard"]):
-            for _, group in frame.groupby(["host", "shard"], sort=False):
-                pages_blocks = [t.split("\n") for t in group["blocks"]]
-                texts = [(n, i, t.split()) for n, (kinds, page) in enumerate(zip(group["kinds"], pages_blocks))
-                         for i, (k, t) in enumerate(zip(kinds, page)) if k == OPEN_BLOCK]
-                words = pd.factorize(np.array([w for _, _, t in texts for w in t], object))[0]
-                sizes = np.array([len(t) for _, _, t in texts])
-                hit = covered_by_repeats(words, np.repeat([n for n, _, _ in texts], sizes), min_words, min_pages)
-                share = np.add.reduceat(hit, np.r_[0, np.cumsum(sizes)[:-1]]) / sizes
-                for (n, i, _), s in zip(texts, share):
-                    if s > max_share:
-                        pages_blocks[n][i] = ""
-                yield group[names].assign(text=[" ".join(filter(None, p)) for p in pages_blocks])
+        for frame in whole_groups(frames, shard):
+            for _, group in frame.groupby(shard, sort=False):
+                found = _OpenWords(group)
+                hit = covered_by_repeats(found.words, found.page, min_words, min_pages)
+                yield group[names].assign(text=found.without(hit, max_share))
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in whole_groups(frames, shard):
+            for (host, part), group in frame.groupby(shard, sort=False):
+                found = _OpenWords(group)
+                starts, runs, spread = word_runs(found.words, found.page, min_words)
+                first = starts[np.unique(runs, return_index=True)[1]]
+                yield pd.DataFrame({"host": host, "shard": part, "run": run_hashes(found.hashes(), first, min_words), "n": spread})
+
+    def judge_shard(group: pd.DataFrame, wide: pd.DataFrame) -> pd.DataFrame:
+        found = _OpenWords(group)
+        ends = found.page[min_words - 1:]
+        starts = np.flatnonzero(found.page[:len(ends)] == ends)
+        repeated = np.isin(run_hashes(found.hashes(), starts, min_words), wide["run"].to_numpy(np.int64))
+        return group[names].assign(text=found.without(covered(len(found.words), starts[repeated], min_words), max_share))
 
     done = settled.select(*names, F.translate("blocks", "\n", " ").alias("text"))
-    spread = sharded.repartition("host", "shard").sortWithinPartitions("host", "shard")
-    return done.unionByName(spread.mapInPandas(judge, done.schema))
+    small, large = sharded.where("shards = 1"), sharded.where("shards > 1")
+    counts = by_shard(large).mapInPandas(count, "host string, shard long, run long, n long")
+    wide = (counts.groupBy("host", "run").agg(F.sum("n").alias("n"), F.collect_list("shard").alias("shard"))
+            .where(F.col("n") >= min_pages).select("host", F.explode("shard").alias("shard"), "run"))
+    spread = large.groupBy(*shard).cogroup(wide.groupBy(*shard)).applyInPandas(judge_shard, done.schema)
+    return done.unionByName(by_shard(small).mapInPandas(judge, done.schema)).unionByName(spread)

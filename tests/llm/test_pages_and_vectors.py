@@ -45,6 +45,17 @@ def test_repeats_across_pages_mark_open_blocks(spark):
     assert found == dict(enumerate(bodies)) | {20: "", 21: "", 22: "plain <text>"}
 
 
+def test_repeats_count_over_the_whole_host(spark):
+    notice = "This notice stands on just a few pages of the host"
+    bodies = [" ".join(f"w{i}x{j}" for j in range(20)) for i in range(60)]
+    rows = [(i, f"http://big.example/{i}", f"<div>{b}</div>" + f"<div>{notice}</div>" * (i % 20 == 7)) for i, b in enumerate(bodies)]
+    rows += [(100 + i, f"http://two.example/{i}", f"<div>{notice}</div>") for i in range(2)] + [(200, "http://big.example/s", "<p>a short page only</p>")]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    want = dict(enumerate(bodies)) | {100: notice, 101: notice, 200: "a short page only"}
+    for given, shard_pages in ((pages, 1000), (pages, 2), (pages.repartition(7), 5), (pages, 1)):
+        assert {r["page_id"]: r["text"] for r in extract_text(given, shard_pages=shard_pages).collect()} == want
+
+
 def test_covered_words_equal_brute_force():
     rng = np.random.default_rng(1)
     words, page = rng.integers(0, 3, 300), np.repeat(np.arange(10), 30)
