@@ -1,14 +1,12 @@
 """Removal of byte strings that already occurred earlier in the corpus; the first occurrence stays.
 
-A byte goes if it lies in a string of ``length`` bytes that also starts earlier. In a suffix array over all texts
-this is read off the longest previous factor of every position: a suffix has an earlier match of that length
-if the nearest smaller position before or after it in suffix order shares so long a prefix. One array over a
-whole corpus does not fit one machine, so suffixes are first dealt into groups that hold all their matches:
-every string of ``length`` bytes is filed under its anchor, the short run inside it with the smallest hash,
-which is the same wherever the string occurs.
+A byte goes if it lies in a string of ``length`` bytes that also starts earlier. Only equality of strings of this one
+length matters, so they are compared by 64-bit hashes and need no order among suffixes. Every string is filed
+under its anchor, the short run inside it with the smallest hash, which is the same wherever the string
+occurs; so a group holds all matches of its strings.
 
 Most anchors occur once or in the same surroundings as before; hashes settle those. Only where surroundings
-differ do the bytes travel, and each group's suffixes are put in order.
+differ do the bytes travel, and the strings of each group are compared one by one.
 """
 
 from __future__ import annotations
@@ -87,11 +85,7 @@ def anchors(b: np.ndarray, length: int, segment: int = 1 << 23) -> pd.DataFrame:
 
 
 def has_earlier_match(prefix: np.ndarray, position: np.ndarray) -> np.ndarray:
-    """Whether each suffix shares its prefix with one at an earlier position.
-
-    Suffixes are put in order of (the hash of) their prefix, and each looks for the nearest smaller position
-    before and after it within the run of equal prefixes.
-    """
+    """Whether each string, given by the hash ``prefix``, equals one at a smaller position."""
     order = np.argsort(prefix, kind="stable")
     starts = group_starts(prefix[order])
     smallest = np.minimum.reduceat(position[order], starts) if len(starts) else position
