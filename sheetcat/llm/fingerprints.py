@@ -4,7 +4,8 @@ A document is a set of words weighted by how often they occur. For a word of wei
 variables drawn from the word's hash give a sample: t = floor(ln w / r + b), y = exp(r (t - b)) and
 a = c / (y exp r), with r and c from Gamma(2, 1) and b uniform. Every position of the signature keeps its
 smallest a. A word deals its weight out one by one over positions in an order of its own, so frequent words
-take part in more positions. Two documents agree at a position with the probability of their generalised
+take part in more positions. There w is 1 up to as many occurrences as there are positions, and the sample is
+then a plain min-hash; weights act within a position only above that. Two documents agree at a position with the probability of their generalised
 Jaccard similarity, sum of min weights / sum of max weights.
 
 Only DataFrame functions are used. Texts are shuffled once, into ranges of ids; all later grouping stays
