@@ -101,8 +101,8 @@ def build_tokenizer(model: bytes) -> Tokenizer:
 class Codec:
     """Encodes and decodes batches of texts.
 
-    Where words can be encoded one by one, each distinct word goes through the library once, both ways, and is
-    remembered; ``memory`` bounds how many are. Ids are arrays of int32.
+    Where words can be encoded one by one, each distinct word is encoded once and remembered; ``memory`` bounds
+    how many are. Decoding always reads the ids of whole texts. Ids are arrays of int32.
     """
 
     def __init__(self, model: bytes, memory: int = 1_000_000):
@@ -111,20 +111,32 @@ class Codec:
         if self.by_word:
             self.single = build_tokenizer(model)
             self.single.normalizer = normalizers.Sequence([])
-            self.single.decoder = decoders.Sequence([decoders.Replace(MARK, " "), decoders.ByteFallback(), decoders.Fuse()])
             rules = read_message(read_message(model)[3][0])
             #: Without a character map and white space rules, only the marker is to be set.
             self.plain = not (rules[2] and rules[2][0]) and rules[4] == [0] and rules[5] != [0]
             self.prefix = self.whole.normalizer.normalize_str("a") == MARK + "a"
+            self.bytes_of = {i: bytes([int(p[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", p) else p.replace(MARK, " ").encode()
+                             for p, i in self.whole.get_vocab().items()}
         self.known: dict[str, bytes] = {}
-        self.changed: dict[str, str] = {}
         self.memory = memory
 
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [ids for ids, _ in self.both_ways(texts)]
-
     def decode(self, ids: list[np.ndarray]) -> list[str]:
-        return self.whole.decode_batch([list(map(int, i)) for i in ids], skip_special_tokens=False)
+        return [self.decode_one(i.tolist()) for i in ids]
+
+    def decode_one(self, ids: list[int]) -> str:
+        """Joins the bytes of the pieces; the library reads ids that are unknown or no valid UTF-8."""
+        if self.by_word:
+            try:
+                text = b"".join(map(self.bytes_of.__getitem__, ids)).decode()
+                return text[1:] if self.prefix and text[:1] == " " else text
+            except (KeyError, UnicodeDecodeError):
+                pass
+        return self.whole.decode(ids, skip_special_tokens=False)
+
+    def round_trip(self, texts: list[str]) -> tuple[list[np.ndarray], list[bool]]:
+        """The ids of each text, and whether these very ids decode to the text."""
+        ids = self.encode(texts)
+        return ids, [a == b for a, b in zip(texts, self.decode(ids))]
 
     def normalize(self, text: str) -> str:
         if self.plain:
@@ -132,45 +144,28 @@ class Codec:
         return self.whole.normalizer.normalize_str(text)
 
     def learn(self, words: list[str], chunk: int = 2000) -> None:
-        """Encode and decode new words, many in one call.
+        """Encode new words, many in one call.
 
         A word without a leading marker can only open a text, and one that ends in a marker can only close it, so
-        these go alone. Words of a chunk that decodes to something else are decoded one by one.
+        these go alone.
         """
         inner = [w for w in words if w[0] == MARK and w[-1] != MARK]
         chunks = [inner[i:i + chunk] for i in range(0, len(inner), chunk)]
         chunks += [[w] for w in words if w[0] != MARK or w[-1] == MARK]
         found = self.single.encode_batch(["".join(c) for c in chunks], add_special_tokens=False)
-        backs = self.single.decode_batch([e.ids for e in found], skip_special_tokens=False)
-        for c, e, back in zip(chunks, found, backs):
+        for c, e in zip(chunks, found):
             raw, word = np.array(e.ids, np.int32).tobytes(), np.array(e.word_ids)
             ends = [*(4 * np.flatnonzero(word[1:] != word[:-1]) + 4).tolist(), len(raw)]
-            parts = [raw[i:j] for i, j in zip([0, *ends], ends)]
-            self.known.update(zip(c, parts))
-            if back != "".join(c).replace(MARK, " "):
-                alone = self.single.decode_batch([np.frombuffer(p, np.int32).tolist() for p in parts], skip_special_tokens=False)
-                self.changed.update((w, t) for w, t in zip(c, alone) if t != w.replace(MARK, " "))
-
-    def both_ways(self, texts: list[str]) -> list[tuple[np.ndarray, str]]:
-        """For each text its ids and what they decode to."""
+            self.known.update(zip(c, [raw[i:j] for i, j in zip([0, *ends], ends)]))
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
         if not self.by_word:
-            ids = [e.ids for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
-            back = self.whole.decode_batch(ids, skip_special_tokens=False)
-            return [(np.array(i, np.int32), b) for i, b in zip(ids, back)]
+            return [np.array(e.ids, np.int32) for e in self.whole.encode_batch_fast(texts, add_special_tokens=False)]
         words = [re.findall(WORD, self.normalize(t)) if t else [] for t in texts]
         if len(self.known) > self.memory:
             self.known.clear()
-            self.changed.clear()
         self.learn(list(set().union(*words) - self.known.keys()))
-        out = []
-        for each in words:
-            if self.changed and not self.changed.keys().isdisjoint(each):
-                back = "".join([self.changed.get(w) or w.replace(MARK, " ") for w in each])
-            else:
-                back = "".join(each).replace(MARK, " ")
-            ids = np.frombuffer(b"".join([self.known[w] for w in each]), np.int32)
-            out.append((ids, back[1:] if self.prefix else back))
-        return out
+        return [np.frombuffer(b"".join([self.known[w] for w in each]), np.int32) for each in words]
 
 
 def model_bytes(spark: SparkSession, path: str) -> bytes:
@@ -204,9 +199,9 @@ def encode_texts(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_
             sizes = frame["text"].str.len().cumsum().to_numpy()
             for _, part in frame.groupby(sizes // batch_chars):
                 texts = part["text"].tolist()
-                ids, back = zip(*codec.both_ways(texts))
+                ids, exact = codec.round_trip(texts)
                 yield part.drop(columns="text").assign(
                     token_ids=ids, n_tokens=[len(i) for i in ids],
-                    exact=[a == b for a, b in zip(texts, back)])
+                    exact=exact)
 
     return rows.mapInPandas(encode, schema)

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from sheetcat.llm.fingerprints import compare_with_edit
@@ -192,3 +193,19 @@ def test_encoding_round_trip_and_parity(spark, rows):
     assert [i.tolist() for i in ids] == own.encode(texts)
     assert codec.decode(ids) == texts
     assert {r["n_tokens"] for r in found if r["doc_id"] in (200, 201)} == {0}
+
+
+def test_wrong_ids_are_not_exact():
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("TOKENIZER_DIR is not set")
+    with open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as file:
+        codec = Codec(file.read())
+    texts = ["one house", "two trees"]
+    assert codec.round_trip(texts)[1] == [True, True]
+    house, trees = (next(w for w in codec.known if w.endswith(end)) for end in ("house", "trees"))
+    codec.known[house] = codec.known[trees]
+    assert codec.round_trip(texts)[1] == [False, True]
+    rng = random.Random(3)
+    ids = [[rng.randrange(rng.choice([300, 32_000])) for _ in range(rng.randrange(12))] for _ in range(3000)]
+    assert codec.decode([np.array(i, np.int32) for i in ids]) == codec.whole.decode_batch(ids, skip_special_tokens=False)
