@@ -11,6 +11,7 @@ from sheetcat.llm.fingerprints import compare_with_edit
 from sheetcat.llm.language import fit_languages, identify_languages
 from sheetcat.llm.lines import remove_lines, widespread_lines
 from sheetcat.llm.mixture import plan_mixture
+from sheetcat.llm.packing import pack_documents, read_rules
 from sheetcat.llm.pages import extract_text
 from sheetcat.llm.pieces import encode_texts
 from sheetcat.llm.repeats import remove_repeats
@@ -96,3 +97,10 @@ def repeat_removal(spark: SparkSession, sf_dir: str) -> DataFrame:
 def vector_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many near copies every embedding has, and the group that it belongs to."""
     return near_vectors(read_table(spark, sf_dir, "embeddings"))
+
+
+def packed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every piece of every document lies when the table is packed into sequences of 4096 tokens."""
+    rules = read_rules(spark, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = pack_documents(read_table(spark, sf_dir, "documents"), rules, end_id=2)
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
