@@ -10,7 +10,7 @@ Each document then finds its place in the plan by its rank among the documents o
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -84,61 +84,74 @@ def plan_packs(counts: Mapping[int, int], size: int) -> Plan:
 class WordEncoder:
     """Token ids of texts by a tokenizer whose words end at white space.
 
-    Each distinct word of a text is encoded once and remembered; ``memory`` bounds how many are. Ids are held in two bytes
-    where the vocabulary allows it.
+    Each distinct word is encoded once and remembered. Once ``memory`` words are held, only those that are used again stay.
+    Ids are bytes, two for each where the vocabulary allows it, else four.
     """
 
-    def __init__(self, rules: str, memory: int = 1_000_000):
+    def __init__(self, rules: str, memory: int = 700_000):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(rules)
+        self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         if self.encode_each(["a \t\nb"]) != [b"".join(self.encode_each(["a", "b"]))]:
             raise ValueError("the tokenizer joins words across white space")
         self.tails = dict(zip(TAILS, self.encode_each(list(TAILS))))
+        upper, lower = self.encode_each(["QUÉ", "qué"])
+        self.ignores_case = upper == lower
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.memory = memory
 
-    @property
-    def dtype(self) -> np.dtype:
-        return np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
     def encode_each(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch(words, add_special_tokens=False)]
+        return [np.array(e.ids, self.dtype).tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+
+    def recall(self, words: Iterable[str]) -> list[str]:
+        """Those of ``words`` that are not known; words last used long ago are taken over."""
+        new = []
+        for w in words:
+            if w not in self.known:
+                if w in self.older:
+                    self.known[w] = self.older[w]
+                else:
+                    new.append(w)
+        return new
+
+    def plain_form(self, word: str) -> str:
+        """``word`` in lower case if the tokenizer ignores case and this is the same for each letter alone."""
+        lower = word.lower() if self.ignores_case and "Σ" not in word else word
+        return lower if len(lower) == len(word) else word
 
     def learn(self, words: list[str], chunk: int = 1000) -> None:
         """Encode new words. Those of letters alone go many in one text, which is faster; a mark at the end of a word is
         looked up apart if the letter before it is Latin and no accent comes off in lower case."""
         ends = {w: w[:-1] for w in words if w[-1:] in self.tails and w[-2:-1] < "\u0300" and w[-2:-1].lower().isalpha()}
-        new = [w for w in dict.fromkeys(ends.get(w, w) for w in words) if w not in self.known]
-        plain = [w for w in new if w.isalpha()]
-        alone = [w for w in new if not w.isalpha()]
+        stems = {w: self.plain_form(w) for w in self.recall(dict.fromkeys(ends.get(w, w) for w in words))}
+        new = self.recall(dict.fromkeys(stems.values()))
+        plain, alone = [w for w in new if w.isalpha()], [w for w in new if not w.isalpha()]
         chunks = [plain[i:i + chunk] for i in range(0, len(plain), chunk)]
         for part, found in zip(chunks, self.tokenizer.encode_batch([" ".join(c) for c in chunks], add_special_tokens=False)):
-            ids, word = np.array(found.ids, self.dtype), np.array(found.word_ids)
-            cuts = np.flatnonzero(word[1:] != word[:-1]) + 1
+            raw, word = np.array(found.ids, self.dtype).tobytes(), np.array(found.word_ids)
+            cuts = ((np.flatnonzero(word[1:] != word[:-1]) + 1) * self.dtype.itemsize).tolist()
             if len(cuts) + 1 == len(part):
-                self.known.update(zip(part, [i.tobytes() for i in np.split(ids, cuts)]))
+                self.known.update(zip(part, [raw[i:j] for i, j in zip([0, *cuts], [*cuts, len(raw)])]))
             else:
                 alone += part
         self.known.update(zip(alone, self.encode_each(alone)))
+        self.known.update((w, self.known[form]) for w, form in stems.items())
         self.known.update((w, self.known[stem] + self.tails[w[-1]]) for w, stem in ends.items())
 
-    def encode(self, texts: pa.Array) -> list[np.ndarray]:
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of every text."""
         words = pc.ascii_split_whitespace(texts)
         coded = words.flatten().dictionary_encode()
-        distinct, place = coded.dictionary.to_pylist(), coded.indices.to_numpy()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > self.memory:
-            self.known.clear()
-        self.learn([w for w in distinct if w not in self.known])
+            self.known, self.older = {}, self.known
+        self.learn(self.recall(distinct))
         found = [self.known[w] for w in distinct]
-        ids = np.frombuffer(b"".join(found), self.dtype)
-        sizes = np.fromiter(map(len, found), np.int64, len(found)) // self.dtype.itemsize
-        starts, lengths = (np.cumsum(sizes) - sizes)[place], sizes[place]
-        ends = np.concatenate([[0], np.cumsum(lengths)])
-        ids = ids[np.arange(ends[-1]) + np.repeat(starts - ends[:-1], lengths)]
-        bounds = ends[words.offsets.to_numpy() - words.offsets[0].as_py()]
-        return [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+        ids = list(map(found.__getitem__, coded.indices.to_numpy().tolist()))
+        bounds = (words.offsets.to_numpy() - words.offsets[0].as_py()).tolist()
+        return [b"".join(ids[a:b]) for a, b in zip(bounds, bounds[1:])]
 
 
 def text_batches(batch: pa.RecordBatch, column: str, chars: int) -> Iterator[pa.RecordBatch]:
@@ -172,10 +185,11 @@ def tokenize(docs: DataFrame, rules: str, end_id: int, size: int, id_col: str =
             for some in text_batches(batch, "text", chars):
                 out = []
                 for ids in encoder.encode(pc.fill_null(some["text"], "")):
-                    tail = (len(ids) + 1) % size
-                    out.append((part, len(ids) + 1, tail, ranks[tail], windows, ids.tobytes() + end))
+                    tokens = len(ids) // encoder.dtype.itemsize + 1
+                    tail = tokens % size
+                    out.append((part, tokens, tail, ranks[tail], windows, ids + end))
                     ranks[tail] += 1
-                    windows += (len(ids) + 1) // size
+                    windows += tokens // size
                 kinds = (pa.int32(), pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
                 yield pa.RecordBatch.from_arrays([some["doc_id"], *(pa.array(c, k) for c, k in zip(zip(*out), kinds))],
                                                  ["doc_id", "part", "tokens", "tail", "rank", "windows", "ids"])
