@@ -141,9 +141,10 @@ def near_in_cell(words: np.ndarray, longer: np.ndarray, equal: np.ndarray, leaf_
 
 
 def upper_trees(words: DataFrame, cell_words: int, sample: int) -> dict[int, list[tuple]]:
-    """For each length the nodes of a tree whose leaves hold about ``cell_words`` words, fitted on at most ``sample`` words."""
+    """For each length the nodes of a tree whose leaves hold about ``cell_words`` words, fitted on about ``sample`` words."""
     total = words.count()
-    seen = pd.Series([r["word"] for r in words.select("word").orderBy(F.xxhash64("word"), "word").limit(sample).collect()], dtype=object)
+    some = words.where(F.pmod(F.xxhash64("word"), F.lit(-(-total // sample) or 1)) == 0)
+    seen = pd.Series([r["word"] for r in some.select("word").limit(2 * sample).collect()], dtype=object)
     leaf = max(2, cell_words * len(seen) // max(total, 1))
     return {int(n): letter_tree(letter_counts(letters(part.to_numpy(), n)), leaf)[0]
             for n, part in seen.groupby(seen.str.len()) if n}
@@ -153,7 +154,7 @@ def near_pairs(words: DataFrame, cell_words: int = 20_000, sample: int = 100_000
     """(word, near, near_n): every pair of distinct words that differ by exactly one inserted, deleted or replaced letter, in
     both directions. ``words`` has a row (word, n) for each word.
 
-    ``sample`` bounds the words that decide where cells are cut. Every word is searched for in every cell that it can reach.
+    About ``sample`` words decide where cells are cut. Every word is searched for in every cell that it can reach.
     """
     trees = words.sparkSession.sparkContext.broadcast(upper_trees(words, cell_words, sample))
 
