@@ -208,17 +208,17 @@ def propagate_sentinel_findings(profiles: DataFrame, findings: DataFrame) -> Dat
 
 
 # Marker texts that mean "no sales" in a numeric column.
-NO_SALES_MARKERS = ("нет продаж", "-", "н/д", "нет данных", "n/a")
+NO_SALES_MARKERS = ("нет продаж", "нет продажів", "no sales", "-", "н/д", "нет данных", "n/a")
 
 
 def classify_findings(sentinel_cols: DataFrame, header_values: DataFrame,
                       no_sales: Sequence[str] = NO_SALES_MARKERS) -> DataFrame:
     """Rule-based hypothesis for each mixed column with sentinels, when no model is available:
-    a no-sales marker is 'no_sales_status'; a sentinel equal to a header name or a category value
+    a no-sales marker is 'no_sales_status', also where another column lists it; a sentinel equal to a header name or a value
     of the same sheet (a label that leaked into numbers) is 'filter_artifact'; the rest 'unknown'.
 
     ``sentinel_cols``: workbook, sheet, field, sentinels. ``header_values``: workbook, sheet, value
-    (header names and categorical values of the sheet, lower-cased)."""
+    (header names and values of other columns, lower-cased)."""
     ex = sentinel_cols.select("workbook", "sheet", "field", F.explode("sentinels").alias("s"))
     ex = ex.withColumn("__s", F.lower(utrim("s")))
     leaked = (ex.join(header_values.select("workbook", "sheet", F.col("value").alias("__s")),
@@ -228,7 +228,7 @@ def classify_findings(sentinel_cols: DataFrame, header_values: DataFrame,
     per = (ex.groupBy("workbook", "sheet", "field")
            .agg(F.bool_or(F.array_contains(markers, F.col("__s"))).alias("__nosale"),
                 F.collect_set("s").alias("evidence")))
-    hyp = (F.when(F.col("__leak"), "filter_artifact").when(F.col("__nosale"), "no_sales_status")
+    hyp = (F.when(F.col("__nosale"), "no_sales_status").when(F.col("__leak"), "filter_artifact")
            .otherwise("unknown"))
     conf = F.when(F.col("__leak"), 0.9).when(F.col("__nosale"), 0.9).otherwise(0.3)
     return (per.join(leaked, ["workbook", "sheet", "field"], "left")

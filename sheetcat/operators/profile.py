@@ -5,6 +5,10 @@ All profiles of all columns of all sheets come from a few aggregations keyed on
 col_idx), never a job per column. Distinct values are counted before any set is collected, so a
 free-text column never builds an unbounded array; first-n lists use a row-number limit that Spark
 plans as a partial group limit before the shuffle.
+
+A job that needs several profiles reads the data regions once into a ``value_index``. It can be stored, and grows by
+``merge_value_indexes`` when sheets arrive. ``counted_values`` and ``first_cells`` turn it back into rows that every profile takes
+in place of the cells.
 """
 
 from __future__ import annotations
@@ -23,6 +27,59 @@ COLUMN = SHEET + ["col_idx"]
 DEFAULT_SENTINEL_ALIASES = {"-": "нет продаж"}
 
 
+# Data rows that one entry of a value index covers: a bit for each in a long.
+INDEX_ROWS = 32
+VALUE = ["kind", "text", "num"]
+
+
+def value_index(sliced: DataFrame) -> DataFrame:
+    """Where every value of every column stands: one row per column, value and ``block`` of 32 data rows, with a bit in ``rows``
+    for each row that holds the value."""
+    bit = F.expr(f"shiftleft(1L, cast(data_row % {INDEX_ROWS} as int))")
+    return (sliced.where(F.col("kind").isNotNull())
+            .groupBy(*COLUMN, *VALUE, F.floor(F.col("data_row") / INDEX_ROWS).alias("block")).agg(F.bit_or(bit).alias("rows")))
+
+
+def merge_value_indexes(*indexes: DataFrame) -> DataFrame:
+    """One index for the sheets, or parts of sheets, of several. Cells that are in more than one count once."""
+    out = indexes[0]
+    for more in indexes[1:]:
+        out = out.unionByName(more)
+    return out.groupBy(*COLUMN, *VALUE, "block").agg(F.bit_or("rows").alias("rows"))
+
+
+def _first_row() -> Column:
+    lowest = F.col("rows").bitwiseAND(-F.col("rows"))
+    return (F.col("block") * INDEX_ROWS + F.round(F.log2(lowest))).cast("long")
+
+
+def counted_values(source: DataFrame) -> DataFrame:
+    """Each distinct value of a column once, with the number ``n`` of cells that hold it and the first ``data_row``, from a
+    value index or from the cells of data regions."""
+    if "rows" in source.columns:
+        n, first = F.sum(F.bit_count("rows")), F.min(_first_row())
+    else:
+        source, n, first = source.where(F.col("kind").isNotNull()), F.count("*"), F.min("data_row")
+    return source.groupBy(*COLUMN, *VALUE).agg(n.alias("n"), first.alias("data_row"))
+
+
+def first_cells(index: DataFrame, n: int = 5) -> DataFrame:
+    """At least the first ``n`` filled cells of each column, at most ``n`` blocks of rows.
+
+    An entry that holds one of these cells has fewer than ``n`` entries before it, as each of them starts with an earlier cell.
+    """
+    w = Window.partitionBy(*COLUMN).orderBy(_first_row())
+    bits = F.filter(F.sequence(F.lit(0), F.lit(INDEX_ROWS - 1)), lambda i: F.getbit("rows", i) == 1)
+    return (index.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n)
+            .select(*COLUMN, *VALUE, "block", F.explode(bits).alias("bit"))
+            .select(*COLUMN, (F.col("block") * INDEX_ROWS + F.col("bit")).cast("long").alias("data_row"), *VALUE))
+
+
+def _cells(df: DataFrame) -> Column:
+    """The number of cells that the rows of ``df`` stand for: counted values have it in ``n``."""
+    return F.sum("n") if "n" in df.columns else F.count("*")
+
+
 def _value_key(kind: Column) -> Column:
     """Identity of a cell value: numbers (and booleans) by value, everything else by exact text.
     A number never equals a text."""
@@ -54,7 +111,7 @@ def column_stats(sliced: DataFrame, shapes: DataFrame, navigation: DataFrame | N
     sheet shape and data offset instead of another pass over the cells."""
     key = _value_key(F.col("kind"))
     per_value = (sliced.where(F.col("kind").isNotNull())
-                 .groupBy(*COLUMN, key.alias("k")).agg(F.count("*").alias("__c")))
+                 .groupBy(*COLUMN, key.alias("k")).agg(_cells(sliced).alias("__c")))
     per_col = (per_value.groupBy(*COLUMN)
                .agg(F.sum("__c").alias("__nn"),
                     F.count_if(F.col("k.v").isNotNull() | F.col("k.t").isNotNull()).alias("unique_count")))
@@ -75,7 +132,7 @@ def infer_column_types(sliced: DataFrame, shapes: DataFrame, mixed_ratio: float
     """Dominant reader type per column by plurality (ties: the type seen first), and whether other
     types exceed ``mixed_ratio`` of the non-null cells. A column with no value is 'empty'."""
     t = typed_cells(sliced).where(F.col("cell_type") != "empty")
-    per_type = t.groupBy(*COLUMN, "cell_type").agg(F.count("*").alias("cnt"), F.min("data_row").alias("first"))
+    per_type = t.groupBy(*COLUMN, "cell_type").agg(_cells(sliced).alias("cnt"), F.min("data_row").alias("first"))
     dom = (per_type.groupBy(*COLUMN)
            .agg(F.max_by(F.struct("cell_type", "cnt"), F.struct(F.col("cnt"), (-F.col("first")))).alias("d"),
                 F.sum("cnt").alias("non_null")))
@@ -139,8 +196,15 @@ def categorical_domains(sliced: DataFrame, shapes: DataFrame, max_distinct: int
 
 
 def shown_value(kind: Column) -> Column:
-    """A cell value as text: text cells untrimmed, numbers in shortest round-trip form."""
-    return F.when(kind == "number", F.col("num").cast("string")).otherwise(F.col("text"))
+    """A cell value as text: text cells untrimmed, numbers in shortest round-trip decimal form, never with an exponent."""
+    short = F.col("num").cast("string")
+    digits = F.regexp_replace(F.regexp_extract(short, r"^-?([0-9.]+)E", 1), r"\.0$|\.", "")
+    point = F.regexp_extract(short, r"E(-?[0-9]+)$", 1).try_cast("int") + 1
+    plain = F.concat(F.when(F.col("num") < 0, "-").otherwise(""),
+                     F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+                     .when(point >= F.length(digits), F.concat(F.rpad(digits, point, "0"), F.lit(".0")))
+                     .otherwise(F.concat(F.left(digits, point), F.lit("."), F.substring(digits, point + 1, F.length(digits)))))
+    return F.when(kind == "number", F.when(short.contains("E"), plain).otherwise(short)).otherwise(F.col("text"))
 
 
 def sample_values(sliced: DataFrame, shapes: DataFrame, n: int = 5) -> DataFrame:

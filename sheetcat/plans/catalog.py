@@ -8,6 +8,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetcat.functions.text import utrim
 from sheetcat.operators import catalog as cat
 from sheetcat.operators import contracts as ct
 from sheetcat.operators import findings as fd
@@ -24,33 +25,43 @@ CURATED_KEY_SETS = (("категория", "линия модели"), ("кат
 
 
 class Extraction:
-    """Navigation, sliced cells and profiles of a grid, each stored once for the whole job and only
-    when a job first needs it: key discovery needs names, null rates and types, not the full
-    profiles with sentinels, categories and samples."""
+    """Navigation, value index and profiles of a grid, each stored once for the whole job and only when a job first needs it.
+
+    The whole grid is read twice, for the shapes of its sheets and for the value index, and twice only its first rows, for
+    navigation and for names."""
 
     def __init__(self, grid: Grid):
         self.grid = grid
+        grid.shapes = materialize(grid.shapes, "shapes")
         self.navigation = materialize(grid.navigation(), "navigation")
 
     @cached_property
     def sliced(self) -> DataFrame:
-        """The data regions, stored for jobs that read them many times (profiles, values, tables)."""
+        """The data regions, stored for jobs that need whole rows (tables, total rows, keys of several columns)."""
         return materialize(self.grid.sliced(self.navigation), "sliced")
 
+    @cached_property
+    def index(self) -> DataFrame:
+        """Where every value of every column stands."""
+        return materialize(pr.value_index(self.grid.sliced(self.navigation)), "value_index")
+
+    @cached_property
+    def values(self) -> DataFrame:
+        """Every distinct value of every column with its count and first row. They come from the index if the job has stored
+        it, else straight from the cells."""
+        stored = self.__dict__.get("index")
+        return materialize(pr.counted_values(self.grid.sliced(self.navigation) if stored is None else stored), "values")
+
     @cached_property
     def profiles(self) -> DataFrame:
-        return materialize(self.grid.profiles(self.sliced, self.navigation), "profiles")
+        return materialize(self.grid.profiles(self.index, self.values, self.navigation), "profiles")
 
     @cached_property
     def _columns(self) -> DataFrame:
-        """Names, null rates and types per column. Read twice here, so the data regions are sliced on
-        the fly rather than stored, unless a stored copy already exists."""
+        """Names, null rates and types per column."""
         g = self.grid
-        region = self.__dict__.get("sliced")
-        if region is None:
-            region = g.sliced(self.navigation)
-        return materialize(rel.column_table(g.names(self.navigation), pr.column_stats(region, g.shapes, self.navigation),
-                                            pr.infer_column_types(region, g.shapes), g.shapes), "columns")
+        return materialize(rel.column_table(g.names(self.navigation), pr.column_stats(self.values, g.shapes, self.navigation),
+                                            pr.infer_column_types(self.values, g.shapes), g.shapes), "columns")
 
     def columns(self) -> DataFrame:
         return self._columns.select("workbook", "sheet", "col_idx", "field", "base_name", "sheet_idx", "null_rate",
@@ -74,7 +85,7 @@ def find_join_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def value_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     ex = _extraction(spark, tables_dir)
-    return rel.value_overlap(ex.candidates(), ex.columns(), ex.sliced)
+    return rel.value_overlap(ex.candidates(), ex.columns(), ex.values)
 
 
 def build_relationships(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,13 +167,13 @@ def _sentinel_columns(ex: Extraction) -> DataFrame:
 
 
 def classify_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rule-based sentinel labels from the grid alone."""
+    """Rule-based sentinel labels from the grid alone. A marker is compared with all values of the other columns of its sheet."""
     ex = _extraction(spark, tables_dir, with_hints=False)
     p = ex.profiles
-    header_values = (p.select("workbook", "sheet", F.lower(F.trim("base_name")).alias("value"))
-                     .unionByName(p.where(~F.col("mixed")).select("workbook", "sheet", F.explode("categorical_values").alias("v"))
-                                  .select("workbook", "sheet", F.lower(F.trim("v")).alias("value")))
-                     .distinct())
+    texts = ex.values.where("kind != 'number' and text is not null").join(
+        p.where(~F.col("mixed")).select("workbook", "sheet", "col_idx"), ["workbook", "sheet", "col_idx"], "left_semi")
+    header_values = (p.select("workbook", "sheet", F.lower(utrim("base_name")).alias("value"))
+                     .unionByName(texts.select("workbook", "sheet", F.lower(utrim("text")).alias("value"))).distinct())
     return fd.classify_findings(_sentinel_columns(ex), header_values)
 
 

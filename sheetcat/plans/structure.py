@@ -39,14 +39,14 @@ class Grid:
             merges, hints = merges.limit(0), hints.limit(0)
         return cls(cells, merges, hints, st.sheet_shapes(cells))
 
-    def profiles(self, sliced: DataFrame, navigation: DataFrame) -> DataFrame:
-        """Every column profile of every sheet, in one table."""
+    def profiles(self, index: DataFrame, values: DataFrame, navigation: DataFrame) -> DataFrame:
+        """Every column profile of every sheet, in one table, from the stored value index and its counted values."""
         from sheetcat.operators.catalog import profile_table
 
-        types = pr.infer_column_types(sliced, self.shapes)
-        return profile_table(self.names(navigation), self.shapes, pr.column_stats(sliced, self.shapes), types,
-                             pr.detect_sentinels(sliced, types), pr.categorical_domains(sliced, self.shapes),
-                             pr.sample_values(sliced, self.shapes))
+        types = pr.infer_column_types(values, self.shapes)
+        return profile_table(self.names(navigation), self.shapes, pr.column_stats(values, self.shapes, navigation), types,
+                             pr.detect_sentinels(values, types), pr.categorical_domains(values, self.shapes),
+                             pr.sample_values(pr.first_cells(index), self.shapes))
 
     def navigation(self) -> DataFrame:
         """Navigation per sheet. The header window (first rows of every sheet) is stored once, so
@@ -62,7 +62,10 @@ class Grid:
         return st.map_period_blocks(self.hints, navigation, self.shapes)
 
     def names(self, navigation: DataFrame) -> DataFrame:
-        return st.name_columns(self.cells, navigation, self.periods(navigation), self.shapes)
+        """Field names, read from the header rows. No row below the last header of all sheets is scanned."""
+        last = navigation.agg(F.max("header_row")).first()[0]
+        early = self.cells.where(F.col("row_idx") <= F.lit(last if last is not None else -1))
+        return st.name_columns(early, navigation, self.periods(navigation), self.shapes)
 
 
 def parse_numeric_cells(spark: SparkSession, tables_dir: str) -> DataFrame:

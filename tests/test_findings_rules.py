@@ -134,9 +134,10 @@ def test_rule_labels_for_sentinel_columns(spark):
     cols = spark.createDataFrame([
         ("wb", "S", "sales", ["нет продаж", " - "]),
         ("wb", "S", "revenue", ["Итого", "нет продаж"]),
+        ("wb", "S", "share", ["Итого"]),
         ("wb", "S", "margin", ["??"]),
     ], "workbook string, sheet string, field string, sentinels array<string>")
-    header_values = spark.createDataFrame([("wb", "S", "итого"), ("wb", "T", "??")],
+    header_values = spark.createDataFrame([("wb", "S", "итого"), ("wb", "S", "нет продаж"), ("wb", "T", "??")],
                                           "workbook string, sheet string, value string")
     got = {r["field"]: r["hypothesis"] for r in fd.classify_findings(cols, header_values).collect()}
-    assert got == {"sales": "no_sales_status", "revenue": "filter_artifact", "margin": "unknown"}
+    assert got == {"sales": "no_sales_status", "revenue": "no_sales_status", "share": "filter_artifact", "margin": "unknown"}
