@@ -12,6 +12,7 @@ from sheetcat.functions.text import utrim
 from sheetcat.operators import catalog as cat
 from sheetcat.operators import contracts as ct
 from sheetcat.operators import findings as fd
+from sheetcat.operators import keys
 from sheetcat.operators import profile as pr
 from sheetcat.operators import relations as rel
 from sheetcat.operators import review as rv
@@ -118,15 +119,11 @@ def materialize_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_related(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Join the two sheets of the best catalogued edge on their key fields. Of the edges whose sheets share keys,
-    curated ones go first, then those whose key is nearly unique on one side and found on both."""
+    """The two sheets whose rows share most keys, joined. The keys are found in the data: they tell the rows of one sheet apart, and
+    the other sheet repeats them. Without such a pair of sheets there are no rows."""
     ex = _extraction(spark, tables_dir)
-    scored = rel.edge_key_overlap(ex.relationships(), ex.columns(), ex.sliced)
-    edge = (scored.join(ex.relationships().select("workbook", "source_table", "target_table", "join_keys", "origin"),
-                        ["workbook", "source_table", "target_table", "join_keys"])
-            .orderBy((F.col("shared") > 0).desc(), "origin", F.col("fit").desc(), F.col("shared").desc(),
-                     "workbook", "source_table", "target_table")
-            .first())
+    edge = (keys.discover_keys(ex.sliced, ex.columns())
+            .orderBy(F.desc("shared"), "workbook", "key_sheet", "other_sheet", "join_keys").first())
     if edge is None:
         return spark.createDataFrame([], "workbook string")
     cols = ex.columns()
@@ -134,14 +131,15 @@ def join_related(spark: SparkSession, tables_dir: str) -> DataFrame:
     numeric = _numeric(ex)
 
     def side(sheet: str):
+        # The leftmost column of a name is its key.
         key_fields = {r["name"]: r["field"] for r in
                       cols.where((F.col("workbook") == edge["workbook"]) & (F.col("sheet") == sheet)
-                                 & F.col("name").isin(*edge["join_keys"])).orderBy("col_idx").collect()}
+                                 & F.col("name").isin(*edge["join_keys"])).orderBy(F.desc("col_idx")).collect()}
         table = rel.materialize_table(ex.sliced, names, numeric, edge["workbook"], sheet)
         return table, [key_fields[k] for k in edge["join_keys"]]
 
-    left, lk = side(edge["source_table"])
-    right, rk = side(edge["target_table"])
+    left, lk = side(edge["other_sheet"])
+    right, rk = side(edge["key_sheet"])
     return rel.join_related(left, right, lk, rk)
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetcat.operators import keys
 from sheetcat.operators import portfolio as pf
 from sheetcat.operators import profile as pr
 from sheetcat.operators import relations as rel
@@ -126,25 +127,52 @@ def workbook_portfolio(spark: SparkSession, tables_dir: str, out_dir: str | None
     return spark.read.parquet(out)
 
 
-def profile_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Column profiles of every sheet of every uploaded file, with the sheets that share a key column.
-
-    Profiles and unreadable files (with a reason) are written side by side."""
-    out = out_dir or new_output_dir(spark, "profile_uploads")
+def _uploaded(spark: SparkSession, tables_dir: str, quarantine: str | None = None) -> tuple[Grid, DataFrame, DataFrame]:
+    """The grid of all sheets of all uploaded files, their navigation and their data regions. Unreadable files are
+    written to ``quarantine``, if given."""
     decoded = wb.decode_blobs(load(spark, tables_dir, "workbook_packs").withColumnRenamed("pack_id", "blob_id"))
-    wb.quarantine_of(decoded).withColumnRenamed("blob_id", "pack_id").write.parquet(f"{out}/quarantine")
+    if quarantine:
+        wb.quarantine_of(decoded).withColumnRenamed("blob_id", "pack_id").write.parquet(quarantine)
     cells = materialize(wb.as_grid(decoded), "uploaded_grid")
     merges = wb.merges_of(decoded).withColumn("workbook", F.col("blob_id").cast("string"))
     g = Grid(cells, merges, spark.createDataFrame([], st.HINT_SCHEMA), materialize(st.sheet_shapes(cells), "shapes"))
     nav = materialize(g.navigation(), "navigation")
-    sliced = materialize(g.sliced(nav), "sliced")
+    return g, nav, materialize(g.sliced(nav), "sliced")
+
+
+def _uploaded_columns(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The data regions of all uploaded sheets, and one row per column with its name."""
+    g, nav, sliced = _uploaded(spark, tables_dir)
+    columns = g.names(nav).join(g.shapes.select("workbook", "sheet", "sheet_idx"), ["workbook", "sheet"])
+    return sliced, materialize(columns.withColumn("name", rel.normalized_name(F.col("field"))), "columns")
+
+
+def discover_join_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keys by which sheets of an uploaded file can be joined, single or of several columns."""
+    found = keys.discover_keys(*_uploaded_columns(spark, tables_dir))
+    return found.select(F.col("workbook").cast("long").alias("pack_id"), *found.columns[1:])
+
+
+def compare_sheets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures that two sheets of an uploaded file state differently for the same item."""
+    sliced, columns = _uploaded_columns(spark, tables_dir)
+    found = keys.differing_figures(sliced, columns, materialize(keys.discover_keys(sliced, columns), "join_keys"))
+    return found.select(F.col("workbook").cast("long").alias("pack_id"), *found.columns[1:])
+
+
+def profile_uploads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Column profiles of every sheet of every uploaded file, with the sheets that share a key column.
+
+    Profiles and unreadable files (with a reason) are written side by side."""
+    out = out_dir or new_output_dir(spark, "profile_uploads")
+    g, nav, sliced = _uploaded(spark, tables_dir, f"{out}/quarantine")
     types = materialize(pr.infer_column_types(sliced, g.shapes), "types")
     stats = pr.column_stats(sliced, g.shapes, nav)
     columns = materialize(rel.column_table(g.names(nav), stats, types, g.shapes), "columns")
-    keys = rel.find_join_candidates(columns).select("workbook", "name", "sheets")
+    shared = rel.find_join_candidates(columns).select("workbook", "name", "sheets")
     key = ["workbook", "sheet", "col_idx"]
     (columns.join(types.select(*key, "mixed"), key).join(stats.select(*key, "unique_count"), key)
-     .join(pr.detect_sentinels(sliced, types), key).join(keys, ["workbook", "name"], "left")
+     .join(pr.detect_sentinels(sliced, types), key).join(shared, ["workbook", "name"], "left")
      .select(F.col("workbook").cast("long").alias("pack_id"), "sheet", "sheet_idx", "col_idx", "field", "dominant_type",
              "mixed", "null_rate", "unique_count", "sentinels",
              F.coalesce(F.array_remove("sheets", F.col("sheet")), F.array().cast("array<string>")).alias("join_sheets"))
