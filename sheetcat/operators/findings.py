@@ -86,14 +86,6 @@ def parse_model_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
     return findings, quarantine
 
 
-def _rule_matches(rule: dict) -> Column:
-    cond = F.col("finding_type") == F.lit(rule["finding_type"])
-    for c in ("sheet", "field", "hypothesis"):
-        if rule[c] is not None:
-            cond = cond & (F.col(c) == F.lit(rule[c]))
-    return F.coalesce(cond, F.lit(False))
-
-
 def question_text(queue: Column) -> Column:
     """The question a reviewer sees for a queued finding."""
     subject = F.concat_ws(" / ", F.col("sheet"), F.coalesce(F.col("field"), F.lit("(whole sheet)")))
@@ -103,7 +95,25 @@ def question_text(queue: Column) -> Column:
                   F.format_string("What does %s mean (%s)?", subject, F.col("finding_type"))))
 
 
-MAX_INLINE_RULES = 1000
+RULE_FIELDS = ("sheet", "field", "hypothesis")
+
+
+def _matching_rule(findings: DataFrame, overrides: DataFrame) -> DataFrame:
+    """``findings`` with ``rule``: the override rule with the lowest id that matches, or null.
+
+    Rules are grouped by the fields that they fill in, and each of these eight groups is one equi-join. Of rules that ask for the
+    same values only the first is joined, so findings are not multiplied."""
+    rule = F.struct("rule_id", "set_hypothesis", F.col("set_confidence").cast("double").alias("set_confidence"))
+    found = []
+    for n in range(2 ** len(RULE_FIELDS)):
+        filled = [c for i, c in enumerate(RULE_FIELDS) if n >> i & 1]
+        group = overrides
+        for c in RULE_FIELDS:
+            group = group.where(F.col(c).isNotNull() if c in filled else F.col(c).isNull())
+        found.append(f"__rule{n}")
+        keys = ["finding_type", *filled]
+        findings = findings.join(group.groupBy(*keys).agg(F.min_by(rule, "rule_id").alias(found[-1])), keys, "left")
+    return findings.withColumn("rule", F.array_min(F.array_compact(F.array(*found)))).drop(*found)
 
 
 def route_findings(findings: DataFrame, overrides: DataFrame, hi: float = RESOLVE_AT,
@@ -112,36 +122,9 @@ def route_findings(findings: DataFrame, overrides: DataFrame, hi: float = RESOLV
     rule's hypothesis and confidence; hypothesis 'unknown' escalates; confidence (null as 0) >= hi
     resolves; >= lo goes to confirm; the rest escalate.
 
-    Override rules are a fixed handful; they are gathered once and applied as one CASE expression,
-    so routing is a narrow projection with no join. A large rule table is joined instead."""
-    f = findings.distinct()
-    rules = overrides.orderBy("rule_id").limit(MAX_INLINE_RULES + 1).collect()
-    if len(rules) <= MAX_INLINE_RULES:
-        hyp = F.lit(None).cast("string")
-        conf = F.lit(None).cast("double")
-        for rule in reversed(rules):
-            m = _rule_matches(rule.asDict())
-            hyp = F.when(m, F.lit(rule["set_hypothesis"])).otherwise(hyp)
-            conf = F.when(m, F.lit(rule["set_confidence"]).cast("double")).otherwise(conf)
-        matched = F.lit(False)
-        for rule in rules:
-            matched = matched | _rule_matches(rule.asDict())
-        f = f.withColumn("__m", matched).withColumn("__set_h", hyp).withColumn("__set_c", conf)
-    else:
-        o = overrides.select(F.col("rule_id"), F.col("finding_type").alias("o_type"),
-                             F.col("sheet").alias("o_sheet"), F.col("field").alias("o_field"),
-                             F.col("hypothesis").alias("o_hyp"), "set_hypothesis", "set_confidence")
-        cond = ((F.col("finding_type") == F.col("o_type"))
-                & (F.col("o_sheet").isNull() | (F.col("o_sheet") == F.col("sheet")))
-                & (F.col("o_field").isNull() | (F.col("o_field") == F.col("field")))
-                & (F.col("o_hyp").isNull() | (F.col("o_hyp") == F.col("hypothesis"))))
-        best = (f.select("response_id", "seq", "finding_type", "sheet", "field", "hypothesis").join(o, cond)
-                .groupBy("response_id", "seq")
-                .agg(F.min_by(F.struct("set_hypothesis", "set_confidence"), "rule_id").alias("__rule")))
-        f = (f.join(best, ["response_id", "seq"], "left")
-             .withColumn("__m", F.col("__rule").isNotNull())
-             .withColumn("__set_h", F.col("__rule.set_hypothesis"))
-             .withColumn("__set_c", F.col("__rule.set_confidence")))
+    A rule matches findings of its type whose sheet, field and hypothesis equal those that it names."""
+    f = (_matching_rule(findings.distinct(), overrides).withColumn("__m", F.col("rule").isNotNull())
+         .withColumn("__set_h", F.col("rule.set_hypothesis")).withColumn("__set_c", F.col("rule.set_confidence")))
     c = F.coalesce(F.col("confidence"), F.lit(0.0))
     queue = (F.when(F.col("__m"), "resolved").when(F.col("hypothesis") == "unknown", "escalate")
              .when(c >= hi, "resolved").when(c >= lo, "confirm").otherwise("escalate"))
@@ -242,7 +225,7 @@ def collect_findings(sentinel_cols: DataFrame, empty_cols: DataFrame, candidates
                      max_sentinel_cols: int = 10, max_empty_cols: int = 5, max_fields: int = 20) -> DataFrame:
     """One list of the six finding types per workbook, with caps, ready to be labelled.
 
-    - mixed_sentinel: the first ``max_sentinel_cols`` sentinel columns (all sentinels, 5 categories);
+    - mixed_sentinel: the first ``max_sentinel_cols`` sentinel columns (all sentinels, 5 categories, the sample values);
     - empty_column_intent: the first ``max_empty_cols`` empty columns;
     - join_candidate: every candidate key; layout_interpretation: every horizontal sheet;
     - anomaly_row_intent: every total or median row;
@@ -252,9 +235,10 @@ def collect_findings(sentinel_cols: DataFrame, empty_cols: DataFrame, candidates
         w = Window.partitionBy("workbook").orderBy(*order)
         return df.withColumn("__rn", F.row_number().over(w)).where(F.col("__rn") <= n).drop("__rn")
 
+    none = F.array().cast("array<string>")
     s = first_n(sentinel_cols, max_sentinel_cols, ["sheet_idx", "col_idx"]).select(
         "workbook", F.lit("mixed_sentinel").alias("finding_type"), "sheet", "field",
-        F.concat("sentinels", F.slice(F.coalesce("categorical_values", F.array().cast("array<string>")), 1, 5))
+        F.array_distinct(F.concat("sentinels", F.slice(F.coalesce("categorical_values", none), 1, 5), F.coalesce("sample_values", none)))
         .alias("evidence"))
     e = first_n(empty_cols, max_empty_cols, ["sheet_idx", "col_idx"]).select(
         "workbook", F.lit("empty_column_intent").alias("finding_type"), "sheet", "field",

@@ -312,9 +312,12 @@ def portfolio_classification(facts: DataFrame, keep=None) -> DataFrame:
 
 
 def row_documents(classified: DataFrame) -> DataFrame:
-    """One search sentence per selling item-quarter, with a SHA-256 content hash for change detection."""
-    text = F.format_string("Category %s, model line %s, quarter %d: %s units, revenue %s",
-                           F.col("category"), F.col("model_line"), F.col("period_idx"),
+    """One search sentence per selling item-quarter, with a SHA-256 content hash for change detection.
+
+    ``classified`` also has the columns units, period_year and period_quarter of the facts. The sentence names year and quarter, so
+    it stays the same when an older quarter arrives later."""
+    text = F.format_string("Category %s, model line %s, quarter %d of %d: %s units, revenue %s",
+                           F.col("category"), F.col("model_line"), F.col("period_quarter"), F.col("period_year"),
                            F.coalesce(F.col("units").cast("string"), F.lit("n/a")),
                            F.col("revenue").cast("decimal(18,2)").cast("string"))
     return (classified.where(F.col("status").isNull())
@@ -345,3 +348,29 @@ def period_labels(sku: DataFrame) -> DataFrame:
     return (sku.select("period_label").distinct()
             .select("period_label", p.grain.alias("grain"), p.year.alias("year"),
                     p.number.alias("number"), p.period_start.alias("period_start")))
+
+
+def monthly_trends(sales: DataFrame) -> DataFrame:
+    """Units and revenue per category and month from dated sales, and per month for the whole company (category null).
+
+    ``sales`` has category, sold_on, units and revenue; rows without a date are left out. ``month_growth`` and ``year_growth`` compare
+    revenue with the calendar month before and with the same month a year earlier. They are null if either is absent, null or the
+    earlier one 0. ``company_growth`` is the company's month_growth."""
+    dated = sales.where(F.col("sold_on").isNotNull()).withColumn("month", F.trunc("sold_on", "month"))
+    # A category's months are few, so the company's rows come from them, and earlier months are joined, not looked up by window.
+    by_category = dated.groupBy("category", "month").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+    company = (by_category.groupBy("month").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
+               .select(F.lit(None).cast("string").alias("category"), "month", "units", "revenue"))
+    rows = by_category.unionByName(company)
+
+    def growth(months: int, name: str, out: DataFrame) -> DataFrame:
+        earlier = rows.select(F.col("category").alias("c"), F.add_months("month", months).alias("m"), F.col("revenue").alias("before"))
+        change = F.when(F.col("before") != 0, F.col("revenue") / F.col("before") - 1)
+        return (out.join(earlier, F.col("category").eqNullSafe(F.col("c")) & (F.col("month") == F.col("m")), "left")
+                .withColumn(name, change.cast("double")).drop("c", "m", "before"))
+
+    grown = growth(12, "year_growth", growth(1, "month_growth", rows))
+    whole = grown.where(F.col("category").isNull()).select("month", F.col("month_growth").alias("company_growth"))
+    return (grown.join(whole, "month", "left")
+            .select("category", "month", F.col("units").cast("double").alias("units"), F.col("revenue").cast("double").alias("revenue"),
+                    "month_growth", "year_growth", "company_growth"))

@@ -222,6 +222,18 @@ def run_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.run_summary(ex.navigation, ex.profiles, ex.grid.hints, fd.winning_findings(routed, winners), winners)
 
 
+def validate_extraction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Extract every sheet's structure, list what breaks the extraction contract, and write both side by side."""
+    out = out_dir or new_output_dir(spark, "validate_extraction")
+    ex = _extraction(spark, tables_dir)
+    found = {"navigation": ex.navigation, "types": pr.infer_column_types(ex.values, ex.grid.shapes),
+             "stats": pr.column_stats(ex.values, ex.grid.shapes, ex.navigation)}
+    for name, df in found.items():
+        df.write.parquet(os.path.join(out, name))
+    ct.validate_extraction(*[spark.read.parquet(os.path.join(out, n)) for n in found]).write.parquet(os.path.join(out, "violations"))
+    return spark.read.parquet(os.path.join(out, "violations"))
+
+
 def structure_extraction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The whole extraction job. Writes navigation, profiles, anomaly rows, join candidates and hint
     violations under one folder and returns a per-sheet summary."""

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sheetcat.functions.text import utrim
 from sheetcat.operators import portfolio as pf
 from sheetcat.session import materialize, new_output_dir
 from sheetcat.sources.tables import load
@@ -106,10 +107,19 @@ def portfolio_classification(spark: SparkSession, tables_dir: str, out_dir: str
 def row_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     facts = _facts(spark, tables_dir)
     classified = pf.portfolio_classification(facts, keep=materialize).join(
-        facts.select(*pf.ITEM_PERIOD, "units"), pf.ITEM_PERIOD)
+        facts.select(*pf.ITEM_PERIOD, "units", "period_year", "period_quarter"), pf.ITEM_PERIOD)
     return pf.row_documents(classified)
 
 
+def monthly_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly sales by the type of the part sold; parts without a type, or not listed, are 'unknown'."""
+    kind = F.lower(utrim("p_type"))
+    parts = load(spark, tables_dir, "part").select(F.col("p_partkey").alias("l_partkey"), F.when(kind != "", kind).alias("category"))
+    sales = load(spark, tables_dir, "lineitem").select(
+        "l_partkey", F.col("l_shipdate").cast("date").alias("sold_on"), F.col("l_quantity").alias("units"), F.col("l_extendedprice").alias("revenue"))
+    return pf.monthly_trends(sales.join(parts, "l_partkey", "left").withColumn("category", F.coalesce("category", F.lit("unknown"))))
+
+
 def refresh_changed(spark: SparkSession, tables_dir: str, cutoff: dt.datetime = DEFAULT_REFRESH_CUTOFF,
                     out_dir: str | None = None) -> DataFrame:
     """Compare the classification before and after rows loaded later than ``cutoff`` and return the

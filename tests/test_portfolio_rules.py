@@ -146,8 +146,9 @@ def test_row_documents_name_the_item_and_revenue(spark):
     sku = feed(spark, [("c", "ML-1", "w", "I кв 2025", 3.0, 1234.5, None),
                        ("c", "ML-2", "w", "I кв 2025", None, None, "нет продаж")])
     facts = pf.portfolio_facts(sku)
-    classified = pf.portfolio_classification(facts).join(facts.select(*pf.ITEM_PERIOD, "units"), pf.ITEM_PERIOD)
+    classified = pf.portfolio_classification(facts).join(
+        facts.select(*pf.ITEM_PERIOD, "units", "period_year", "period_quarter"), pf.ITEM_PERIOD)
     docs = pf.row_documents(classified).collect()
     assert len(docs) == 1
-    assert "ML-1" in docs[0]["text"] and "1234.50" in docs[0]["text"]
+    assert "ML-1" in docs[0]["text"] and "1234.50" in docs[0]["text"] and "quarter 1 of 2025" in docs[0]["text"]
     assert docs[0]["content_hash"] == hashlib.sha256(docs[0]["text"].encode()).hexdigest()
