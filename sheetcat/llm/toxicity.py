@@ -102,7 +102,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  terms_per_voter: int = 10) -> ToxicityModel:
     """Fit on about ``rows_per_class`` labelled whole texts of either class, those with the smallest id hash.
 
-    Copies that share their smallest word hash count once, so that a much copied text does not turn its
+    Of copies that share their smallest word hash the one with the smallest id counts, so that a much copied text does not turn its
     own words into signs of toxicity. Terms are taken if they occur in several toxic texts and in next to
     no clean one. Rows with a null id, text or label are left out. Without labelled texts of both
     classes the known insults alone decide.
@@ -114,18 +114,20 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         min(1.0, rows_per_class / sizes.get(0, 1)))
     known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-             .join(known, "id").select("text", "y"))
+             .join(known, "id").select("id", "text", "y"))
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = []
-            for text, y in zip(frame["text"], frame["y"]):
+            for id_, text, y in zip(frame["id"], frame["text"], frame["y"]):
                 terms = terms_of(text)
                 key = min((hash_of(t) for t in terms if len(t) > 6), default=hash_of(text))
-                rows.append((key, int(y), sorted(terms)))
-            yield pd.DataFrame(rows, columns=["key", "y", "terms"])
+                rows.append((id_, key, int(y), sorted(terms)))
+            yield pd.DataFrame(rows, columns=["id", "key", "y", "terms"])
 
-    found = texts.mapInPandas(gather, "key long, y int, terms array<string>").dropDuplicates(["key", "y"]).persist()
+    kind = texts.schema["id"].dataType.simpleString()
+    found = (texts.mapInPandas(gather, f"id {kind}, key long, y int, terms array<string>")
+             .groupBy("key", "y").agg(F.min_by("terms", "id").alias("terms")).persist())
     totals = {r["y"]: r["count"] for r in found.groupBy("y").count().collect()}
     toxic, clean = totals.get(1, 0), totals.get(0, 0)
     owner: dict[str, int] = {t: i % voters for i, t in enumerate(SEED_TERMS)}
