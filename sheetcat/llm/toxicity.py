@@ -113,8 +113,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     share = F.when(F.col("y") == 1, min(1.0, rows_per_class / sizes.get(1, 1))).otherwise(
         min(1.0, rows_per_class / sizes.get(0, 1)))
     known = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share * 1_000_000)
+    # These are about twice rows_per_class ids, so the texts stay where they are.
     texts = (docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-             .join(known, "id").select("id", "text", "y"))
+             .join(F.broadcast(known), "id").select("id", "text", "y"))
 
     def gather(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
