@@ -356,12 +356,14 @@ def monthly_trends(sales: DataFrame) -> DataFrame:
     ``sales`` has category, sold_on, units and revenue; rows without a date are left out. ``month_growth`` and ``year_growth`` compare
     revenue with the calendar month before and with the same month a year earlier. They are null if either is absent, null or the
     earlier one 0. ``company_growth`` is the company's month_growth."""
-    dated = sales.where(F.col("sold_on").isNotNull()).withColumn("month", F.trunc("sold_on", "month"))
+    # Decimal sums are the same in every order of the rows.
+    exact = {c: F.col(c).cast("decimal(24,6)") for c in ("units", "revenue")}
+    dated = sales.where(F.col("sold_on").isNotNull()).withColumn("month", F.trunc("sold_on", "month")).withColumns(exact)
     # A category's months are few, so the company's rows come from them, and earlier months are joined, not looked up by window.
     by_category = dated.groupBy("category", "month").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
     company = (by_category.groupBy("month").agg(F.sum("units").alias("units"), F.sum("revenue").alias("revenue"))
                .select(F.lit(None).cast("string").alias("category"), "month", "units", "revenue"))
-    rows = by_category.unionByName(company)
+    rows = by_category.unionByName(company).withColumns({c: F.col(c).cast("double") for c in exact})
 
     def growth(months: int, name: str, out: DataFrame) -> DataFrame:
         earlier = rows.select(F.col("category").alias("c"), F.add_months("month", months).alias("m"), F.col("revenue").alias("before"))
@@ -372,5 +374,4 @@ def monthly_trends(sales: DataFrame) -> DataFrame:
     grown = growth(12, "year_growth", growth(1, "month_growth", rows))
     whole = grown.where(F.col("category").isNull()).select("month", F.col("month_growth").alias("company_growth"))
     return (grown.join(whole, "month", "left")
-            .select("category", "month", F.col("units").cast("double").alias("units"), F.col("revenue").cast("double").alias("revenue"),
-                    "month_growth", "year_growth", "company_growth"))
+            .select("category", "month", "units", "revenue", "month_growth", "year_growth", "company_growth"))

@@ -241,3 +241,24 @@ WHERE o.category IS NULL OR n.category IS NULL
 
 
 REFRESH_CHANGED_SQL = refresh_changed_sql(DEFAULT_REFRESH_CUTOFF)
+
+
+# Monthly units and revenue by type of part and for the company, with growth against the month and the year before.
+MONTHLY_TRENDS_SQL = """
+WITH sales AS (
+  SELECT CASE WHEN trim(p_type) <> '' THEN lower(trim(p_type)) ELSE 'unknown' END AS category,
+    date_trunc('month', l_shipdate)::date AS month, l_quantity::DECIMAL(24,6) AS units, l_extendedprice::DECIMAL(24,6) AS revenue
+  FROM lineitem LEFT JOIN part ON p_partkey = l_partkey WHERE l_shipdate IS NOT NULL
+),
+r AS (
+  SELECT category, month, sum(units)::DOUBLE AS units, sum(revenue)::DOUBLE AS revenue FROM sales GROUP BY ALL
+  UNION ALL SELECT NULL, month, sum(units)::DOUBLE, sum(revenue)::DOUBLE FROM sales GROUP BY month
+),
+g AS (
+  SELECT r.*, r.revenue / nullif(m.revenue, 0) - 1 AS month_growth, r.revenue / nullif(y.revenue, 0) - 1 AS year_growth
+  FROM r LEFT JOIN r m ON m.category IS NOT DISTINCT FROM r.category AND m.month = r.month - INTERVAL 1 MONTH
+         LEFT JOIN r y ON y.category IS NOT DISTINCT FROM r.category AND y.month = r.month - INTERVAL 1 YEAR
+)
+SELECT g.category, g.month, g.units, g.revenue, g.month_growth, g.year_growth, c.month_growth AS company_growth
+FROM g LEFT JOIN g c ON c.category IS NULL AND c.month = g.month
+"""
