@@ -46,6 +46,27 @@ def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+class WorkTables:
+    """Tables that one job writes for itself under the shared folder and deletes once its result no longer reads them."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._paths: list[str] = []
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Like ``materialize``, for a table that ``drop`` deletes."""
+        path = new_output_dir(self._spark, name)
+        df.write.mode("error").parquet(path)
+        self._paths.append(path)
+        return self._spark.read.parquet(path)
+
+    def drop(self) -> None:
+        """Delete the tables that ``write`` made."""
+        while self._paths:
+            path, fs = _hadoop_path(self._spark, self._paths.pop())
+            fs.delete(path, True)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Serialize the functions of ``module_name`` by value into Python tasks, so executors run them
     without having this package installed."""
