@@ -21,14 +21,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sheetcat.llm.rows import connected_components
-from sheetcat.session import materialize
+from sheetcat.session import WorkTables, materialize
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 CELL_BITS = 22
 _SLICES = 64
-HEAD = 96
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -134,67 +133,115 @@ def signatures(shingles: np.ndarray, frequent: np.ndarray, similarity: Fraction)
     return np.unique(np.concatenate(out))
 
 
-def _compare(similarity: Fraction, keep: str) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
-    """Keeps the pairs whose sets, or whose smallest hashes, are at least so similar."""
+def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """(id, shingles): the sorted 64-bit shingle hashes of the documents that ``ids`` lists."""
+
+    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"id": frame["doc_id"], "shingles": [shingle_set(t, words).tobytes() for t in frame["text"]]})
+
+    return docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInPandas(sets, "id long, shingles binary")
+
+
+def alike_pairs(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough."""
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             alike = []
             for a, b in zip(frame["of_a"], frame["of_b"]):
-                both = np.concatenate([np.frombuffer(a, np.uint32), np.frombuffer(b, np.uint32)])
+                both = np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)])
                 both.sort(kind="stable")
-                same = both[1:] == both[:-1]
-                if keep == "head" and len(both) >= 2 * HEAD:
-                    # The smallest hashes of the union are a fair sample of it.
-                    size = int(np.searchsorted(np.cumsum(np.r_[True, ~same]), HEAD, "right"))
-                    same = same[:size - 1]
-                    union, shared = HEAD, int(same.sum())
-                else:
-                    shared = int(same.sum())
-                    union = len(both) - shared
-                alike.append(shared * similarity.denominator >= similarity.numerator * union)
+                shared = int((both[1:] == both[:-1]).sum())
+                alike.append(shared * similarity.denominator >= similarity.numerator * (len(both) - shared))
             yield frame.loc[alike, ["a", "b"]]
 
-    return compare
+    return (pairs.join(sets.withColumnsRenamed({"id": "a", "shingles": "of_a"}), "a")
+            .join(sets.withColumnsRenamed({"id": "b", "shingles": "of_b"}), "b").mapInPandas(compare, "a long, b long"))
 
 
-def verify(docs: DataFrame, pairs: DataFrame, words: int, similarity: Fraction) -> DataFrame:
-    """The pairs (a, b) whose whole shingle sets are similar enough. Sets travel as 32-bit hashes.
+def least_overlap(n: int, differ: int, excess: int, least_excess: int, similarity: Fraction) -> int:
+    """How many elements of its difference from a common text a set shares with that of every set that it may link with.
 
-    The ``HEAD`` smallest hashes go first: pairs that look less similar by 0.3 than asked for are dropped; a
-    similar pair does so with a chance below 1e-10.
+    Let D(A) be the elements in which a set A differs from the common text, p/q the similarity, and the excess of A
+    (p + q)|D(A)| - (q - p)|A|. Then A and B link if and only if 2(p + q)|D(A) & D(B)| is at least the sum of their excesses.
     """
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    p, q = similarity.numerator, similarity.denominator
+    largest = n * q // p
+    # A partner's difference is not much smaller than this one, so its excess has a lower bound as well.
+    partner = (p + q) * differ - (q - p) * (n + 2 * largest)
+    if excess + least_excess > 0:
+        total = excess + max(least_excess, partner)
+    else:
+        total = excess + max(1 - least_excess, partner)
+    return max(1, -(-total // (2 * (p + q))))
+
+
+def refine(crowded: DataFrame, sets: DataFrame, similarity: Fraction, tables: WorkTables, sample: int = 16) -> tuple[DataFrame, DataFrame]:
+    """Links, and new index entries in place of ``crowded`` ones (entry, id, n, component).
+
+    The documents of a crowded entry have much text in common, so what they share says little. They are compared
+    with that common text instead: shingles that most of about ``sample`` members hold. Documents that hardly
+    differ from it link without being paired. Any others can only link if they differ from it in the same way, so
+    they are indexed by their differences. Whatever text is taken as common, no link is lost.
+    """
+    p, q = similarity.numerator, similarity.denominator
+    firsts = crowded.groupBy("entry").agg(F.min("id").alias("common"))
+    members = crowded.join(firsts, "entry").select("common", "id", "n", "component").distinct()
+    members = tables.write(members, "members")
+    counts = members.groupBy("common").agg(F.count("*").alias("members"))
+    drawn = members.join(counts, "common").where(F.pmod(F.xxhash64("id", "common"), "members") < sample).select("common", "id")
 
-    def sets(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def majority(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        found, times = np.unique(np.concatenate([np.frombuffer(s, np.uint64) for s in frame["shingles"]]), return_counts=True)
+        return pd.DataFrame({"common": [key[0]], "text": [found[2 * times > len(frame)].tobytes()]})
+
+    texts = drawn.join(sets, "id").groupBy("common").applyInPandas(majority, "common long, text binary")
+
+    def differences(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = [np.setxor1d(np.frombuffer(s, np.uint64), np.frombuffer(t or b"", np.uint64), assume_unique=True)
+                     for s, t in zip(frame["shingles"], frame["text"])]
+            excess = [(p + q) * len(d) - (q - p) * n for d, n in zip(found, frame["n"])]
+            yield frame[["common", "id", "n", "component"]].assign(excess=excess, differ=[d.tobytes() for d in found])
+
+    differing = tables.write(members.join(texts, "common", "left").join(sets, "id").mapInPandas(
+        differences, "common long, id long, n int, component long, excess long, differ binary"), "differences")
+    closest = differing.groupBy("common").agg(F.min(F.struct("excess", "id")).alias("closest"))
+    placed = differing.join(closest, "common")
+    links = placed.where("excess + closest.excess <= 0 and id != closest.id").select(F.col("closest.id").alias("a"), F.col("id").alias("b"))
+
+    def index(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [(shingle_set(t, words) >> np.uint64(32)).astype(np.uint32) for t in frame["text"]]
-            yield pd.DataFrame({"id": frame["doc_id"], "head": [f[:HEAD].tobytes() for f in found],
-                                "whole": [f.tobytes() for f in found]})
+            found = []
+            for common, n, excess, least, raw in zip(frame["common"], frame["n"], frame["excess"], frame["least"], frame["differ"]):
+                d = np.frombuffer(raw, np.uint64)
+                d = d[:max(0, len(d) - least_overlap(n, len(d), excess, least, similarity) + 1)]
+                found.append(_mix(d * np.uint64(_BASE) + np.uint64(common & (1 << 64) - 1)))
+            times = [len(f) for f in found]
+            yield pd.DataFrame({"entry": np.concatenate(found).view(np.int64),
+                                **{c: np.repeat(frame[c].to_numpy(), times) for c in ("id", "n", "component")}})
 
-    known = (docs.join(involved, "doc_id", "left_semi").mapInPandas(sets, "id long, head binary, whole binary"))
-    known = materialize(known, "shingle_sets")
-    for part, least in (("head", similarity - Fraction(3, 10)), ("whole", similarity)):
-        one = known.select("id", part).dropDuplicates(["id"])
-        pairs = (pairs.join(one.withColumnsRenamed({"id": "a", part: "of_a"}), "a")
-                 .join(one.withColumnsRenamed({"id": "b", part: "of_b"}), "b")
-                 .mapInPandas(_compare(least, part), "a long, b long"))
-        pairs = materialize(pairs, "alike_pairs")
-    return pairs
+    entries = placed.select("common", "id", "n", "component", "excess", F.col("closest.excess").alias("least"), "differ").mapInPandas(
+        index, "entry long, id long, n int, component long")
+    return links, entries
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                   similarity: float = 0.8) -> DataFrame:
+                   similarity: float = 0.8, few: int = 8, rounds: int = 2) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles and component_id, the smallest id reachable by links.
 
     Two documents link when |A and B| / |A or B| >= ``similarity`` for their sets of ``words``-word shingles. Texts
-    without words, null texts and rows with a null id link with nothing. Of rows that repeat an id, one text is
-    compared.
+    without words, null texts and rows with a null id link with nothing. Of rows that repeat an id, at least
+    one text is compared.
 
-    Documents are first compared with the smallest document of every index entry they share. Only entries that
-    still hold several components are then compared in full, across components.
+    Texts with equal sets link at once, and one of them stands for all. Documents are then compared with the smallest
+    document of every index entry that they share. Entries that still hold several components are compared in full if
+    they hold at most ``few`` documents. Larger ones are first replaced, up to ``rounds`` times, by entries for what
+    their documents do not have in common, so groups of near copies are not compared all with all.
     """
     ratio = Fraction(similarity).limit_denominator(10_000)
+    tables = WorkTables(docs.sparkSession)
     rows = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     sizes, frequent = survey(rows, words)
     shared = docs.sparkSession.sparkContext.broadcast(np.packbits(frequent))
@@ -209,37 +256,49 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                 "id": np.repeat(frame["doc_id"].to_numpy(np.int64), times),
                                 "n": np.repeat(np.array(sizes_of, np.int32), times)})
 
-    entries = rows.where("doc_id is not null and text is not null").mapInPandas(index, "entry long, id long, n int")
-    together = Window.partitionBy("entry")
-
     def near(n: str, m: str) -> Column:
         """Whether sets of these sizes can be similar enough."""
         return F.least(n, m) * ratio.denominator >= F.greatest(n, m) * ratio.numerator
 
+    filled = sizes.where("n_shingles > 0 and doc_id is not null")
+    firsts = filled.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
+    copies = tables.write(filled.join(firsts, ["whole", "n_shingles"]).where("doc_id > a")
+                          .select("a", F.col("doc_id").alias("b")).distinct(), "equal_sets")
+
+    entries = rows.where("doc_id is not null and text is not null").mapInPandas(index, "entry long, id long, n int")
+    together = Window.partitionBy("entry")
     crowded = (entries.withColumn("first", F.min(F.struct("id", "n")).over(together))
                .withColumn("last", F.max("id").over(together)).where("first.id < last")
+               .join(copies.select(F.col("b").alias("id")), "id", "left_anti")
                .select("entry", "id", "n", F.col("first.id").alias("first"), F.col("first.n").alias("first_n")))
-    crowded = materialize(crowded, "shingle_index")
-    copies = (sizes.where("n_shingles > 0 and doc_id is not null")
-              .withColumn("first", F.min("doc_id").over(Window.partitionBy("whole", "n_shingles")))
-              .where("doc_id > first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")))
-    copies = materialize(copies, "equal_sets")
-    stars = materialize(crowded.where(near("n", "first_n") & (F.col("id") > F.col("first"))).select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
-                        .join(copies, ["a", "b"], "left_anti"), "shingle_pairs")
-    links = materialize(copies.unionByName(verify(rows, stars, words, ratio)), "shingle_links")
-    groups = connected_components(links)
-
-    # One document of several with equal sets stands for all in the second comparison.
-    placed = (crowded.select("entry", "id", "n").join(copies.select(F.col("b").alias("id")), "id", "left_anti")
-              .join(groups, "id", "left").select("entry", "id", "n", F.coalesce("component_id", "id").alias("component")))
-    mixed = (placed.withColumn("low", F.min("component").over(together)).withColumn("high", F.max("component").over(together))
-             .where("low < high").select("entry", "id", "n", "component"))
-    mixed = materialize(mixed, "mixed_entries")
-    left = mixed.withColumnsRenamed({"id": "a", "component": "of_a", "n": "n_a"})
-    right = mixed.withColumnsRenamed({"id": "b", "component": "of_b", "n": "n_b"})
-    across = (left.join(right, "entry").where("a < b and of_a != of_b").where(near("n_a", "n_b")).select("a", "b").distinct()
-              .join(stars, ["a", "b"], "left_anti"))
-    more = verify(rows, materialize(across, "shingle_pairs"), words, ratio)
-    groups = connected_components(links.unionByName(more)).withColumnRenamed("id", "doc_id")
+    crowded = tables.write(crowded, "shingle_index")
+    sets = tables.write(shingle_sets(rows, crowded.where("id != first").select(F.explode(F.array("id", "first")).alias("id")).distinct(),
+                                     words), "shingle_sets")
+    stars = crowded.where(near("n", "first_n") & (F.col("id") > F.col("first"))).select(F.col("first").alias("a"), F.col("id").alias("b"))
+    links = tables.write(copies.unionByName(alike_pairs(stars.distinct(), sets, ratio)), "shingle_links")
+
+    open_entries = crowded.select("entry", "id", "n")
+    pairs = None
+    for step in range(rounds + 1):
+        groups = connected_components(links)
+        placed = (open_entries.join(groups, "id", "left")
+                  .select("entry", "id", "n", F.coalesce("component_id", "id").alias("component")))
+        held = (placed.groupBy("entry").agg(F.count("*").alias("members"), F.min("component").alias("low"), F.max("component").alias("high"))
+                .where("low < high").select("entry", "members"))
+        mixed = tables.write(placed.join(held, "entry"), "mixed_entries")
+        crowd = mixed.where(F.col("members") > few)
+        last = step == rounds or crowd.isEmpty()
+        now = mixed if last else mixed.where(F.col("members") <= few)
+        left = now.select("entry", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"))
+        right = now.select("entry", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"))
+        across = left.join(right, "entry").where("a < b and of_a != of_b").where(near("n_a", "n_b")).select("a", "b").distinct()
+        pairs = across if pairs is None else pairs.unionByName(across)
+        if last:
+            break
+        more, open_entries = refine(crowd.drop("members"), sets, ratio, tables)
+        links = tables.write(links.unionByName(more), "shingle_links")
+        open_entries = open_entries.select("entry", "id", "n")
+    groups = connected_components(links.unionByName(alike_pairs(pairs.distinct(), sets, ratio))).withColumnRenamed("id", "doc_id")
+    tables.drop()
     return sizes.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
