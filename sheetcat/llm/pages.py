@@ -13,7 +13,6 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -23,9 +22,12 @@ from pyspark.sql import functions as F
 from sheetcat.llm.rows import whole_groups
 from sheetcat.session import materialize
 
-_TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|math|head|textarea|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<[!?][^>]*>|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S | re.I)
+_TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>")
+_LOOSE_TAG = re.compile(r"<(/?)([a-zA-Z][\w:-]*+)([^>]*+)>")
+#: Elements whose content is no text of the page. What follows those of the second line is plain characters up to their end tag.
+_SKIPPED = frozenset("math noscript select svg template".split())
+_RAW = frozenset("iframe script style textarea title".split())
+_ENDS = {name: re.compile(rf"</{name}\b[^>]*+>", re.I) for name in _SKIPPED | _RAW}
 _ATTRIBUTE = re.compile(r"([^\s\"'<>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 _UNSEEN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 #: Elements that end a block of text.
@@ -55,7 +57,6 @@ CONTENT_BLOCK, AWAY_BLOCK, OPEN_BLOCK = 1, 0, 2
 _WRAPPER = 3
 
 
-@lru_cache(100_000)
 def _named(name: str) -> int:
     """What one class, id, role or itemprop name says of its element's text."""
     name = name.lower()
@@ -70,8 +71,8 @@ def _named(name: str) -> int:
     return OPEN_BLOCK
 
 
-def _kind_inside(kind: int, name: str, attributes: str) -> int:
-    """The kind of the text in an element that opens where the text is of ``kind``."""
+def _kind_inside(kind: int, name: str, attributes: str, names: dict[str, int]) -> int:
+    """The kind of the text in an element that opens where the text is of ``kind``; ``names`` remembers what names say."""
     if kind == AWAY_BLOCK or name in ("html", "body"):
         return kind
     said, main = set(), name in CONTENT
@@ -81,7 +82,10 @@ def _kind_inside(kind: int, name: str, attributes: str) -> int:
                 key == "style" and _UNSEEN.search(value)):
             return AWAY_BLOCK
         if key in ("class", "id", "role", "itemprop"):
-            said.update(map(_named, value.split()))
+            for word in value.split():
+                if word not in names:
+                    names[word] = _named(word)
+                said.add(names[word])
             main = main or (key == "role" and value.strip().lower() == "main")
     if AWAY_BLOCK in said or name in AWAY or (name == "header" and kind != CONTENT_BLOCK):
         return AWAY_BLOCK
@@ -92,6 +96,48 @@ def _kind_inside(kind: int, name: str, attributes: str) -> int:
     return CONTENT_BLOCK if CONTENT_BLOCK in said else kind
 
 
+def tags(page: str) -> Iterator[tuple[int, int, str, str, str]]:
+    """(start, end, slash, name, attributes) of every tag. Comments, and elements without text of the page, have no name.
+
+    Each part of the page is read a bounded number of times, however badly the page is formed. An element that lacks its
+    end tag reaches to the end of the page if its content is plain characters; else only its start tag is left out.
+    """
+    pattern, unclosed, last = _TAG, set(), page.rfind(">")
+    at = page.find("<")
+    while 0 <= at < last:
+        if page.startswith("<!--", at):
+            end = page.find("-->", at + 4)
+            end = len(page) if end < 0 else end + 3
+            yield at, end, "", "", ""
+        elif page[at + 1] in "!?":
+            end = page.find(">", at) + 1
+            yield at, end, "", "", ""
+        elif page[at + 1] != "/" and not page[at + 1].isalpha():
+            end = at + 1
+        else:
+            found = pattern.match(page, at)
+            if not found and (found := _LOOSE_TAG.match(page, at)):
+                # Quotes do not pair up from here on.
+                pattern = _LOOSE_TAG
+            if not found:
+                at = page.find("<", at + 1)
+                continue
+            slash, name, attributes = found[1], found[2].lower(), found[3]
+            end = found.end()
+            if not slash and name in _ENDS:
+                if name not in unclosed and not (name in _SKIPPED and attributes.endswith("/")):
+                    close = _ENDS[name].search(page, end)
+                    if close:
+                        end = close.end()
+                    elif name in _RAW:
+                        end = len(page)
+                    else:
+                        unclosed.add(name)
+                name = ""
+            yield at, end, slash, name, attributes
+        at = page.find("<", end)
+
+
 def blocks(page: str | None) -> list[tuple[int, str]]:
     """(kind, text) of every non-empty block in page order, white space collapsed and references decoded."""
     out: list[tuple[int, str]] = []
@@ -105,19 +151,19 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
         if text:
             out.append((AWAY_BLOCK if kind == _WRAPPER else kind, text))
 
+    names: dict[str, int] = {}
     page = page or ""
-    for m in _TOKEN.finditer(page):
-        if m.start() > at:
-            held.append(page[at:m.start()])
-        at = m.end()
-        name = (m[3] or "").lower()
+    for start, end, slash, name, attributes in tags(page):
+        if start > at:
+            held.append(page[at:start])
+        at = end
         if name in BLOCKS:
             close()
         if not name or name in _VOID:
             continue
-        if name in ("p", "li") and not m[2] and stack and stack[-1][0] == name:
+        if name in ("p", "li") and not slash and stack and stack[-1][0] == name:
             kind = stack.pop()[1]
-        if m[2]:
+        if slash:
             for i in range(len(stack) - 1, -1, -1):
                 if stack[i][0] == name:
                     if stack[i][1] != kind:
@@ -126,7 +172,7 @@ def blocks(page: str | None) -> list[tuple[int, str]]:
                     del stack[i:]
                     break
             continue
-        new = _kind_inside(kind, name, m[4])
+        new = _kind_inside(kind, name, attributes, names)
         if new != kind:
             close()
         if name != "p" and name != "li":

@@ -2,7 +2,14 @@
 
 from __future__ import annotations
 
+import os
+import subprocess
+import sys
+import time
+
 import numpy as np
+import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from sheetcat.llm.pages import blocks, covered_by_repeats, extract_text
@@ -35,6 +42,34 @@ def test_layout_names_and_visible_text_do_not_drop_articles():
     assert text("<div class='right-sidebar'>Latest news</div><ul class='main-menu'><li>Home</ul>") == ""
 
 
+def test_badly_formed_pages_keep_their_text():
+    def text(page):
+        return " ".join(t for kind, t in blocks(page) if kind)
+
+    assert text("<html><head><title>T</title><meta charset=x><body><p>Story</p>") == "Story"
+    assert text("<head><title>T</title><style>p{}</style><article>Story</article>") == "Story"
+    assert text("<p>One<svg/> two</p><svg viewBox='0'><title>t</title></svg><p>three <svg> four") == "One two three four"
+    assert text("<p>One</p><SCRIPT>if (a < b) '</p>'</SCRIPT ><p>two</p><script>var x = '<p>three</p>'") == "One two"
+    assert text("<p title='a > b'>One</p><p>1 < 2 <!-- <p>no</p> --> and 3 > 2</p><a title='>open</a>") == "One 1 < 2 and 3 > 2 open"
+
+
+@pytest.mark.parametrize("part", ["<script ", "<svg>", '<a "x>" ', '<a "', "<", "</", "<!--", "<a '>", "<p"])
+def test_time_grows_with_the_page_only(part):
+    start = time.process_time()
+    blocks(part * 40_000 + ">")
+    assert time.process_time() - start < 5
+
+
+def test_page_reader_works_where_the_library_is_missing(tmp_path):
+    reader = tmp_path / "reader"
+    reader.write_bytes(cloudpickle.dumps(blocks))
+    code = ("import importlib.util, sys; from pyspark import cloudpickle; assert importlib.util.find_spec('sheetcat') is None; "
+            "print(cloudpickle.load(open(sys.argv[1], 'rb'))(\"<div class='menu'>x</div><p>Story\"))")
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code, str(reader)], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=60)
+    assert "Story" in done.stdout, done.stderr
+
+
 def test_repeats_across_pages_mark_open_blocks(spark):
     greeting, closing = "Welcome to this lovely place on the net", "Every word here belongs to its own writer"
     bodies = [" ".join(f"w{i}x{j}" for j in range(40)) for i in range(9)]
