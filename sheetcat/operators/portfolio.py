@@ -3,8 +3,8 @@
 The feed has one row per model line, channel and quarter as loaded from source workbooks. Every
 operator here is a DataFrame-to-DataFrame function. Per-quarter totals and medians are computed as
 aggregates and joined back (a quarter holds a large slice of all rows, so no window is partitioned by
-quarter alone); the ABC running sum is split by value range so a dominant category does not become
-one task.
+quarter alone); the ABC running sum is split into ranges of revenue and item, so a dominant category does not
+become one task.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sheetcat.functions.periods import normalize_label, parse_period, quarter_of
 from sheetcat.functions.scale import exact_median, ordinal_rank, running_sum_desc
 from sheetcat.functions.text import utrim
+from sheetcat.session import materialize
 
 ITEM = ["category", "model_line"]
 ITEM_PERIOD = ["category", "model_line", "period_idx"]
@@ -131,12 +132,14 @@ def period_growth(facts: DataFrame, shares: DataFrame | None = None) -> DataFram
         (F.col("share") - prev_share).alias("share_change"))
 
 
-def abc_classify(facts: DataFrame, a: float = 0.80, b: float = 0.95, splits: int = 32) -> DataFrame:
+def abc_classify(facts: DataFrame, a: float = 0.80, b: float = 0.95,
+                 keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """ABC class per (category, quarter) by cumulative revenue share, largest revenue first, ties by
-    model_line. The running sum includes the current item; cut-offs compare exact decimals."""
+    model_line. The running sum includes the current item; cut-offs compare exact decimals. ``keep`` stores the
+    rows once in their order."""
     rows = selling(facts).select(*ITEM_PERIOD, "revenue")
     cum = running_sum_desc(rows, ["category", "period_idx"], "revenue", "model_line",
-                           cum_col="__cum", total_col="__total", splits=splits)
+                           cum_col="__cum", total_col="__total", write=keep)
     a_pct = F.lit(int(round(a * 100)))
     b_pct = F.lit(int(round(b * 100)))
     cls = (F.when(F.col("__cum") * 100 <= F.col("__total") * a_pct, "A")
@@ -292,17 +295,17 @@ def exclude_sentinels(sku: DataFrame, sentinels: Sequence[str] = DEFAULT_SENTINE
     return sku.where(F.col("mark").isNull() | ~mark.isin(list(sentinels)))
 
 
-def portfolio_classification(facts: DataFrame, keep=None) -> DataFrame:
+def portfolio_classification(facts: DataFrame, keep: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """Every item-quarter of the facts with revenue, status, share, ABC and BCG classes (null where a
     rule leaves no value); a left join, so it has exactly as many rows as the facts.
 
-    ``keep`` may store the share table once (it feeds growth, medians and BCG)."""
+    ``keep`` may store the share table once (it feeds growth, medians and BCG), and the ordered rows of the ABC classes."""
     shares = revenue_share(facts)
     if keep is not None:
         shares = keep(shares)
     growth = period_growth(facts, shares)
     medians = median_share_threshold(shares)
-    abc = abc_classify(facts)
+    abc = abc_classify(facts, keep=keep or materialize)
     bcg = bcg_classify(shares, growth, medians)
     return (facts.select(*ITEM_PERIOD, "revenue", "status")
             .join(shares.select(*ITEM_PERIOD, "share"), ITEM_PERIOD, "left")

@@ -53,7 +53,7 @@ class WorkTables:
         self._spark = spark
         self._paths: list[str] = []
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
+    def write(self, df: DataFrame, name: str = "stage") -> DataFrame:
         """Like ``materialize``, for a table that ``drop`` deletes."""
         path = new_output_dir(self._spark, name)
         df.write.mode("error").parquet(path)

@@ -1,18 +1,17 @@
 """The classified portfolio table kept current while the raw feed arrives as a stream.
 
-Each micro-batch of raw feed rows is stored under its batch id (overwriting that batch's folder, so
-a batch replayed after a restart replaces itself instead of counting twice). The batch decides which
-quarters must be reclassified:
+Each micro-batch of raw feed rows is stored by quarter and batch id (a batch replayed after a restart
+replaces its own files instead of counting twice). The batch decides which quarters must be reclassified:
 
 - the quarters its rows fall in, since their totals, shares, medians and ABC classes change;
 - the quarter after each of them, whose growth and growth-share class look back at it;
 - when the batch brings a quarter not seen before, every quarter from that one on, because the
   0-based quarter index of all later quarters shifts.
 
-Only those quarters are recomputed from the stored feed (a quarter's classification needs that
-quarter and the one before it) and written with dynamic partition overwrite, so untouched quarters
-are never rewritten. After the whole feed has arrived the table equals the batch classification of
-the whole feed; late rows simply make their quarter and the next one affected again.
+Only those quarters, and the one before each, are read from the stored feed: the others are pruned by folder.
+They are written with dynamic partition overwrite, so untouched quarters are neither read nor rewritten.
+After the whole feed has arrived the table equals the batch classification of the whole feed; late rows
+simply make their quarter and the next one affected again.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from sheetcat.operators import portfolio as pf
-from sheetcat.session import path_exists
+from sheetcat.session import WorkTables, path_exists
 
 CLASSIFIED_COLUMNS = ["category", "model_line", "period_idx", "revenue", "status", "share",
                       "abc_class", "bcg_class", "bcg_code"]
@@ -45,35 +44,35 @@ class PortfolioRefresher:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        (batch.withColumn("batch_id", F.lit(batch_id))
+        # Quarters are bounded by the calendar, so they are few whatever the size of the feed.
+        labels = pf.quarter_labels(batch).drop("period_idx").cache()
+        touched = {(r["period_year"], r["period_quarter"]) for r in labels.collect()}
+        (batch.join(labels, "period_label").withColumnsRenamed({"period_year": "of_year", "period_quarter": "of_quarter"})
+         .withColumn("batch_id", F.lit(batch_id))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_id").parquet(self.feed_dir))
-        feed = spark.read.parquet(self.feed_dir).drop("batch_id")
-        # Quarter labels are bounded by the calendar and spelling variants, so this table stays small.
-        labels = pf.quarter_labels(feed).cache()
-        periods = labels.select("period_year", "period_quarter", "period_idx").distinct().collect()
-        idx_of = {(r["period_year"], r["period_quarter"]): r["period_idx"] for r in periods}
-        touched = {(r["period_year"], r["period_quarter"])
-                   for r in batch.select("period_label").distinct()
-                   .join(labels, "period_label").select("period_year", "period_quarter").collect()}
-        new = set(idx_of) - self._known_periods(spark)
-        affected = set()
-        for q in touched:
-            affected.update({idx_of[q], idx_of[q] + 1})
-        if new:
-            first_new = min(idx_of[q] for q in new)
-            affected.update(i for i in idx_of.values() if i >= first_new)
-        affected = {i for i in affected if i in idx_of.values()}
+         .partitionBy("of_year", "of_quarter", "batch_id").parquet(self.feed_dir))
         labels.unpersist()
-        if affected:
-            needed = sorted(affected | {i - 1 for i in affected if i > 0})
-            facts = pf.portfolio_facts(feed).where(F.col("period_idx").isin(needed))
-            classified = (pf.portfolio_classification(facts)
-                          .where(F.col("period_idx").isin(sorted(affected))).select(*CLASSIFIED_COLUMNS))
-            (classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("period_idx").parquet(self.table_dir))
-        spark.createDataFrame([(y, q) for (y, q) in idx_of], "period_year int, period_quarter int") \
-            .coalesce(1).write.mode("overwrite").parquet(self.periods_dir)
+        known = self._known_periods(spark)
+        quarters = sorted(known | touched)
+        idx_of = {q: i for i, q in enumerate(quarters)}
+        affected = {i for q in touched for i in (idx_of[q], idx_of[q] + 1) if i < len(quarters)}
+        if touched - known:
+            affected.update(range(min(idx_of[q] for q in touched - known), len(quarters)))
+        if not affected:
+            return
+        needed = sorted(affected | {i - 1 for i in affected if i > 0})
+        feed = (spark.read.parquet(self.feed_dir)
+                .where((F.col("of_year") * 4 + F.col("of_quarter")).isin([quarters[i][0] * 4 + quarters[i][1] for i in needed]))
+                .select(*batch.columns))
+        periods = spark.createDataFrame([(*q, i) for q, i in idx_of.items()], "period_year int, period_quarter int, period_idx int")
+        tables = WorkTables(spark)
+        facts = tables.write(pf.portfolio_facts(feed).drop("period_idx").join(periods, ["period_year", "period_quarter"]))
+        classified = (pf.portfolio_classification(facts, keep=tables.write)
+                      .where(F.col("period_idx").isin(sorted(affected))).select(*CLASSIFIED_COLUMNS))
+        (classified.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("period_idx").parquet(self.table_dir))
+        tables.drop()
+        periods.drop("period_idx").coalesce(1).write.mode("overwrite").parquet(self.periods_dir)
 
 
 def start_refresh(feed_stream: DataFrame, out_dir: str, available_now: bool = True) -> StreamingQuery:

@@ -4,11 +4,14 @@ untrimmed keys and labels, a skipped quarter)."""
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 from decimal import Decimal
 
 import pytest
 
+from sheetcat.functions.scale import exact_median, running_sum_desc
 from sheetcat.operators import portfolio as pf
+from sheetcat.session import materialize
 
 FEED = ("rec_id bigint, source string, category string, model_line string, channel string, period_label string, "
         "units double, revenue decimal(14,2), margin decimal(14,2), mark string, loaded_at timestamp")
@@ -101,6 +104,28 @@ def test_median_is_exact_for_even_counts(spark):
     assert med["median_share"] == pytest.approx(0.25)
 
 
+def test_running_sum_spreads_equal_values_over_parts(spark):
+    rows = [("g", f"m{i:04d}", 5) for i in range(400)] + [("h", "a", 7), ("h", "b", 9), ("h", "c", 7)]
+    parts = []
+
+    def keep(dealt):
+        parts.append(dealt.where("g = 'g'").select("__part").distinct().count())
+        return materialize(dealt)
+
+    found = running_sum_desc(spark.createDataFrame(rows, "g string, tie string, v long"), ["g"], "v", "tie", write=keep, partitions=8)
+    got = {(r["g"], r["tie"]): (r["cum"], r["total"]) for r in found.collect()}
+    assert parts[0] >= 4
+    assert got == ({("g", f"m{i:04d}"): (5 * (i + 1), 2000) for i in range(400)}
+                   | {("h", "b"): (9, 23), ("h", "a"): (16, 23), ("h", "c"): (23, 23)})
+
+
+@pytest.mark.parametrize("values", [[3.0] * 500 + [1.0] * 499, [1.0, 1.0, 2.0, 2.0], [4.0], [1.0, 2.0, 2.0, 9.0, 9.0], [1.0, 5.0, None]])
+def test_median_of_repeated_values(spark, values):
+    found = exact_median(spark.createDataFrame([("g", v) for v in values], "g string, v double"), ["g"], "v").first()
+    kept = [v for v in values if v is not None]
+    assert (found["n"], found["median"]) == (len(kept), statistics.median(kept))
+
+
 def test_exclude_sentinels_keeps_null_marks(spark):
     sku = feed(spark, [("c", "A", "w", "I кв 2025", 1.0, 1, None), ("c", "B", "w", "I кв 2025", 1.0, 1, " н/д "),
                        ("c", "C", "w", "I кв 2025", 1.0, 1, "other")])
