@@ -67,8 +67,17 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
     return (shingles & np.uint64((1 << CELL_BITS) - 1)).astype(np.int64)
 
 
+def parities(shingles: np.ndarray) -> np.ndarray:
+    """Four numbers of 64 bits: for each of 256 cells, whether it holds an odd number of shingles.
+
+    Every cell in which two sets disagree holds at least one shingle that only one of them has.
+    """
+    odd = np.bincount((shingles >> np.uint64(CELL_BITS)).astype(np.int64) & 255, minlength=256) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def survey(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
-    """(doc_id, n_shingles, whole) of every row, where equal sets have equal ``whole``; and the bitmap of frequent cells."""
+    """(doc_id, n_shingles, whole, parities) of every row, where equal sets have equal ``whole``; and the bitmap of frequent cells."""
 
     def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         counts = np.zeros(1 << CELL_BITS, np.uint8)
@@ -79,12 +88,13 @@ def survey(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                                 "whole": [int(_mix(np.bitwise_xor.reduce(_mix(s)) + s.sum(dtype=np.uint64)[None]
                                                    if len(s) else np.zeros(1, np.uint64)).view(np.int64)[0]) for s in sets],
+                                "parities": [parities(s) for s in sets],
                                 "slice": None, "cells": None})
         if counts.any():
-            yield pd.DataFrame({"doc_id": pd.array([None] * _SLICES, "Int64"), "n_shingles": None, "whole": None,
+            yield pd.DataFrame({"doc_id": pd.array([None] * _SLICES, "Int64"), "n_shingles": None, "whole": None, "parities": None,
                                 "slice": range(_SLICES), "cells": [c.tobytes() for c in np.split(counts, _SLICES)]})
 
-    both = materialize(docs.mapInPandas(read, "doc_id long, n_shingles long, whole long, slice int, cells binary"), "shingles")
+    both = materialize(docs.mapInPandas(read, "doc_id long, n_shingles long, whole long, parities array<long>, slice int, cells binary"), "shingles")
 
     def add(kind: type) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
         def total(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
@@ -100,7 +110,7 @@ def survey(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
     for row in parts.collect():
         cells = np.frombuffer(row["cells"], np.int64)
         bits[row["slice"]] = cells > cells.mean() + 4 * np.sqrt(cells.mean()) + 8
-    return both.where("slice is null").select("doc_id", "n_shingles", "whole"), bits.ravel()
+    return both.where("slice is null").select("doc_id", "n_shingles", "whole", "parities"), bits.ravel()
 
 
 def signatures(shingles: np.ndarray, frequent: np.ndarray, similarity: Fraction) -> np.ndarray:
@@ -143,6 +153,16 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     return docs.join(ids.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").mapInPandas(sets, "id long, shingles binary")
 
 
+def plausible_pairs(pairs: DataFrame, sizes: DataFrame, similarity: Fraction) -> DataFrame:
+    """The distinct pairs (a, b) without those whose parities show that their sets differ too much."""
+    p, q = similarity.numerator, similarity.denominator
+    known = sizes.select("doc_id", F.struct("n_shingles", "parities").alias("of"))
+    differ = sum((F.bit_count(F.col("of_a.parities")[i].bitwiseXOR(F.col("of_b.parities")[i])) for i in range(4)), F.lit(0))
+    return (pairs.distinct().join(known.withColumnsRenamed({"doc_id": "a", "of": "of_a"}), "a")
+            .join(known.withColumnsRenamed({"doc_id": "b", "of": "of_b"}), "b")
+            .where(differ * (p + q) <= (F.col("of_a.n_shingles") + F.col("of_b.n_shingles")) * (q - p)).select("a", "b"))
+
+
 def alike_pairs(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
 
@@ -228,7 +248,7 @@ def refine(crowded: DataFrame, sets: DataFrame, similarity: Fraction, tables: Wo
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
-                   similarity: float = 0.8, few: int = 8, rounds: int = 2) -> DataFrame:
+                   similarity: float = 0.8, few: int = 32, rounds: int = 2) -> DataFrame:
     """One row per row of ``docs``: doc_id, n_shingles and component_id, the smallest id reachable by links.
 
     Two documents link when |A and B| / |A or B| >= ``similarity`` for their sets of ``words``-word shingles. Texts
@@ -272,13 +292,20 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                .join(copies.select(F.col("b").alias("id")), "id", "left_anti")
                .select("entry", "id", "n", F.col("first.id").alias("first"), F.col("first.n").alias("first_n")))
     crowded = tables.write(crowded, "shingle_index")
-    sets = tables.write(shingle_sets(rows, crowded.where("id != first").select(F.explode(F.array("id", "first")).alias("id")).distinct(),
-                                     words), "shingle_sets")
     stars = crowded.where(near("n", "first_n") & (F.col("id") > F.col("first"))).select(F.col("first").alias("a"), F.col("id").alias("b"))
-    links = tables.write(copies.unionByName(alike_pairs(stars.distinct(), sets, ratio)), "shingle_links")
+
+    def sets_of(ids: DataFrame) -> DataFrame:
+        """The sets of some documents. Their ids are written first: Spark then knows how many there are and, if few, moves no texts."""
+        return tables.write(shingle_sets(rows, tables.write(ids.distinct(), "ids"), words), "shingle_sets")
+
+    def alike(pairs: DataFrame) -> DataFrame:
+        some = tables.write(plausible_pairs(pairs, sizes, ratio), "shingle_pairs")
+        return alike_pairs(some, sets_of(some.select(F.explode(F.array("a", "b")).alias("id"))), ratio)
+
+    links = tables.write(copies.unionByName(alike(stars)), "shingle_links")
 
     open_entries = crowded.select("entry", "id", "n")
-    pairs = None
+    pairs = sets = None
     for step in range(rounds + 1):
         groups = connected_components(links)
         placed = (open_entries.join(groups, "id", "left")
@@ -295,10 +322,11 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         pairs = across if pairs is None else pairs.unionByName(across)
         if last:
             break
+        sets = sets or sets_of(crowd.select("id"))
         more, open_entries = refine(crowd.drop("members"), sets, ratio, tables)
         links = tables.write(links.unionByName(more), "shingle_links")
         open_entries = open_entries.select("entry", "id", "n")
-    groups = connected_components(links.unionByName(alike_pairs(pairs.distinct(), sets, ratio))).withColumnRenamed("id", "doc_id")
+    groups = connected_components(links.unionByName(alike(pairs))).withColumnRenamed("id", "doc_id")
     tables.drop()
     return sizes.join(groups, "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
