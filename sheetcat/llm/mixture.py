@@ -82,7 +82,7 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, id_col: str = "doc_id", so
 
 
 def apply_mixture(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of the mix: each document as often as planned, a partial copy with its first words only.
+    """The rows of the mix: each document as often as planned, a partial copy cut after its last word taken.
 
     Rows of ``plan`` are matched by id; rows with a null id are not taken.
     """
@@ -91,7 +91,8 @@ def apply_mixture(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text
     joined = docs.join(copies, docs[id_col] == copies["doc_id"]).drop(copies["doc_id"])
     taken = (joined.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.col("__repeats") + 1)))
              .where("__copy <= __repeats or __part > 0"))
-    first = F.array_join(F.slice(F.regexp_extract_all(F.col(text_col), F.lit(WORD), F.lit(0)), 1,
-                                 F.greatest(F.col("__part"), F.lit(1)).cast("int")), " ")
+    # Every word comes with the white space before it, so lines and indents stay as they are.
+    first = F.array_join(F.slice(F.regexp_extract_all(F.col(text_col), F.lit(r"[\x20\x09-\x0D]*" + WORD), F.lit(0)), 1,
+                                 F.greatest(F.col("__part"), F.lit(1)).cast("int")), "")
     return (taken.withColumn(text_col, F.when(F.expr("__copy > __repeats"), first).otherwise(F.col(text_col)))
             .select(*docs.columns))

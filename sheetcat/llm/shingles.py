@@ -4,7 +4,8 @@ Shingles are ordered: rare ones first, then frequent ones, each by hash. Two sim
 their first elements in this order, so only a prefix of every set is indexed. Rare shingles are indexed
 singly. A document without enough rare shingles extends its prefix into the frequent ones, which are dealt
 into small classes and indexed as pairs within a class: to share none of them, two sets would have to differ
-in more elements than their similarity allows. Candidates are verified on their whole sets.
+in more elements than their similarity allows. Candidates whose sets differ too much by a bound that never
+errs are left out, and the others are verified on their whole sets.
 
 Frequency classes come from a count sketch over all documents: a bitmap of fixed size marks the hash cells
 that hold a frequent shingle. Any such bitmap gives the same links; it only steers how much is compared.

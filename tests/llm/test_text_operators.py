@@ -97,6 +97,13 @@ def test_mixture_meets_capped_targets(spark):
     assert plan_mixture(docs.limit(0), weights).count() == 0
 
 
+def test_partial_copies_keep_their_lines(spark):
+    docs = table(spark, [(1, " one\n\n  two\tthree four\n", "en", "s"), (2, "a b\nc", "en", "s"), (3, "left out", "en", "s")])
+    plan = spark.createDataFrame([(1, 0, 3), (2, 1, 2), (3, 0, 0)], "doc_id long, repeats int, part long")
+    assert sorted((r["doc_id"], r["text"]) for r in apply_mixture(docs, plan).collect()) == [
+        (1, " one\n\n  two\tthree"), (2, "a b"), (2, "a b\nc")]
+
+
 def test_lines_on_many_sites_go(spark):
     shared, local = "All rights belong to their owners", "seen on two sites only"
     rows = [(i, f"  {shared} \nbody of text number {i} which is long enough to stay here\n{local if i < 4 else i}", "en", f"s{i % 8}")
@@ -144,6 +151,26 @@ def test_similar_groups_equal_brute_force(spark, rows):
     assert found[206][1] == found[207][1] == 205
 
 
+@pytest.mark.parametrize("few, rounds", [(2, 1), (2, 3)])
+def test_crowded_groups_of_near_copies_equal_brute_force(spark, few, rounds):
+    rng = random.Random(8)
+    base = [f"w{i}" for i in range(90)]
+    rows = []
+    for i in range(70):
+        text = list(base) if i % 3 else base[:60] + [f"v{j}" for j in range(30)]
+        for _ in range(rng.randint(1, 4)):
+            text[rng.randrange(len(text))] = f"x{rng.randrange(6)}"
+        rows.append((i, " ".join(text + [f"own{i}x{j}" for j in range(rng.choice([0, 0, 3, 60]))]), "en", "s"))
+    sets = {i: {tuple(t.split()[j:j + 4]) for j in range(len(t.split()) - 3)} for i, t, *_ in rows}
+    first = {i: i for i in sets}
+    for _ in sets:
+        for a in sets:
+            first[a] = min(first[b] for b in sets if 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]))
+    assert 3 < len(set(first.values())) < len(first)
+    found = similar_groups(table(spark, rows), words=4, similarity=0.85, few=few, rounds=rounds).collect()
+    assert {r["doc_id"]: r["component_id"] for r in found} == first
+
+
 def test_repeated_bytes_equal_brute_force(spark, rows):
     found = {r["doc_id"]: r for r in remove_repeats(table(spark, rows)).collect() if r["doc_id"] is not None}
     seen = set()
