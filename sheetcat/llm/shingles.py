@@ -69,12 +69,20 @@ def _cells(shingles: np.ndarray) -> np.ndarray:
 
 
 def parities(shingles: np.ndarray) -> np.ndarray:
-    """Four numbers of 64 bits: for each of 256 cells, whether it holds an odd number of shingles.
+    """For each of at least as many cells as there are shingles, a bit: whether it holds an odd number of them.
 
-    Every cell in which two sets disagree holds at least one shingle that only one of them has.
+    The number of cells is a power of two, at least 256, so that the halves of a longer row can be laid over each other to
+    meet a shorter one. Every cell in which two sets disagree holds at least one shingle that only one of them has.
     """
-    odd = np.bincount((shingles >> np.uint64(CELL_BITS)).astype(np.int64) & 255, minlength=256) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+    cells = max(256, 1 << (len(shingles) - 1).bit_length())
+    odd = np.bincount((shingles >> np.uint64(CELL_BITS)).astype(np.int64) & (cells - 1), minlength=cells) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
+def least_difference(a: np.ndarray, b: np.ndarray) -> int:
+    """How many elements two sets with these parities have at least that are not in both."""
+    n = min(len(a), len(b))
+    return int(np.bitwise_count(np.bitwise_xor.reduce(a.reshape(-1, n)) ^ np.bitwise_xor.reduce(b.reshape(-1, n))).sum())
 
 
 def survey(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
@@ -89,13 +97,13 @@ def survey(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
             yield pd.DataFrame({"doc_id": frame["doc_id"].astype("Int64"), "n_shingles": [len(s) for s in sets],
                                 "whole": [int(_mix(np.bitwise_xor.reduce(_mix(s)) + s.sum(dtype=np.uint64)[None]
                                                    if len(s) else np.zeros(1, np.uint64)).view(np.int64)[0]) for s in sets],
-                                "parities": [parities(s) for s in sets],
+                                "parities": [parities(s).tobytes() for s in sets],
                                 "slice": None, "cells": None})
         if counts.any():
             yield pd.DataFrame({"doc_id": pd.array([None] * _SLICES, "Int64"), "n_shingles": None, "whole": None, "parities": None,
                                 "slice": range(_SLICES), "cells": [c.tobytes() for c in np.split(counts, _SLICES)]})
 
-    both = materialize(docs.mapInPandas(read, "doc_id long, n_shingles long, whole long, parities array<long>, slice int, cells binary"), "shingles")
+    both = materialize(docs.mapInPandas(read, "doc_id long, n_shingles long, whole long, parities binary, slice int, cells binary"), "shingles")
 
     def add(kind: type) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
         def total(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
@@ -157,11 +165,17 @@ def shingle_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 def plausible_pairs(pairs: DataFrame, sizes: DataFrame, similarity: Fraction) -> DataFrame:
     """The distinct pairs (a, b) without those whose parities show that their sets differ too much."""
     p, q = similarity.numerator, similarity.denominator
-    known = sizes.select("doc_id", F.struct("n_shingles", "parities").alias("of"))
-    differ = sum((F.bit_count(F.col("of_a.parities")[i].bitwiseXOR(F.col("of_b.parities")[i])) for i in range(4)), F.lit(0))
-    return (pairs.distinct().join(known.withColumnsRenamed({"doc_id": "a", "of": "of_a"}), "a")
-            .join(known.withColumnsRenamed({"doc_id": "b", "of": "of_b"}), "b")
-            .where(differ * (p + q) <= (F.col("of_a.n_shingles") + F.col("of_b.n_shingles")) * (q - p)).select("a", "b"))
+    known = sizes.select("doc_id", "n_shingles", "parities")
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            differ = np.array([least_difference(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64))
+                               for a, b in zip(frame["of_a"], frame["of_b"])], np.int64)
+            yield frame.loc[differ * (p + q) <= (frame["n_a"] + frame["n_b"]) * (q - p), ["a", "b"]]
+
+    return (pairs.distinct().join(known.withColumnsRenamed({"doc_id": "a", "n_shingles": "n_a", "parities": "of_a"}), "a")
+            .join(known.withColumnsRenamed({"doc_id": "b", "n_shingles": "n_b", "parities": "of_b"}), "b")
+            .mapInPandas(compare, "a long, b long"))
 
 
 def alike_pairs(pairs: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:

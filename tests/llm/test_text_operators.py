@@ -6,6 +6,7 @@ import os
 import random
 import re
 from collections import Counter
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from sheetcat.llm.lines import remove_lines, widespread_lines
 from sheetcat.llm.mixture import apply_mixture, plan_mixture
 from sheetcat.llm.pieces import Codec, encode_texts
 from sheetcat.llm.repeats import remove_repeats
-from sheetcat.llm.shingles import similar_groups
+from sheetcat.llm.shingles import parities, plausible_pairs, similar_groups
 from sheetcat.llm.toxicity import fit_toxicity, score_toxicity
 
 #: Extra columns carry names that operators use inside.
@@ -171,6 +172,24 @@ def test_crowded_groups_of_near_copies_equal_brute_force(spark, few, rounds):
     assert {r["doc_id"]: r["component_id"] for r in found} == first
 
 
+def test_long_texts_that_differ_are_not_compared_in_full(spark):
+    """Of sets with 1,000 to 5,000 shingles, only pairs near the threshold or above it remain."""
+    rng = np.random.default_rng(8)
+    sets, pairs, alike = [], [], set()
+    for n in (1000, 1020, 2040, 5000):
+        for part in (0.05, 0.07, 0.15, 0.3):
+            base = rng.integers(0, 1 << 63, n, np.uint64)
+            other = np.concatenate([base[int(part * n):], rng.integers(0, 1 << 63, int(part * n) + n // 50, np.uint64)])
+            pairs.append((len(sets), len(sets) + 1))
+            if 100 * len(np.intersect1d(base, other)) >= 85 * len(np.union1d(base, other)):
+                alike.add(pairs[-1])
+            sets += [base, other]
+    sizes = spark.createDataFrame([(i, len(x), bytearray(parities(x).tobytes())) for i, x in enumerate(sets)],
+                                  "doc_id long, n_shingles long, parities binary")
+    found = plausible_pairs(spark.createDataFrame(pairs * 2, "a long, b long"), sizes, Fraction(85, 100)).collect()
+    assert len(alike) == 8 and sorted(map(tuple, found)) == sorted(alike)
+
+
 def test_repeated_bytes_equal_brute_force(spark, rows):
     found = {r["doc_id"]: r for r in remove_repeats(table(spark, rows)).collect() if r["doc_id"] is not None}
     seen = set()
