@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 import pytest
 
@@ -85,3 +86,34 @@ def test_profiles_read_the_whole_grid_twice(spark, data_root, monkeypatch):
     monkeypatch.setattr(structure, "materialize", counted)
     assert catalog._extraction(spark, f"{data_root}/sf0.001").profiles.count() > 0
     assert (whole, early) == (["shapes", "value_index"], ["header_window", "profiles"])
+
+
+def moved_by(df):
+    """The columns by which each shuffle in the plan of ``df`` deals its rows."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [set(re.findall(r"(\w+)#", keys)) for keys in re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", plan)]
+
+
+def test_cells_move_once_for_all_profiles(spark, cells, scratch):
+    """However many sheets there are, cells meet their offsets where they are read, and values are told apart in one shuffle."""
+    spark.createDataFrame([(*c[:2], 0, *c[2:]) for c in cells], CELLS).write.parquet(f"{scratch}/cells")
+    spark.createDataFrame([("wb", "S", 0, 1), ("wb", "T", 0, 1)], "workbook string, sheet string, header_row long, data_start_row long").write.parquet(f"{scratch}/nav")
+    spark.createDataFrame([("wb", "S", 0, 150, 6), ("wb", "T", 1, 40, 6)],
+                          "workbook string, sheet string, sheet_idx int, n_rows long, n_cols int").write.parquet(f"{scratch}/shapes")
+    grid, nav, shapes = (spark.read.parquet(f"{scratch}/{n}") for n in ("cells", "nav", "shapes"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sliced = st.slice_data_region(grid, nav, shapes)
+        offsets = [{"workbook", "sheet"}] * 2
+        column = {"workbook", "sheet", "col_idx"}
+        assert moved_by(sliced) == offsets
+        assert sorted(moved_by(pr.value_index(sliced)), key=len) == [*offsets, column]
+        pr.value_index(sliced).write.parquet(f"{scratch}/index")
+        values = pr.counted_values(spark.read.parquet(f"{scratch}/index"))
+        assert all(keys <= column for keys in moved_by(pr.column_stats(values, shapes, nav)))
+        assert not any("kind" in keys or "col_idx" in keys and "data_row" in keys for keys in moved_by(st.drop_empty(sliced)))
+        assert sum("SortMergeJoin" in line and "data_row" in line
+                   for line in st.drop_empty(sliced)._jdf.queryExecution().executedPlan().toString().splitlines()) == 0
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
