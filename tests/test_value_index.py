@@ -117,3 +117,11 @@ def test_cells_move_once_for_all_profiles(spark, cells, scratch):
                    for line in st.drop_empty(sliced)._jdf.queryExecution().executedPlan().toString().splitlines()) == 0
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_larger_grids_are_indexed_by_more_tasks(spark, cells, monkeypatch):
+    sliced = spark.createDataFrame(cells, SLICED)
+    monkeypatch.setattr(pr, "CELLS_PER_TASK", 50)
+    index = pr.value_index(sliced, len(cells))
+    assert index.rdd.getNumPartitions() == len(cells) // 50 + 1
+    assert sorted(map(str, index.collect())) == sorted(map(str, pr.value_index(sliced).collect()))
