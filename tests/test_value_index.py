@@ -125,3 +125,9 @@ def test_larger_grids_are_indexed_by_more_tasks(spark, cells, monkeypatch):
     index = pr.value_index(sliced, len(cells))
     assert index.rdd.getNumPartitions() == len(cells) // 50 + 1
     assert sorted(map(str, index.collect())) == sorted(map(str, pr.value_index(sliced).collect()))
+
+
+def test_first_cells_are_found_without_sorting_the_index(spark, cells, scratch):
+    pr.value_index(spark.createDataFrame(cells, SLICED)).write.parquet(f"{scratch}/index")
+    plan = pr.first_cells(spark.read.parquet(f"{scratch}/index"))._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan and "Window" not in plan and "Exchange" not in plan
