@@ -131,3 +131,16 @@ def test_first_cells_are_found_without_sorting_the_index(spark, cells, scratch):
     pr.value_index(spark.createDataFrame(cells, SLICED)).write.parquet(f"{scratch}/index")
     plan = pr.first_cells(spark.read.parquet(f"{scratch}/index"))._jdf.queryExecution().executedPlan().toString()
     assert "Sort" not in plan and "Window" not in plan and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("job", [catalog.collect_findings])
+def test_data_regions_are_not_stored_for_one_look(spark, scratch, monkeypatch, job):
+    rows = [("wb", "S", 0, r, c, "text", f"{'name' if r == 0 else 'total' if r == 9 else 'item'} {c if r == 0 else r}", None)
+            for r in range(10) for c in range(2)]
+    spark.createDataFrame(rows, CELLS).write.parquet(f"{scratch}/grid_cells.parquet")
+    spark.createDataFrame([], "workbook string, sheet string, ref string").write.parquet(f"{scratch}/sheet_merges.parquet")
+    spark.createDataFrame([], st.HINT_SCHEMA).write.parquet(f"{scratch}/nav_hints.parquet")
+    stored, names = catalog.materialize, []
+    monkeypatch.setattr(catalog, "materialize", lambda df, name="stage": names.append(name) or stored(df, name))
+    assert job(spark, scratch).count() > 0
+    assert "value_index" in names and "sliced" not in names
