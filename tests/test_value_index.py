@@ -133,7 +133,7 @@ def test_first_cells_are_found_without_sorting_the_index(spark, cells, scratch):
     assert "Sort" not in plan and "Window" not in plan and "Exchange" not in plan
 
 
-@pytest.mark.parametrize("job", [catalog.collect_findings])
+@pytest.mark.parametrize("job", [catalog.collect_findings, catalog.materialize_table])
 def test_data_regions_are_not_stored_for_one_look(spark, scratch, monkeypatch, job):
     rows = [("wb", "S", 0, r, c, "text", f"{'name' if r == 0 else 'total' if r == 9 else 'item'} {c if r == 0 else r}", None)
             for r in range(10) for c in range(2)]
