@@ -29,6 +29,7 @@ _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 CELL_BITS = 22
 _SLICES = 64
+_LOTS = 8
 
 
 def _mix(h: np.ndarray) -> np.ndarray:
@@ -108,16 +109,16 @@ def survey(docs: DataFrame, words: int) -> tuple[DataFrame, np.ndarray]:
     def add(kind: type) -> Callable[[tuple, pd.DataFrame], pd.DataFrame]:
         def total(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
             cells = sum(np.frombuffer(c, kind).astype(np.int64) for c in frame["cells"])
-            return pd.DataFrame({"slice": [key[0]], "cells": [cells.tobytes()]})
+            return pd.DataFrame({"slice": [key[0]], "cells": [np.minimum(cells, 2**31 - 1).astype(np.int32).tobytes()]})
         return total
 
     # Tasks send 4 MB of counts each, so they are added in two steps and no task gets those of all.
-    lots = both.where("slice is not null").select("slice", F.pmod(F.xxhash64("cells"), F.lit(_SLICES)).alias("lot"), "cells")
+    lots = both.where("slice is not null").select("slice", F.pmod(F.xxhash64("cells"), F.lit(_LOTS)).alias("lot"), "cells")
     parts = (lots.groupBy("slice", "lot").applyInPandas(add(np.uint8), "slice int, cells binary")
-             .groupBy("slice").applyInPandas(add(np.int64), "slice int, cells binary"))
+             .groupBy("slice").applyInPandas(add(np.int32), "slice int, cells binary"))
     bits = np.zeros((_SLICES, (1 << CELL_BITS) // _SLICES), bool)
     for row in parts.collect():
-        cells = np.frombuffer(row["cells"], np.int64)
+        cells = np.frombuffer(row["cells"], np.int32)
         bits[row["slice"]] = cells > cells.mean() + 4 * np.sqrt(cells.mean()) + 8
     return both.where("slice is null").select("doc_id", "n_shingles", "whole", "parities"), bits.ravel()
 
@@ -212,13 +213,21 @@ def least_overlap(n: int, differ: int, excess: int, least_excess: int, similarit
     return max(1, -(-total // (2 * (p + q))))
 
 
-def refine(crowded: DataFrame, sets: DataFrame, similarity: Fraction, tables: WorkTables, sample: int = 16) -> tuple[DataFrame, DataFrame]:
-    """Links, and new index entries in place of ``crowded`` ones (entry, id, n, component).
+def near_sizes(n: str, m: str, similarity: Fraction) -> Column:
+    """Whether sets of these sizes can be similar enough."""
+    return F.least(n, m) * similarity.denominator >= F.greatest(n, m) * similarity.numerator
+
+
+def refine(crowded: DataFrame, sets: DataFrame, similarity: Fraction, tables: WorkTables,
+           sample: int = 16) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Links, and in place of ``crowded`` entries (entry, id, n, component) new ones and pairs (a, b) to compare.
 
     The documents of a crowded entry have much text in common, so what they share says little. They are compared
     with that common text instead: shingles that most of about ``sample`` members hold. Documents that hardly
     differ from it link without being paired. Any others can only link if they differ from it in the same way, so
-    they are indexed by their differences. Whatever text is taken as common, no link is lost.
+    they are indexed by their differences. A document with more such entries than there are members has little but a
+    passage in common with them; it is paired with the members of its size instead, which are fewer. Whatever text is
+    taken as common, no link is lost.
     """
     p, q = similarity.numerator, similarity.denominator
     firsts = crowded.groupBy("entry").agg(F.min("id").alias("common"))
@@ -238,10 +247,12 @@ def refine(crowded: DataFrame, sets: DataFrame, similarity: Fraction, tables: Wo
             found = [np.setxor1d(np.frombuffer(s, np.uint64), np.frombuffer(t or b"", np.uint64), assume_unique=True)
                      for s, t in zip(frame["shingles"], frame["text"])]
             excess = [(p + q) * len(d) - (q - p) * n for d, n in zip(found, frame["n"])]
-            yield frame[["common", "id", "n", "component"]].assign(excess=excess, differ=[d.tobytes() for d in found])
+            apart = [min(q * len(d), (q - p) * n) > q * m for d, n, m in zip(found, frame["n"], frame["members"])]
+            yield frame[["common", "id", "n", "component"]].assign(
+                excess=excess, apart=apart, differ=[None if a else d.tobytes() for a, d in zip(apart, found)])
 
-    differing = tables.write(members.join(texts, "common", "left").join(sets, "id").mapInPandas(
-        differences, "common long, id long, n int, component long, excess long, differ binary"), "differences")
+    differing = tables.write(members.join(counts.join(texts, "common", "left"), "common").join(sets, "id").mapInPandas(
+        differences, "common long, id long, n int, component long, excess long, apart boolean, differ binary"), "differences")
     closest = differing.groupBy("common").agg(F.min(F.struct("excess", "id")).alias("closest"))
     placed = differing.join(closest, "common")
     links = placed.where("excess + closest.excess <= 0 and id != closest.id").select(F.col("closest.id").alias("a"), F.col("id").alias("b"))
@@ -257,9 +268,14 @@ def refine(crowded: DataFrame, sets: DataFrame, similarity: Fraction, tables: Wo
             yield pd.DataFrame({"entry": np.concatenate(found).view(np.int64),
                                 **{c: np.repeat(frame[c].to_numpy(), times) for c in ("id", "n", "component")}})
 
-    entries = placed.select("common", "id", "n", "component", "excess", F.col("closest.excess").alias("least"), "differ").mapInPandas(
+    entries = placed.where("not apart").select(
+        "common", "id", "n", "component", "excess", F.col("closest.excess").alias("least"), "differ").mapInPandas(
         index, "entry long, id long, n int, component long")
-    return links, entries
+    others = members.select("common", F.col("id").alias("other"), F.col("n").alias("m"), F.col("component").alias("of_other"))
+    pairs = (placed.where("apart").select("common", "id", "n", "component").join(others, "common")
+             .where("component != of_other").where(near_sizes("n", "m", similarity))
+             .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct())
+    return links, entries, tables.write(pairs, "member_pairs")
 
 
 def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = 5,
@@ -270,9 +286,10 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     without words, null texts and rows with a null id link with nothing. Of rows that repeat an id, at least
     one text is compared.
 
-    Texts with equal sets link at once, and one of them stands for all. Documents are then compared with the smallest
-    document of every index entry that they share. Entries that still hold several components are compared in full if
-    they hold at most ``few`` documents. Larger ones are first replaced, up to ``rounds`` times, by entries for what
+    Texts with equal sets link at once, and one of them stands for all. Documents that share an index entry with no third
+    one are then compared. In larger entries each document is compared with one other: of the smallest documents of its
+    entries, the one that it shares most entries with. Entries that still hold several components are compared in full
+    if they hold at most ``few`` documents. Larger ones are first replaced, up to ``rounds`` times, by entries for what
     their documents do not have in common, so groups of near copies are not compared all with all.
     """
     ratio = Fraction(similarity).limit_denominator(10_000)
@@ -291,10 +308,6 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
                                 "id": np.repeat(frame["doc_id"].to_numpy(np.int64), times),
                                 "n": np.repeat(np.array(sizes_of, np.int32), times)})
 
-    def near(n: str, m: str) -> Column:
-        """Whether sets of these sizes can be similar enough."""
-        return F.least(n, m) * ratio.denominator >= F.greatest(n, m) * ratio.numerator
-
     filled = sizes.where("n_shingles > 0 and doc_id is not null")
     firsts = filled.groupBy("whole", "n_shingles").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
     copies = tables.write(filled.join(firsts, ["whole", "n_shingles"]).where("doc_id > a")
@@ -303,11 +316,17 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     entries = rows.where("doc_id is not null and text is not null").mapInPandas(index, "entry long, id long, n int")
     together = Window.partitionBy("entry")
     crowded = (entries.withColumn("first", F.min(F.struct("id", "n")).over(together))
-               .withColumn("last", F.max("id").over(together)).where("first.id < last")
+               .withColumn("last", F.max("id").over(together)).withColumn("members", F.count("*").over(together))
+               .where("first.id < last and (members > 2 or id = last)")
                .join(copies.select(F.col("b").alias("id")), "id", "left_anti")
-               .select("entry", "id", "n", F.col("first.id").alias("first"), F.col("first.n").alias("first_n")))
+               .select(F.when(F.col("members") > 2, F.col("entry")).alias("entry"), "id", "n",
+                       F.col("first.id").alias("first"), F.col("first.n").alias("first_n")))
+    # An entry of two documents is no more than a pair, so it is kept as one row without the entry.
     crowded = tables.write(crowded, "shingle_index")
-    stars = crowded.where(near("n", "first_n") & (F.col("id") > F.col("first"))).select(F.col("first").alias("a"), F.col("id").alias("b"))
+    near_first = crowded.where(near_sizes("n", "first_n", ratio) & (F.col("id") > F.col("first")))
+    twos = near_first.where("entry is null").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct()
+    stars = near_first.where("entry is not null").groupBy("id", "first").count()
+    stars = stars.groupBy(F.col("id").alias("b")).agg(F.max_by("first", F.struct("count", -F.col("first"))).alias("a"))
 
     def sets_of(ids: DataFrame) -> DataFrame:
         """The sets of some documents. Their ids are written first: Spark then knows how many there are and, if few, moves no texts."""
@@ -317,9 +336,9 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         some = tables.write(plausible_pairs(pairs, sizes, ratio), "shingle_pairs")
         return alike_pairs(some, sets_of(some.select(F.explode(F.array("a", "b")).alias("id"))), ratio)
 
-    links = tables.write(copies.unionByName(alike(stars)), "shingle_links")
+    links = tables.write(copies.unionByName(alike(twos.unionByName(stars.select("a", "b")))), "shingle_links")
 
-    open_entries = crowded.select("entry", "id", "n")
+    open_entries = crowded.where("entry is not null").select("entry", "id", "n")
     pairs = sets = None
     for step in range(rounds + 1):
         groups = connected_components(links)
@@ -333,12 +352,13 @@ def similar_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         now = mixed if last else mixed.where(F.col("members") <= few)
         left = now.select("entry", F.col("id").alias("a"), F.col("component").alias("of_a"), F.col("n").alias("n_a"))
         right = now.select("entry", F.col("id").alias("b"), F.col("component").alias("of_b"), F.col("n").alias("n_b"))
-        across = left.join(right, "entry").where("a < b and of_a != of_b").where(near("n_a", "n_b")).select("a", "b").distinct()
+        across = left.join(right, "entry").where("a < b and of_a != of_b").where(near_sizes("n_a", "n_b", ratio)).select("a", "b").distinct()
         pairs = across if pairs is None else pairs.unionByName(across)
         if last:
             break
         sets = sets or sets_of(crowd.select("id"))
-        more, open_entries = refine(crowd.drop("members"), sets, ratio, tables)
+        more, open_entries, direct = refine(crowd.drop("members"), sets, ratio, tables)
+        pairs = pairs.unionByName(direct)
         links = tables.write(links.unionByName(more), "shingle_links")
         open_entries = open_entries.select("entry", "id", "n")
     groups = connected_components(links.unionByName(alike(pairs))).withColumnRenamed("id", "doc_id")

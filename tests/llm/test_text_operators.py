@@ -17,8 +17,9 @@ from sheetcat.llm.lines import remove_lines, widespread_lines
 from sheetcat.llm.mixture import apply_mixture, plan_mixture
 from sheetcat.llm.pieces import Codec, encode_texts
 from sheetcat.llm.repeats import remove_repeats
-from sheetcat.llm.shingles import parities, plausible_pairs, similar_groups
+from sheetcat.llm.shingles import parities, plausible_pairs, refine, shingle_set, similar_groups
 from sheetcat.llm.toxicity import fit_toxicity, score_toxicity
+from sheetcat.session import WorkTables
 
 #: Extra columns carry names that operators use inside.
 SCHEMA = "doc_id long, text string, lang string, source string, id long, key string, part int, rank int, n int, `where` string"
@@ -255,3 +256,21 @@ def test_wrong_ids_are_not_exact():
     rng = random.Random(3)
     ids = [[rng.randrange(rng.choice([300, 32_000])) for _ in range(rng.randrange(12))] for _ in range(3000)]
     assert codec.decode([np.array(i, np.int32) for i in ids]) == codec.whole.decode_batch(ids, skip_special_tokens=False)
+
+
+def test_long_texts_that_share_a_passage_are_paired_not_indexed_by_their_differences(spark):
+    # Texts made up for the test: 40 long ones hold one common passage, and the last two of them are near copies.
+    passage = " ".join(f"common{i}" for i in range(12))
+    texts = [passage + " " + " ".join(f"w{d}x{i}" for i in range(600)) for d in range(39)]
+    texts.append(texts[38] + " changed")
+    sets = [shingle_set(t, 4) for t in texts]
+    crowded = spark.createDataFrame([(1, i, len(s), i) for i, s in enumerate(sets)], "entry long, id long, n int, component long")
+    stored = spark.createDataFrame([(i, bytearray(s.tobytes())) for i, s in enumerate(sets)], "id long, shingles binary")
+    tables = WorkTables(spark)
+    links, entries, pairs = refine(crowded, stored, Fraction(17, 20), tables)
+    linked = {tuple(sorted(r)) for r in links.collect()}
+    compared = {tuple(r) for r in pairs.collect()}
+    assert entries.count() == 0
+    assert len(compared) <= 40 * 39 // 2
+    assert (38, 39) in linked | compared
+    tables.drop()
