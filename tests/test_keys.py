@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import pytest
 
@@ -51,6 +51,33 @@ def test_smallest_unique_sets_by_brute_force(spark):
     assert found == smallest and any(len(s) > 1 for s in found)
 
 
+def test_keys_between_sheets_by_brute_force(spark):
+    rng = random.Random(5)
+    names = ("a", "b", "c", "d", "e")
+    draw = lambda n, m: [(str(rng.randint(0, 2)), *map(str, key), str(rng.randint(0, 60))) for key in rng.sample(list(product(range(m), repeat=3)), n)]
+    sheets = {"S": draw(40, 4), "U": draw(25, 3)}
+    sheets["T"] = [(*rng.choice(sheets["S"])[:4], str(i)) for i in range(30)]
+    sliced, columns = frames(spark, sheets, names)
+    found = {(r["key_sheet"], r["other_sheet"], tuple(r["join_keys"]), r["shared"]) for r in keys.discover_keys(sliced, columns).collect()}
+    expected = set()
+    for s, rows in sheets.items():
+        distinct = lambda which, c: {tuple(r[i] for i in c) for r in which}
+        unique = [c for n in (1, 2, 3) for c in combinations(range(5), n) if len(distinct(rows, c)) >= 0.95 * len(rows)]
+        for c in unique:
+            for o in sheets.keys() - {s}:
+                other, shared = distinct(sheets[o], c), len(distinct(rows, c) & distinct(sheets[o], c))
+                if not any(set(u) < set(c) for u in unique) and shared >= 0.9 * len(other):
+                    expected.add((s, o, tuple(names[i] for i in c), shared))
+    assert found == expected and found
+
+
+def test_names_whose_values_another_sheet_lacks_are_in_no_key(spark):
+    rows = [("Oven", str(i), str(i)) for i in range(20)]
+    sliced, columns = frames(spark, {"S": rows, "T": [(a, b, str(int(c) + 3)) for a, b, c in rows]}, ("category", "model", "amount"))
+    held = keys.contained_names(keys.whole_rows(keys.shared_cells(sliced, columns))).collect()
+    assert {(r["key_sheet"], r["other_sheet"], *r["held"]) for r in held} == {("S", "T", "category", "model"), ("T", "S", "category", "model")}
+
+
 def test_figures_that_two_sheets_state_differently(spark, sheets):
     cells, columns = frames(spark, {s: sheets[s] for s in ("Prices", "Plan")})
     found = keys.discover_keys(cells, columns.where("name != 'amount'"), min_contained=0.5)
